@@ -35,6 +35,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def data_columns(self) -> list[str]:
+        """All columns but the load stamp."""
+        return [name for name in self.types if name != STAMP]
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 

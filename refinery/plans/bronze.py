@@ -13,26 +13,34 @@ from refinery import files
 from refinery.model import EXTRACTS, REJECTS, Extract
 from refinery.plans.steps import Outcome, Step, StepError, run_steps
 from refinery.session import run_together
-from refinery.sources.extracts import ExtractReader, parse_lines, with_line_numbers
+from refinery.sources.extracts import ExtractReader, file_id, parse_lines, with_line_numbers
 from refinery.sources.warehouse import Warehouse
 
 
 class Delivery:
     """The parsed lines of one extract's files, told apart into sound rows and rejects."""
 
+    SOUND = "reason IS NULL AND NOT is_header"
+    BAD = "reason IS NOT NULL AND NOT is_header"
+
     def __init__(self, parsed: DataFrame, extract: Extract):
-        self.lines = parsed
+        self._lines = parsed
         self._extract = extract
-        self._bad = parsed.where("reason IS NOT NULL AND NOT is_header")
-        self.n_rejected, self._last_bad_split = self._bad.agg(F.count("*"), F.max("split")).first()
+        self.n_rejected, self._last_bad_split = parsed.where(self.BAD).agg(F.count("*"), F.max("split")).first()
 
     def rows(self) -> DataFrame:
-        return self.lines.where("reason IS NULL AND NOT is_header").select(self._extract.table.columns)
+        return self._lines.where(self.SOUND).select(self._extract.table.columns)
 
     def rejects(self) -> DataFrame:
-        numbered = with_line_numbers(self._bad, self.lines if self._last_bad_split else None)
+        numbered = with_line_numbers(self._lines.where(self.BAD), self._lines if self._last_bad_split else None)
         return numbered.withColumn("source_path", F.lit(self._extract.path)).select(REJECTS.columns)
 
+    def file_counts(self) -> DataFrame:
+        counts = self._lines.groupBy("source_file").agg(
+            F.count_if(F.expr(self.SOUND)).alias("row_count"), F.count_if(F.expr(self.BAD)).alias("rejected")
+        )
+        return counts.withColumns({"table_name": F.lit(self._extract.table.name), "file_id": file_id()})
+
 
 @contextmanager
 def open_delivery(lines: DataFrame, extract: Extract) -> Iterator[Delivery]:
