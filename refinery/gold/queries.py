@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery import model
 from refinery.gold import customers, products, reports, star
 from refinery.model import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from refinery.snapshot import SNAPSHOT_TIME, Snapshot, stored
+from refinery.snapshot import Snapshot, stored
 
 CATALOG_PERIOD = (date(2020, 1, 1), date(2024, 12, 31))
 
@@ -59,8 +59,8 @@ def report_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     """What each customer has bought, and their rank by spending."""
-    read = Snapshot(spark, folder).read
-    return reports.customer_report(read(CUSTOMERS), read(SALES), SNAPSHOT_TIME.date())
+    snapshot = Snapshot(spark, folder)
+    return reports.customer_report(snapshot.read(CUSTOMERS), snapshot.read(SALES), snapshot.as_of.date())
 
 
 def report_product_margins(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery.gold.reports import customer_activity
 from refinery.learning import products, segments, volume
 from refinery.model import CUSTOMERS, PRODUCTS, SALES
-from refinery.snapshot import SNAPSHOT_TIME, Snapshot
+from refinery.snapshot import Snapshot
 
 PRODUCT_CUTOFF = date(2024, 1, 1)
 VOLUME_HISTORY_FROM = date(2020, 1, 1)
@@ -33,5 +33,6 @@ def learn_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every buying customer's segment by recency, frequency and spending."""
-    read = Snapshot(spark, folder).read
-    return segments.segment_customers(customer_activity(read(CUSTOMERS), read(SALES), SNAPSHOT_TIME.date()))
+    snapshot = Snapshot(spark, folder)
+    activity = customer_activity(snapshot.read(CUSTOMERS), snapshot.read(SALES), snapshot.as_of.date())
+    return segments.segment_customers(activity)

@@ -24,19 +24,22 @@ def delivered_lines(spark: SparkSession, source: str) -> DataFrame:
     return union_all(found).select(found[0].columns)
 
 
-def find_rejects(lines: DataFrame) -> DataFrame:
-    """Every line that a load would set aside, with the columns of the reject table."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of a known extract, with the columns of the reject table; `reason` is null if it loads."""
     data = lines.where("line_no > 1")
     if "source_file" not in data.columns:
         data = data.withColumn("source_file", F.lit(None).cast("string"))
     return union_all(
-        parse_lines(data.where(F.col("source_path") == extract.path), extract.table)
-        .where("reason IS NOT NULL")
-        .select(REJECTS.columns)
+        parse_lines(data.where(F.col("source_path") == extract.path), extract.table).select(REJECTS.columns)
         for extract in EXTRACTS
     )
 
 
+def find_rejects(lines: DataFrame) -> DataFrame:
+    """The lines that a load would set aside."""
+    return judge_lines(lines).where("reason IS NOT NULL")
+
+
 def check_files(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is the expected one, and how its other lines are shaped.
 

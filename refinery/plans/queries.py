@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refinery import model
 from refinery.plans import bronze, deliveries, publish, refresh, silver
 from refinery.plans.steps import outcome_frame
-from refinery.session import scratch_folder
-from refinery.snapshot import SNAPSHOT_TIME, Snapshot, stored
-from refinery.sources.archive import restore_extracts
+from refinery.snapshot import Snapshot, stored
+from refinery.sources.extracts import split_fields
 from refinery.sources.warehouse import Warehouse
 
 
-def restored_source(spark: SparkSession, folder: str, extracts: Sequence[model.Extract] = model.EXTRACTS) -> str:
-    """A temporary source folder with the files that the snapshot's line archive holds."""
-    source = scratch_folder(spark, "source")
-    restore_extracts(Snapshot(spark, folder).read(model.LINE_ARCHIVE), source, extracts)
-    return source
-
-
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load all six extracts, and report each table's rows, rejects and seconds."""
-    warehouse = Warehouse.temporary(spark)
-    outcomes = bronze.load_bronze(warehouse, restored_source(spark, folder), raise_on_failure=False)
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.temporary(spark)
+    outcomes = bronze.load_bronze(warehouse, snapshot.restore_source(), raise_on_failure=False)
     report = outcome_frame(warehouse, outcomes)
     return report.select("step", "table_name", "status", "row_count", "rejected", "seconds")
 
@@ -39,7 +30,15 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run everything from the text extracts to the quality checks."""
-    return refresh.refresh(Warehouse.temporary(spark), restored_source(spark, folder), SNAPSHOT_TIME)
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.temporary(spark)
+    return refresh.refresh(warehouse, snapshot.restore_source(), snapshot.as_of, raise_on_failure=False)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log of a bronze and silver run: status, rows, rejects and seconds of every step."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.temporary(spark)
+    refresh.load_all(warehouse, snapshot.restore_source(), snapshot.as_of, raise_on_failure=False)
+    return warehouse.read(model.LOAD_LOG)
 
 
 def silver_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +59,18 @@ def extract_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.check_files(Snapshot(spark, folder).read(model.LINE_ARCHIVE))
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the delivered files, with its place and its fields as text."""
+    lines = deliveries.delivered_lines(spark, Snapshot(spark, folder).restore_source())
+    return lines.where("line_no > 1").select("source_path", "file_id", "line_no", split_fields().alias("fields"))
+
+
+def typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the type conversion: how many lines of each extract pass, or fail on which column."""
+    verdicts = deliveries.judge_lines(Snapshot(spark, folder).read(model.LINE_ARCHIVE))
+    return verdicts.groupBy("source_path", "reason", "column_name").agg(F.count("*").alias("n_lines"))
+
+
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The CRM's customer records, loaded from their text extract."""
     return _load_raw_table(spark, folder, model.RAW_CUSTOMERS)
@@ -122,7 +133,7 @@ def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_raw_table(spark: SparkSession, folder: str, table: model.Table) -> DataFrame:
     warehouse, extracts = Warehouse.temporary(spark), [model.EXTRACT_OF[table]]
-    bronze.load_bronze(warehouse, restored_source(spark, folder, extracts), extracts=extracts)
+    bronze.load_bronze(warehouse, Snapshot(spark, folder).restore_source(extracts), extracts=extracts)
     return warehouse.read(table)
 
 

@@ -64,11 +64,20 @@ def _table_impact(table: model.Table, rows: DataFrame, rules: Mapping[str, Colum
     return paired.selectExpr(f"array({', '.join(map(counts, rules))}) AS counts").select(F.inline("counts"))
 
 
-def rule_effects(tables: TableSource, table: model.Table, inputs: Sequence[str], output: str, as_of: datetime) -> DataFrame:
-    """What the rule for column `output` makes of each combination of raw `inputs`, and how often."""
-    rows, rules = rule_inputs(tables, table, as_of)
-    raw = [F.col(name).alias(f"raw_{name}") for name in inputs]
-    return rows.groupBy(*raw, rules[output].alias(output)).agg(F.count("*").alias("n_rows"))
+def rule_effects(
+    rows: DataFrame, rules: Mapping[str, Column], outputs: Sequence[str], inputs: Sequence[str] = ()
+) -> DataFrame:
+    """What the rules for `outputs` make of each raw value, and in how many rows.
+
+    `inputs` names the raw columns that a rule reads, if that is not just the one that it replaces.
+    """
+
+    def effect(output: str) -> Column:
+        raw = [F.col(name).alias(f"raw_{name}") for name in inputs] or [F.col(output).alias("raw_value")]
+        return F.struct(F.lit(output).alias("column_name"), *raw, rules[output].alias("clean_value"))
+
+    effects = rows.select(F.inline(F.array(*map(effect, outputs))))
+    return effects.groupBy(effects.columns).agg(F.count("*").alias("n_rows"))
 
 
 def customer_discards(raw: DataFrame) -> DataFrame:

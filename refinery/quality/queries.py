@@ -9,13 +9,14 @@ from refinery import model
 from refinery.operators.checks import UniqueKey
 from refinery.quality import impact, links, sales, suite
 from refinery.session import union_all
-from refinery.snapshot import SNAPSHOT_TIME, Snapshot, stored
+from refinery.snapshot import Snapshot, stored
 from refinery.sources.warehouse import Warehouse
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen standard checks as one pass-or-fail report."""
-    return suite.quality_report(Snapshot(spark, folder), SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    return suite.quality_report(snapshot, snapshot.as_of)
 
 
 def dq_customer_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,14 +136,15 @@ def dq_violation_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the lines into accepted and quarantined ones, and return the latter with their flags."""
-    warehouse = Warehouse.temporary(spark)
-    sales.quarantine_sales(warehouse, Snapshot(spark, folder).read(model.RAW_SALES), SNAPSHOT_TIME)
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.temporary(spark)
+    sales.quarantine_sales(warehouse, snapshot.read(model.RAW_SALES), snapshot.as_of)
     return warehouse.read(model.QUARANTINED_SALES)
 
 
 def cleansing_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many values each rule fills, blanks, changes or leaves unknown."""
-    return impact.cleansing_impact(Snapshot(spark, folder), SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    return impact.cleansing_impact(snapshot, snapshot.as_of)
 
 
 def customer_discards(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,4 +159,5 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _check(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return suite.run_check(Snapshot(spark, folder), name, SNAPSHOT_TIME)
+    snapshot = Snapshot(spark, folder)
+    return suite.run_check(snapshot, name, snapshot.as_of)

@@ -1,46 +1,68 @@
-"""Run the jobs on a folder of raw Parquet tables, without loading a warehouse first."""
+"""Run the jobs on a folder of tables without changing it, and without loading a warehouse first."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery import files
-from refinery.model import BRONZE_TABLES, INBOUND_TABLES, RAW_TABLE_OF, Table
+from refinery import files, model
+from refinery.model import RAW_TABLE_OF, Table
 from refinery.plans.cleansing import silver_rows
+from refinery.session import current_time, scratch_folder
+from refinery.sources.archive import restore_extracts
 from refinery.sources.warehouse import Warehouse
 
-# Snapshots are judged as of a fixed moment, so that the same folder always gives the same results.
-SNAPSHOT_TIME = datetime(2025, 1, 1, 12)
+# Raw exports are judged as of a fixed moment, so that the same folder always gives the same results.
+EXPORT_TIME = datetime(2025, 1, 1, 12)
 
 
 class Snapshot:
-    """A read-only folder with one `<table>.parquet`, file or folder, per raw table and inbound feed.
+    """A read-only view of a folder, which is either a loaded warehouse or a raw export.
 
-    It stands in for a warehouse wherever a job only reads: silver tables are derived on the fly.
+    An export has one `<table>.parquet`, file or folder, per raw table and inbound feed. Its silver
+    tables are derived on the fly.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME):
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.as_of = as_of
+        self._as_of = as_of
+        self._warehouse = Warehouse(spark, folder) if files.exists(spark, f"{self.folder}/{model.BRONZE}") else None
+
+    @cached_property
+    def as_of(self) -> datetime:
+        """The moment that counts as now. For a warehouse it is, unless given, that of its silver load."""
+        if self._as_of or not self._warehouse:
+            return self._as_of or EXPORT_TIME
+        stamped = self._warehouse.read(model.CUSTOMERS).select(model.STAMP).first()
+        return stamped[0] if stamped else current_time(self.spark)
 
     def read(self, table: Table) -> DataFrame:
+        if self._warehouse:
+            return self._warehouse.read(table)
         if table in RAW_TABLE_OF:
             return silver_rows(table, self.read(RAW_TABLE_OF[table]), self.as_of)
-        return self.spark.read.schema(table.schema).parquet(self._path(table))
+        return self.spark.read.schema(table.schema).parquet(self._export_path(table))
 
     def stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
-        """A raw table or feed as a stream, which also picks up files that are added to it later."""
+        """An exported table as a stream, which also picks up files that are added to it later."""
         reader = self.spark.readStream.schema(table.schema)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(files.as_pattern(self._path(table)))
+        return reader.parquet(files.as_pattern(self._export_path(table)))
+
+    def restore_source(self, extracts: Sequence[model.Extract] = model.EXTRACTS) -> str:
+        """A temporary source folder with the text files that the export's line archive holds."""
+        source = scratch_folder(self.spark, "source")
+        restore_extracts(self.read(model.LINE_ARCHIVE), source, extracts)
+        return source
 
-    def _path(self, table: Table) -> str:
-        if table not in BRONZE_TABLES + INBOUND_TABLES:
-            raise ValueError(f"a snapshot does not hold {table}")
+    def _export_path(self, table: Table) -> str:
+        if self._warehouse or table not in model.BRONZE_TABLES + model.INBOUND_TABLES:
+            raise ValueError(f"{self.folder} holds no export of {table}")
         return f"{self.folder}/{table.name}.parquet"
 
 

@@ -104,13 +104,17 @@ def without_final_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
+def split_fields(separator: str = ",") -> Column:
+    """The fields of `line_text`, as text."""
+    return F.split(without_final_cr(F.col("line_text")), re.escape(separator))
+
+
 def parse_lines(lines: DataFrame, table: Table, separator: str = ",") -> DataFrame:
     """Add the typed columns of `table` to rows that have a `line_text`, and say what is wrong with it.
 
     `reason` is null for a sound line. Otherwise it is 'field_count', or it is 'too_wide' or
     'bad_type' and `column_name` names the leftmost offending field. An empty field is null.
     """
-    fields = F.split(without_final_cr(F.col("line_text")), re.escape(separator))
     values, faults = [], []
     for index, (name, data_type) in enumerate(table.types.items()):
         field = f"get(_fields, {index})"
@@ -129,7 +133,7 @@ def parse_lines(lines: DataFrame, table: Table, separator: str = ",") -> DataFra
         .when(F.col("column_name").isNotNull(), "bad_type")
     )
     return (
-        lines.withColumn("_fields", fields)
+        lines.withColumn("_fields", split_fields(separator))
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE WHEN {misshapen} THEN NULL {' '.join(faults)} END AS column_name")
         .withColumn("reason", reason)

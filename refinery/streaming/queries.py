@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import model
-from refinery.plans.queries import restored_source
 from refinery.snapshot import Snapshot
 from refinery.sources.warehouse import Warehouse
 from refinery.streaming import jobs
@@ -16,7 +15,7 @@ from refinery.streaming.sinks import await_all
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and rejects that each landed file brought."""
     warehouse = Warehouse.temporary(spark)
-    await_all(jobs.ingest_extracts(warehouse, restored_source(spark, folder)))
+    await_all(jobs.ingest_extracts(warehouse, Snapshot(spark, folder).restore_source()))
     warehouse.ensure_layer(model.AUDIT, only=[model.INGESTED_FILES])
     pieces = warehouse.read(model.INGESTED_FILES).groupBy("table_name", "file_id")
     return pieces.agg(F.sum("row_count").alias("row_count"), F.sum("rejected").alias("rejected"))
