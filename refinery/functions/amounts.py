@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def checked_int(value: Column, what: str) -> Column:
     """Narrow a 64-bit value to 32 bits, failing the job on overflow whether or not ANSI mode is on."""
-    message = F.concat(F.lit(f"{what} does not fit in 32 bits: "), value.cast("string"))
-    return F.when(~value.between(-(2**31), 2**31 - 1), F.raise_error(message)).otherwise(value.cast("int"))
+    overflow = F.when(value.isNotNull(), F.raise_error(f"{what} does not fit in 32 bits"))
+    return F.coalesce(value.try_cast("int"), overflow)
 
 
 def repair_amount(amount: Column, quantity: Column, price: Column) -> Column:

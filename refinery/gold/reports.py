@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from refinery.functions.text import UNKNOWN, fold_code, fold_key
 from refinery.gold.customers import with_country
 from refinery.gold.products import ruling_versions, with_category, with_version
+from refinery.operators.filters import where_computed
 from refinery.operators.joins import lookup
 from refinery.operators.ranking import with_rank
 from refinery.session import materialize, union_all
@@ -153,7 +154,8 @@ def shipping_times(sales: DataFrame, customers: DataFrame, locations: DataFrame)
 
     The percentiles are exact. They come from a count per number of days, which the calendar bounds.
     """
-    lines = sales.where("sls_order_dt <= sls_ship_dt AND sls_order_dt <= sls_due_dt").select(
+    in_order = F.expr("sls_order_dt <= sls_ship_dt AND sls_order_dt <= sls_due_dt")
+    lines = where_computed(sales, in_order).select(
         "sls_cust_id",
         F.year("sls_order_dt").alias("order_year"),
         F.datediff("sls_ship_dt", "sls_order_dt").alias("days"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.text import fold_key
+from refinery.operators.filters import where_computed
 
 VIOLATION, PROFILE = "violation", "profile"
 
@@ -39,7 +40,7 @@ class BadRows(Check):
         self.show = show
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.concerns).select(*self.show)
+        return where_computed(rows, self.concerns).select(*self.show)
 
     def findings_in_group(self, identity: Sequence[Column], size: Column) -> Column:
         return size
@@ -53,7 +54,7 @@ class BadValues(Check):
         self.ordered = ordered
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        values = rows.where(self.concerns).select(*self.identity).distinct()
+        values = where_computed(rows, self.concerns).select(*self.identity).distinct()
         return values.orderBy(*self.identity) if self.ordered else values
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery import files
 from refinery.model import EXTRACTS, LINE_ARCHIVE, REJECTS
+from refinery.operators.filters import where_computed
 from refinery.session import local_frame, union_all
 from refinery.sources.extracts import ExtractReader, parse_lines, with_line_numbers, without_final_cr
 
@@ -37,7 +38,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def find_rejects(lines: DataFrame) -> DataFrame:
     """The lines that a load would set aside."""
-    return judge_lines(lines).where("reason IS NOT NULL")
+    return where_computed(judge_lines(lines), F.isnotnull("reason"))
 
 
 def check_files(lines: DataFrame) -> DataFrame:

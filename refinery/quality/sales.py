@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from refinery import model
 from refinery.functions.text import fold_key
 from refinery.operators.copies import sample_per_group
+from refinery.operators.filters import where_computed
 from refinery.operators.joins import lookup
 from refinery.operators.ranking import lower_medians
 from refinery.plans.cleansing import SALES_DATES, SALES_FIGURES, clean_sales, with_load_stamp
@@ -40,8 +41,8 @@ def quarantine_sales(warehouse: Warehouse, raw: DataFrame, as_of: datetime | Non
     accepted, quarantined = run_together(
         warehouse.spark,
         [
-            partial(warehouse.replace, model.ACCEPTED_SALES, flagged.where(~any_flag())),
-            partial(warehouse.replace, model.QUARANTINED_SALES, flagged.where(any_flag())),
+            partial(warehouse.replace, model.ACCEPTED_SALES, where_computed(flagged, ~any_flag())),
+            partial(warehouse.replace, model.QUARANTINED_SALES, where_computed(flagged, any_flag())),
         ],
     )
     return accepted, quarantined
@@ -52,7 +53,7 @@ def violation_sample(flagged: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
     keys, line = ["check_name", "order_year"], model.RAW_SALES.columns
     failed_checks = F.explode(F.array(*(F.when(F.col(flag), flag) for flag in FLAGS)))
     failures = (
-        flagged.where(any_flag())
+        where_computed(flagged, any_flag())
         .select(failed_checks.alias("check_name"), F.year("sls_order_dt").alias("order_year"), *line)
         .where("check_name IS NOT NULL")
     )
