@@ -38,8 +38,9 @@ def forecast_daily_volume(sales: DataFrame, first_day: date, forecast_from: date
     expected = _fit_and_predict(features, counts[:n_training])
     deviations = ((counts - expected) / np.sqrt(expected))[:n_training]
     below, above = np.quantile(deviations, BAND_QUANTILES)
-    lower = np.maximum(expected + min(below, 0) * np.sqrt(expected), 0)
-    upper = expected + max(above, 0) * np.sqrt(expected)
+    # However steady the past was, the band leaves room for one standard deviation of pure counting noise.
+    lower = np.maximum(expected + min(below, -1) * np.sqrt(expected), 0)
+    upper = expected + max(above, 1) * np.sqrt(expected)
 
     days = [first_day + timedelta(day) for day in range(n_days)]
     rows = list(zip(days, counts.tolist(), expected.tolist(), lower.tolist(), upper.tolist()))[n_training:]

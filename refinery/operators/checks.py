@@ -33,14 +33,19 @@ class Check(ABC):
 
 
 class BadRows(Check):
-    """Every row that meets a condition, repeats included."""
+    """Every row that meets a condition, repeats included.
 
-    def __init__(self, condition: Column, show: Sequence[Column | str] = ("*",)):
+    The condition is pushed toward the scan, unless it names columns that are `costly` to compute.
+    """
+
+    def __init__(self, condition: Column, show: Sequence[Column | str] = ("*",), costly: bool = False):
         super().__init__(condition)
         self.show = show
+        self.costly = costly
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        return where_computed(rows, self.concerns).select(*self.show)
+        bad = where_computed(rows, self.concerns) if self.costly else rows.where(self.concerns)
+        return bad.select(*self.show)
 
     def findings_in_group(self, identity: Sequence[Column], size: Column) -> Column:
         return size

@@ -63,7 +63,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .selectExpr("position", "n", f"CASE WHEN {is_filled} THEN struct({', '.join(CELL_FIELDS)}) END AS value")
     )
-    summary = values.groupBy("position").agg(
+    every_column = values.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0L AS n")
+    summary = union_all([values, every_column]).groupBy("position").agg(
         F.sum("n").alias("n_rows"),
         F.expr("sum(if(value IS NULL, n, 0))").alias("n_null"),
         F.count("value").alias("n_distinct"),

@@ -64,7 +64,7 @@ def standard_checks(as_of: datetime) -> dict[model.Table, dict[str, Check]]:
             "dq_raw_due_date": BadRows(bad_due_date(), [F.when(due != 0, due).alias("sls_due_dt")]),
         },
         model.SALES: {
-            "dq_sales_date_order": BadRows(bad_date_order()),
+            "dq_sales_date_order": BadRows(bad_date_order(), costly=True),
             "dq_sales_consistency": BadValues(bad_amounts(), SALES_FIGURES, ordered=True),
         },
         model.DEMOGRAPHICS: {

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import os
+import shutil
+from datetime import datetime
 
 import pytest
 
 from refinery import Warehouse
+from refinery.plans.refresh import load_all
 from refinery.session import build_session
-from tests.support import settings
+from tests.awkward import awkward_tables
+from tests.support import settings, write_snapshot, write_source
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +30,35 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def loaded_once(spark, tmp_path_factory) -> str:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    load_all(warehouse, write_source(tmp_path_factory.mktemp("source")), datetime(2025, 1, 6, 12))
+    return warehouse.root
+
+
+@pytest.fixture
+def loaded(warehouse, loaded_once) -> Warehouse:
+    """A test's own copy of a warehouse whose bronze and silver hold the sound extracts."""
+    shutil.copytree(loaded_once, warehouse.root)
+    return warehouse
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table count as large, so that joins take the path they take on a cluster."""

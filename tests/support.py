@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import model
+from refinery.session import local_frame
 
 INPUT_TABLES = model.BRONZE_TABLES + model.INBOUND_TABLES
 
@@ -34,6 +35,16 @@ SPARK_TYPES = {
     "DOUBLE": "double",
 }
 
+# People and orders made up for the tests.
+SOUND_EXTRACTS = {
+    model.RAW_CUSTOMERS: "1,CU1,Ann,Lee,S,F,2020-01-01\n1,CU1,Ann,Ray,M,F,2021-01-01\n2,CU2,Bo,Kim,S,,2020-02-02\n",
+    model.RAW_PRODUCTS: "10,AA-BB-K1,Bolt,5,M,2020-01-01,\n11,AA-BB-K1,Bolt,6,M,2024-01-01 08:00:00,\n",
+    model.RAW_SALES: "SO1,K1,1,20230105,20230107,20230110,50,2,25\nSO2,K1,2,20240105,20240107,20240110,,1,30\n",
+    model.RAW_DEMOGRAPHICS: "NASCU2,1980-05-05,Male\n",
+    model.RAW_LOCATIONS: "CU-1,DE\nCU-2,US\n",
+    model.RAW_CATEGORIES: "AA_BB,Parts,Bolts,Yes\n",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
@@ -96,5 +107,23 @@ def write_snapshot(folder: Path, contents: Mapping[model.Table, Sequence[Sequenc
     return str(folder)
 
 
+def frame(spark: SparkSession, table: model.Table, rows: Iterable[Sequence]) -> DataFrame:
+    return local_frame(spark, rows, table.schema)
+
+
+def write_source(folder: Path, replaced: Mapping[model.Table, str | None] | None = None) -> str:
+    """A source folder of sound extracts. `replaced` gives other data lines for some, or None for no file."""
+    for table, lines in {**SOUND_EXTRACTS, **(replaced or {})}.items():
+        if lines is not None:
+            path = folder / model.EXTRACT_OF[table].path
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(f"{','.join(table.columns)}\n{lines}".encode())
+    return str(folder)
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
