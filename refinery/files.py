@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_made_in_scope: ContextVar[list | None] = ContextVar("temporary folders", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -23,14 +28,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder below `parent` that lasts until the application ends."""
+    """Create a new, uniquely named folder below `parent` that lasts as long as the application or scope."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    made = _made_in_scope.get()
+    if made is None:
+        system.deleteOnExit(location)
+    else:
+        made.append((system, location))
     return path
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary folders that a block makes when it ends, so that a long-running job gathers none."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()

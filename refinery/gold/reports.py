@@ -15,7 +15,7 @@ from refinery.functions.text import UNKNOWN, fold_code, fold_key
 from refinery.gold.customers import with_country
 from refinery.gold.products import ruling_versions, with_category, with_version
 from refinery.operators.filters import where_computed
-from refinery.operators.joins import lookup
+from refinery.operators.joins import Skew, lookup
 from refinery.operators.ranking import with_rank
 from refinery.session import materialize, union_all
 
@@ -43,7 +43,8 @@ def sales_cube(
     periods = with_category(ruling_versions(products), categories).withColumn("category", fold_code("cat"))
     countries = customer_countries(customers, locations).withColumn("customer", F.col("sls_cust_id"))
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
-    lines = lookup(with_version(lines, periods, ["category"]), countries, ["sls_cust_id"], key_source=sales)
+    lines = with_version(lines, periods, ["category"])
+    lines = lookup(lines, countries, ["sls_cust_id"], skew=Skew(sales, ["sls_cust_id"]))
     lines = lines.withColumns({"order_year": F.year("sls_order_dt"), "order": fold_key("sls_ord_num")})
     return _cube(lines.fillna(UNKNOWN_LABEL, ["country", "category"]))
 
@@ -75,7 +76,7 @@ def _cube(lines: DataFrame) -> DataFrame:
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """The monthly trend without gaps, with new customers, a running total and the year before."""
-    lines = sales.withColumn("month", F.trunc("sls_order_dt", "month")).where("month IS NOT NULL")
+    lines = where_computed(sales, F.isnotnull("sls_order_dt")).withColumn("month", F.trunc("sls_order_dt", "month"))
     orders = lines.groupBy("month", fold_key("sls_ord_num").alias("order")).agg(total_amount())
     is_first_month = F.col("month") == F.min("month").over(Window.partitionBy("sls_cust_id"))
     buyers = lines.select("month", "sls_cust_id").dropna().distinct().withColumn("is_new", is_first_month)
@@ -145,7 +146,7 @@ def product_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     category_totals = totals.groupBy("category_id").agg(F.sum("amount").alias("category_amount"))
     ranked = with_rank(totals, ["category_id"], "margin", "margin_rank")
-    shared = lookup(ranked, category_totals, ["category_id"], key_source=totals)
+    shared = lookup(ranked, category_totals, ["category_id"], skew=Skew(totals, ["category_id"]))
     return shared.withColumn("amount_share", F.try_divide("amount", "category_amount")).drop("category_amount")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from refinery.functions.text import UNKNOWN, fold_code, null_if_empty
 from refinery.identity.duplicates import PERSON, with_person
 from refinery.operators.components import link_to_first
-from refinery.operators.joins import lookup
+from refinery.operators.joins import Skew, lookup
 from refinery.operators.similarity import similar_pairs
 from refinery.session import local_frame, materialize, run_together
 
@@ -116,7 +116,7 @@ def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     ids = pairs = materialize(pairs)
     for side in ("a", "b"):
         records = people.select(F.col("cst_id").alias(f"cst_id_{side}"), F.struct(*FIELDS).alias(side))
-        pairs = lookup(pairs, records, [f"cst_id_{side}"], key_source=ids)
+        pairs = lookup(pairs, records, [f"cst_id_{side}"], skew=Skew(ids, [f"cst_id_{side}"]))
     return pairs.select(*ids.columns, *(_level(field).alias(field) for field in FIELDS))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import UNKNOWN, fold_code
 
-VOCABULARY_SIZE = 512
+VOCABULARY_SIZE = 2048
 RIDGE_PENALTY = 0.01
 
 # Start dates further than this from the cutoff are typing errors or fillers, and must not tilt the trend.
@@ -41,10 +41,10 @@ class Predictions:
 def predict_lines(products: DataFrame, cutoff: date) -> Predictions:
     """Suggest a line by naive Bayes over name words, category and price band. The score is accuracy."""
     cost_band = F.floor(F.log2(F.when(F.col("prd_cost") > 0, F.col("prd_cost"))))
-    described = products.withColumn("terms", _terms(category=fold_code("cat_id"), cost=cost_band))
+    shown = ["prd_id", "prd_key", "prd_start_dt", "prd_line"]
+    described = products.select(*shown, _terms(category=fold_code("cat_id"), cost=cost_band))
     is_known = F.col("prd_line") != UNKNOWN
     training, others = _split(described, is_known, cutoff)
-    shown = ["prd_id", "prd_key", "prd_start_dt", "prd_line"]
 
     sizes = dict(training.groupBy("prd_line").count().collect())
     if not sizes:
@@ -74,15 +74,14 @@ def estimate_costs(products: DataFrame, cutoff: date) -> Predictions:
     The score is the median error relative to the true cost. Estimates stay within the costs seen.
     """
     years = F.zeroifnull(F.datediff("prd_start_dt", F.lit(cutoff))) / 365.25
-    described = products.withColumns(
-        {
-            "terms": _terms(category=fold_code("cat_id"), line=F.col("prd_line")),
-            "years": _clamp(years, -MAX_YEARS_FROM_CUTOFF, MAX_YEARS_FROM_CUTOFF),
-        }
+    shown = ["prd_id", "prd_key", "prd_start_dt", "prd_cost"]
+    described = products.select(
+        *shown,
+        _terms(category=fold_code("cat_id"), line=F.col("prd_line")),
+        _clamp(years, -MAX_YEARS_FROM_CUTOFF, MAX_YEARS_FROM_CUTOFF).alias("years"),
     )
     is_known = F.col("prd_cost") > 0
     training, others = _split(described, is_known, cutoff)
-    shown = ["prd_id", "prd_key", "prd_start_dt", "prd_cost"]
 
     lowest, median, highest = training.selectExpr(
         "min(prd_cost)", "percentile_approx(prd_cost, 0.5)", "max(prd_cost)"
@@ -107,9 +106,9 @@ def estimate_costs(products: DataFrame, cutoff: date) -> Predictions:
 
 def _terms(**attributes: Column) -> Column:
     """The distinct words of the name, and one term `name=value` for each attribute."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("prd_nm", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.array_remove(F.split(F.lower(F.coalesce("prd_nm", F.lit(""))), " "), "")
     named = [F.concat_ws("", F.lit(f"{name}="), value.cast("string")) for name, value in attributes.items()]
-    return F.array_union(words, F.array(*named))
+    return F.array_union(words, F.array(*named)).alias("terms")
 
 
 def _split(products: DataFrame, is_known: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.operators.filters import where_computed
 from refinery.session import local_frame
 
 YEAR = 365.25
@@ -29,10 +30,10 @@ def forecast_daily_volume(sales: DataFrame, first_day: date, forecast_from: date
     n_days, n_training = (last_day - first_day).days + 1, (forecast_from - first_day).days
     if not 0 < n_training < n_days:
         raise ValueError("forecast_from must lie after first_day and not after last_day")
-    per_day = sales.groupBy(F.datediff("sls_order_dt", F.lit(first_day)).alias("day")).count()
+    lines = where_computed(sales, F.col("sls_order_dt").between(first_day, last_day))
     counts = np.zeros(n_days, dtype=np.int64)
-    for day, count in per_day.where(F.col("day").between(0, n_days - 1)).collect():
-        counts[day] = count
+    for day, count in lines.groupBy("sls_order_dt").count().collect():
+        counts[(day - first_day).days] = count
 
     features = _calendar_features(n_days, n_training)
     expected = _fit_and_predict(features, counts[:n_training])

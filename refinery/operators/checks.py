@@ -88,7 +88,8 @@ class Domain(Check):
         self.ordered = ordered
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        labels = rows.groupBy(self.identity[0].alias("_folded")).agg(F.min(self.column).alias(self.column))
+        spellings = rows.select(self.column).distinct()
+        labels = spellings.groupBy(self.identity[0].alias("_folded")).agg(F.min(self.column).alias(self.column))
         return (labels.orderBy("_folded") if self.ordered else labels).select(self.column)
 
 

@@ -22,7 +22,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """Draw `size` rows from each group without replacement, numbered in `draw`.
+    """Draw `size` rows from each group without replacement, and add `draw` and `group_rows`.
 
     Every row has the same chance, copies being separate rows, and the sample depends on the values
     and `seed` only. Think of each row as waiting an exponentially distributed time, and of the first
@@ -43,4 +43,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
         .withColumn("_arrival", F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), add_gap))
     )
     draw = F.row_number().over(Window.partitionBy(*keys).orderBy("_arrival", "_fingerprint"))
-    return arrivals.select(*rows.columns, draw.alias("draw")).where(F.col("draw") <= size)
+    # Spark turns a filter on the row number into a limit that each task applies before the shuffle.
+    sample = arrivals.select(*rows.columns, draw.alias("draw")).where(F.col("draw") <= size)
+    group_sizes = distinct.groupBy(F.struct(*keys).alias("_group")).agg(F.sum("_copies").alias("group_rows"))
+    return sample.join(group_sizes, F.struct(*keys) == F.col("_group")).drop("_group")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,23 @@ def slot_of(*keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
 
 
+class Skew:
+    """Where the hot keys of a table are. This takes one pass over its keys, made only when first needed."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def hot_slots(self) -> DataFrame:
+        """The slots with more than one `MAX_PIECES`-th of the rows, and into how many pieces to cut each."""
+        loads = self._rows.groupBy(slot_of(*self._keys).alias("slot")).count().toArrow()
+        slots, counts = loads["slot"].to_pylist(), loads["count"].to_pylist()
+        piece = max(sum(counts) / MAX_PIECES, 1)
+        hot = [(slot, math.ceil(count / piece)) for slot, count in zip(slots, counts) if count > piece]
+        return local_frame(self._rows.sparkSession, hot, "_slot bigint, _pieces bigint")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -29,22 +46,18 @@ def lookup(
     *,
     condition: Column | None = None,
     nulls_match: bool = False,
-    key_source: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join `facts` to `dimension` on like-named `keys`; `how` is left, inner, left_semi or left_anti.
 
     A dimension within the session's broadcast threshold is broadcast. Beyond that the join shuffles,
     with the rows of hot keys spread over many tasks and their dimension rows copied to each.
 
-    Finding the hot keys takes one pass over the keys of `facts`. Where `facts` is costly to compute,
-    `key_source` can name a cheaper table with the same keys; it affects balance, never the result.
+    Where `facts` is costly to compute, pass the `skew` of a cheaper table that has the same keys.
+    It affects the balance of the join, never its result.
     """
+    dimension = sized(dimension)
     small = fits_broadcast(dimension)
-    if not small and _broadcast_limit(dimension) > 0:
-        # Estimates ignore filters and multiply across joins; only the written size is conclusive.
-        dimension = materialize(dimension)
-        small = fits_broadcast(dimension)
-
     types = dict(facts.dtypes)
     their_keys = [f"_their_{key}" for key in keys]
     dimension = dimension.withColumns(
@@ -58,7 +71,7 @@ def lookup(
     if small:
         dimension = F.broadcast(dimension)
     else:
-        pieces = _hot_slots(facts if key_source is None else key_source, keys)
+        pieces = (skew or Skew(facts, keys)).hot_slots
         # The partition id separates identical rows; unlike a random salt it is the same on a retry.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
         every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
@@ -69,6 +82,15 @@ def lookup(
     return joined.drop(*their_keys, "_pieces", "_salt", "_their_salt")
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """`rows`, written out first if only their real size can tell whether they may be broadcast.
+
+    Spark's estimates ignore filters and multiply across joins, so a small result often looks large.
+    """
+    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return rows if is_plain_scan or fits_broadcast(rows) or _broadcast_limit(rows) <= 0 else materialize(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark's planner gives `rows` is within the session's broadcast threshold."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
@@ -78,16 +100,6 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The slots with more than one `MAX_PIECES`-th of the rows, and into how many pieces to cut each."""
-    loads = rows.groupBy(slot_of(*keys).alias("slot")).count()
-    with_total = loads.rollup("slot").agg(F.sum("count").alias("load"))
-    heaviest = dict(with_total.orderBy(F.desc("load")).take(MAX_PIECES + 1))
-    piece = heaviest.pop(None, 0) / MAX_PIECES
-    hot = [(slot, min(load, math.ceil(load / piece))) for slot, load in heaviest.items() if load > piece]
-    return local_frame(rows.sparkSession, hot, "_slot bigint, _pieces bigint")
-
-
 def _with_pieces(rows: DataFrame, keys: Sequence[str], pieces: DataFrame) -> DataFrame:
     joined = rows.join(F.broadcast(pieces), slot_of(*keys) == F.col("_slot"), "left")
     return joined.drop("_slot").fillna({"_pieces": 1})

@@ -28,9 +28,11 @@ def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str])
         signed = lookup(signed, shared, ["signature"], "left_semi")
     signed = _sign_deletions(signed, close[-1])
 
+    # Spark's size estimate does not see the expansion, and might otherwise choose to broadcast it.
+    others = signed.withColumnRenamed("row", "b").hint("merge")
+    candidates = signed.withColumnRenamed("row", "a").join(others, "signature")
     # Signatures are hashes, and a deletion can be shared across two edits, so every match is verified.
     tests = [f"a.{name} = b.{name}" for name in equal] + [f"levenshtein(a.{name}, b.{name}) <= 1" for name in close]
-    candidates = signed.withColumnRenamed("row", "a").join(signed.withColumnRenamed("row", "b"), "signature")
     return candidates.where(" AND ".join(["a < b", *tests])).select("a", "b").distinct()
 
 

@@ -13,7 +13,7 @@ from refinery import files
 from refinery.model import EXTRACTS, REJECTS, Extract
 from refinery.plans.steps import Outcome, Step, StepError, run_steps
 from refinery.session import run_together
-from refinery.sources.extracts import ExtractReader, file_id, parse_lines, with_line_numbers
+from refinery.sources.extracts import ExtractReader, count_per_split, file_id, parse_lines, with_line_numbers
 from refinery.sources.warehouse import Warehouse
 
 
@@ -26,27 +26,33 @@ class Delivery:
     def __init__(self, parsed: DataFrame, extract: Extract):
         self._lines = parsed
         self._extract = extract
-        self.n_rejected, self._last_bad_split = parsed.where(self.BAD).agg(F.count("*"), F.max("split")).first()
+        summary = parsed.where(self.BAD).selectExpr("count(*)", "any(split_start > 0)")
+        self.n_rejected, self._beyond_first_split = summary.first()
 
     def rows(self) -> DataFrame:
         return self._lines.where(self.SOUND).select(self._extract.table.columns)
 
     def rejects(self) -> DataFrame:
-        numbered = with_line_numbers(self._lines.where(self.BAD), self._lines if self._last_bad_split else None)
+        numbered = with_line_numbers(self._lines.where(self.BAD), self._lines if self._beyond_first_split else None)
         return numbered.withColumn("source_path", F.lit(self._extract.path)).select(REJECTS.columns)
 
     def file_counts(self) -> DataFrame:
-        counts = self._lines.groupBy("source_file").agg(
-            F.count_if(F.expr(self.SOUND)).alias("row_count"), F.count_if(F.expr(self.BAD)).alias("rejected")
-        )
+        splits = count_per_split(self._lines, row_count=self.SOUND, rejected=self.BAD)
+        counts = splits.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in ("row_count", "rejected")))
         return counts.withColumns({"table_name": F.lit(self._extract.table.name), "file_id": file_id()})
 
 
 @contextmanager
 def open_delivery(lines: DataFrame, extract: Extract) -> Iterator[Delivery]:
-    """Parse located lines once for all that is written from them. Only bad lines keep their text."""
-    parsed = parse_lines(lines, extract.table)
-    parsed = parsed.withColumn("line_text", F.expr("CASE WHEN reason IS NOT NULL THEN line_text END")).persist()
+    """Parse located lines once for all that is written from them.
+
+    To keep the cache small, only bad lines keep their text, and only they and a split's first its file.
+    """
+    slimmed = {
+        "line_text": F.expr("CASE WHEN reason IS NOT NULL THEN line_text END"),
+        "source_file": F.expr("CASE WHEN reason IS NOT NULL OR position = 0 THEN source_file END"),
+    }
+    parsed = parse_lines(lines, extract.table).withColumns(slimmed).persist()
     try:
         yield Delivery(parsed, extract)
     finally:

@@ -41,6 +41,11 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.LOAD_LOG)
 
 
+def load_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and the load stamp of each clean table."""
+    return silver.freshness(Snapshot(spark, folder))
+
+
 def silver_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, and report which tables the checks let readers see."""
     snapshot = Snapshot(spark, folder)

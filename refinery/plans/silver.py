@@ -7,11 +7,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from refinery.model import RAW_TABLE_OF, SILVER_TABLES, Table
+from refinery.model import RAW_TABLE_OF, SILVER_TABLES, STAMP, Table
 from refinery.plans.cleansing import silver_rows
 from refinery.plans.steps import FAILED, LOADED, Outcome, Step, run_steps, succeeded
-from refinery.session import current_time, local_frame, run_together
+from refinery.session import current_time, local_frame, run_together, union_all
 from refinery.sources.warehouse import TableSource, Warehouse
 
 
@@ -56,3 +57,13 @@ def silver_summary(warehouse: Warehouse, outcomes: Sequence[Outcome], bronze: Ta
     rows.append((len(rows) + 1, "total", LOADED if succeeded(outcomes) else FAILED, sum(read), written, seconds))
     schema = "step int, table_name string, status string, bronze_rows bigint, row_count bigint, seconds double"
     return local_frame(warehouse.spark, rows, schema)
+
+
+def freshness(tables: TableSource) -> DataFrame:
+    """Each clean table's rows and latest load stamp, which show the tables that a failure left stale."""
+    return union_all(
+        tables.read(table).select(
+            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), F.max(STAMP).alias(STAMP)
+        )
+        for table in SILVER_TABLES
+    )

@@ -90,6 +90,8 @@ def run_steps(
     """
     run, attempt = last_attempt(warehouse)
     run, attempt = (run + 1, 1) if finished is None else (run, attempt + 1)
+    # An empty first entry shows that the run began, even if it dies before any step has an outcome.
+    warehouse.log(LOAD_LOG, _entry_name(run, attempt, 0), [])
     outcomes, failure = [], None
     for number, step in enumerate(steps, start=1):
         outcome = Outcome(run, attempt, number, step.table.layer, step.table.name, as_of=as_of)
@@ -97,7 +99,7 @@ def run_steps(
             outcome = replace(outcome, status=SKIPPED if failure else KEPT, row_count=warehouse.count(step.table))
         else:
             outcome, failure = _attempt(step, outcome)
-        warehouse.log(LOAD_LOG, f"{run:08d}-{attempt:04d}-{number:02d}", [asdict(outcome)])
+        warehouse.log(LOAD_LOG, _entry_name(run, attempt, number), [asdict(outcome)])
         log.info("%s %s: %d rows, %.1f s", step.table, outcome.status, outcome.row_count, outcome.seconds)
         if outcome.status == FAILED:
             warehouse.truncate(step.table)
@@ -119,6 +121,10 @@ def outcome_frame(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFram
     return local_frame(warehouse.spark, rows, LOAD_LOG.schema)
 
 
+def _entry_name(run: int, attempt: int, step: int) -> str:
+    return f"{run:08d}-{attempt:04d}-{step:02d}"
+
+
 def _attempt(step: Step, outcome: Outcome) -> tuple[Outcome, Exception | None]:
     started = time.monotonic()
     try:

@@ -1,14 +1,15 @@
-"""Column profiles. Each takes tables by name and reads every table once, whatever its width."""
+"""Column profiles. Each takes tables by name, and handles all columns of one type in one aggregation."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import union_all
+from refinery.session import local_frame, union_all
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -16,82 +17,62 @@ SKETCH_BITS = 14
 HOT_SHARE = 0.005
 HOT_KEY_SLOTS = 4096
 
-# A cell holds its value in the one of these fields that suits its type, so that it keeps its order.
-CELL_FIELDS = {"number": "bigint", "text": "string", "day": "date", "time": "timestamp_ntz"}
-
-
-def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """One row per value of every column, and the table and column that each `position` stands for."""
-    frames, names = [], []
-    for table_name, rows in tables.items():
-        cells = []
-        for column_name, data_type in rows.dtypes:
-            data_type = "bigint" if data_type == "int" else data_type
-            if data_type not in CELL_FIELDS.values():
-                raise TypeError(f"cannot profile {table_name}.{column_name} of type {data_type}")
-            fields = ", ".join(
-                f"CAST({f'`{column_name}`' if kind == data_type else 'NULL'} AS {kind}) AS {field}"
-                for field, kind in CELL_FIELDS.items()
-            )
-            cells.append(f"struct({len(names)} AS position, {fields})")
-            names.append((table_name, column_name))
-        frames.append(rows.selectExpr(f"inline(array({', '.join(cells)}))"))
-    return union_all(frames), names
-
-
-def _named(profile: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
-    """Put `table_name` and `column_name` in the place of `position`."""
-    table_names, column_names = zip(*names)
-    return profile.select(
-        F.get(F.lit(list(table_names)), "position").alias("table_name"),
-        F.get(F.lit(list(column_names)), "position").alias("column_name"),
-        *(name for name in profile.columns if name != "position"),
-    )
-
-
-def _as_text(cell: str) -> str:
-    """SQL for a cell's value as text. A cast, unlike formatting, is not bent by the session's time zone."""
-    return f"coalesce({cell}.text, string({cell}.number), string({cell}.day), left(string({cell}.time), 19))"
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact nulls, distinct values, range and commonest value of every column."""
-    cells, names = _cells(tables)
-    is_filled = " OR ".join(f"{field} IS NOT NULL" for field in CELL_FIELDS)
-    values = (
-        cells.groupBy("position", *CELL_FIELDS)
-        .agg(F.count("*").alias("n"))
-        .selectExpr("position", "n", f"CASE WHEN {is_filled} THEN struct({', '.join(CELL_FIELDS)}) END AS value")
-    )
-    every_column = values.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS position", "0L AS n")
-    summary = union_all([values, every_column]).groupBy("position").agg(
-        F.sum("n").alias("n_rows"),
-        F.expr("sum(if(value IS NULL, n, 0))").alias("n_null"),
-        F.count("value").alias("n_distinct"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.expr("min(struct(-n AS rarity, value)) FILTER (WHERE value IS NOT NULL)").alias("top"),
-    )
-    profile = summary.selectExpr(
-        "position",
-        "n_rows",
-        "n_null",
-        "n_distinct",
-        f"{_as_text('lowest')} AS min_value",
-        f"{_as_text('highest')} AS max_value",
-        f"{_as_text('top.value')} AS top_value",
-        "coalesce(-top.rarity, 0) AS top_count",
-    )
-    return _named(profile, names)
+
+    def profile(cells: DataFrame) -> DataFrame:
+        top = F.expr("min(struct(-count AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
+        values = cells.groupBy("position", "value").count()
+        return values.groupBy("position").agg(
+            F.sum("count").alias("n_rows"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL)").alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            _as_text(F.min("value"), cells).alias("min_value"),
+            _as_text(F.max("value"), cells).alias("max_value"),
+            _as_text(top["value"], cells).alias("top_value"),
+            (-top["rarity"]).alias("top_count"),
+        )
+
+    return _per_column(tables, profile, keep_empty=True).fillna(0)
 
 
 def format_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The shapes that the values of text columns come in: 9 for a digit, A and a for a letter."""
-    cells, names = _cells(tables)
     characters = string.digits + string.ascii_uppercase + string.ascii_lowercase
-    pattern = F.translate("text", characters, "9" * 10 + "A" * 26 + "a" * 26).alias("pattern")
-    profile = cells.groupBy("position", pattern).agg(F.count("*").alias("n_rows"), F.min("text").alias("example"))
-    return _named(profile, names)
+    pattern = F.translate("value", characters, "9" * 10 + "A" * 26 + "a" * 26).alias("pattern")
+    measures = F.count("*").alias("n_rows"), F.min("value").alias("example")
+    return _per_column(tables, lambda cells: cells.groupBy("position", pattern).agg(*measures))
+
+
+def hot_keys(tables: Mapping[str, DataFrame], share: float = HOT_SHARE) -> DataFrame:
+    """The values, null included, that hold at least `share` of their column, with exact counts.
+
+    Counting every value would shuffle all distinct keys. A first pass counts hash slots instead. A hot
+    value can only lie in a hot slot, and a column has at most 1 / `share` of those, so they are
+    broadcast and the second pass counts only the values in them.
+    """
+    is_hot = F.col("count") / F.col("table_rows") >= share
+
+    def profile(cells: DataFrame) -> DataFrame:
+        slotted = cells.withColumn("slot", F.pmod(F.xxhash64("value"), F.lit(HOT_KEY_SLOTS)))
+        hot_slots = (
+            slotted.groupBy("position", "slot")
+            .count()
+            .withColumn("table_rows", F.expr("sum(count) OVER (PARTITION BY position)"))
+            .where(is_hot)
+            .drop("count")
+        )
+        return (
+            slotted.join(F.broadcast(hot_slots), ["position", "slot"])
+            .groupBy("position", "table_rows", "value")
+            .count()
+            .where(is_hot)
+            .withColumns({"key_value": _as_text(F.col("value"), cells), "n_rows": F.col("count")})
+            .select("position", "key_value", "n_rows", "table_rows")
+        )
+
+    return _per_column(tables, profile)
 
 
 def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,27 +93,30 @@ def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(summaries).select(F.inline("columns"))
 
 
-def hot_keys(tables: Mapping[str, DataFrame], share: float = HOT_SHARE) -> DataFrame:
-    """The values, null included, that hold at least `share` of their column, with exact counts.
+def _per_column(
+    tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame], keep_empty: bool = False
+) -> DataFrame:
+    """Apply `profile` to the cells of each type: a `value`, and the `position` of its column.
 
-    Counting every value would shuffle all distinct keys. A first pass counts hash slots instead. A hot
-    value can only lie in a hot slot, and a column has at most 1 / `share` of those, so they are
-    broadcast and the second pass counts only the values in them.
+    The results get `table_name` and `column_name` in place of the position. With `keep_empty`, a
+    column without results has one row of nulls.
     """
-    cells, names = _cells(tables)
-    cells = cells.withColumn("slot", F.pmod(F.xxhash64(*CELL_FIELDS), F.lit(HOT_KEY_SLOTS)))
-    hot_slots = (
-        cells.groupBy("position", "slot")
-        .count()
-        .withColumn("table_rows", F.expr("sum(count) OVER (PARTITION BY position)"))
-        .where(F.col("count") / F.col("table_rows") >= share)
-        .drop("count")
-    )
-    hot = (
-        cells.join(F.broadcast(hot_slots), ["position", "slot"])
-        .groupBy("position", "table_rows", *CELL_FIELDS)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") / F.col("table_rows") >= share)
-        .withColumn("value", F.struct(*CELL_FIELDS))
-    )
-    return _named(hot.selectExpr("position", f"{_as_text('value')} AS key_value", "n_rows", "table_rows"), names)
+    names, cells = [], defaultdict(list)
+    for table_name, rows in tables.items():
+        columns_by_type = defaultdict(list)
+        for column_name, data_type in rows.dtypes:
+            columns_by_type[data_type].append(column_name)
+        for data_type, columns in columns_by_type.items():
+            exploded = rows.select(F.posexplode(F.array(*columns)))
+            cells[data_type].append(exploded.selectExpr(f"pos + {len(names)} AS position", "col AS value"))
+            names += [(position, table_name, name) for position, name in enumerate(columns, start=len(names))]
+
+    results = union_all(profile(union_all(frames)) for frames in cells.values())
+    named = local_frame(results.sparkSession, names, "position int, table_name string, column_name string")
+    return named.join(results, "position", "left" if keep_empty else "inner").drop("position")
+
+
+def _as_text(value: Column, cells: DataFrame) -> Column:
+    """A cell's value as text, times to the second. A cast, unlike a format, ignores the session's time zone."""
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if dict(cells.dtypes)["value"].startswith("timestamp") else text

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refinery.operators.filters import where_computed
 from refinery.plans.cleansing import SALES_FIGURES
 from refinery.profiling.columns import SKETCH_BITS
 
@@ -44,10 +45,9 @@ def active_customers(sales: DataFrame, spans: Sequence[int] = ACTIVITY_DAYS) ->
     the span, and blocks are worked on side by side.
     """
     daily = (
-        sales.where("sls_cust_id IS NOT NULL")
+        where_computed(sales.where("sls_cust_id IS NOT NULL"), F.isnotnull("sls_order_dt"))
         .groupBy(F.col("sls_order_dt").alias("order_date"))
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("sls_cust_id", SKETCH_BITS).alias("sketch"))
-        .where("order_date IS NOT NULL")
     )
     day, span, is_tail = F.unix_date("order_date"), F.col("span"), F.col("is_tail")
     placed = (

@@ -57,23 +57,25 @@ def violation_sample(flagged: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
         .select(failed_checks.alias("check_name"), F.year("sls_order_dt").alias("order_year"), *line)
         .where("check_name IS NOT NULL")
     )
-    sizes = failures.groupBy(keys).agg(F.count("*").alias("group_rows"))
-    sample = lookup(sample_per_group(failures, keys, size, seed), sizes, keys, nulls_match=True)
-    return sample.select(*keys, "draw", "group_rows", *line)
+    return sample_per_group(failures, keys, size, seed).select(*keys, "draw", "group_rows", *line)
 
 
 def repeated_lines(sales: DataFrame) -> DataFrame:
-    """Products that occur more than once in an order. One variant means that the lines are copies."""
+    """Products that occur more than once in an order. One variant means that the lines are copies.
+
+    Repeats are rare, so a first pass shuffles only a hash per line to find the lines worth grouping.
+    """
     keys = ["order_number", "product_key"]
-    variants = sales.groupBy(
-        fold_key("sls_ord_num").alias("order_number"),
-        fold_key("sls_prd_key").alias("product_key"),
-        "sls_cust_id",
-        *SALES_DATES,
-        *SALES_FIGURES,
-    ).agg(F.count("*").alias("copies"))
+    lines = (
+        sales.dropna(subset=["sls_ord_num", "sls_prd_key"])
+        .withColumns({"order_number": fold_key("sls_ord_num"), "product_key": fold_key("sls_prd_key")})
+        .withColumn("fingerprint", F.xxhash64(*keys))
+    )
+    repeated = lines.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     return (
-        variants.dropna(subset=keys)
+        lookup(lines, repeated, ["fingerprint"], "left_semi")
+        .groupBy(*keys, "sls_cust_id", *SALES_DATES, *SALES_FIGURES)
+        .agg(F.count("*").alias("copies"))
         .groupBy(keys)
         .agg(
             F.sum("copies").alias("n_lines"),
@@ -86,7 +88,8 @@ def repeated_lines(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's median price."""
-    priced = sales.where("sls_price > 0 AND sls_prd_key IS NOT NULL").withColumn("product", fold_key("sls_prd_key"))
+    priced = where_computed(sales.where("sls_prd_key IS NOT NULL"), F.col("sls_price") > 0)
+    priced = priced.withColumn("product", fold_key("sls_prd_key"))
     medians = lower_medians(priced, ["product"], "sls_price", "median_price")
     lines = priced.select("product", "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_price")
     price, median = F.col("sls_price").cast("bigint"), F.col("median_price").cast("bigint")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from typing import TypeVar
@@ -22,27 +23,49 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A megabyte of these narrow Parquet tables holds some 100,000 rows, which is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Loads repeat the same plans for each table and batch, and the default cache holds too few of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs need no particular setting, so any other session does too."""
-    builder = SparkSession.builder.appName("refinery").config("spark.ui.enabled", "false")
-    # Recording the Python call site of every column operation makes plans several times slower to build.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("refinery").config(map={**SESSION_SETTINGS, **(overrides or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A sibling of `spark` with some SQL settings changed, leaving the caller's session as it is."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in {**spark.conf.getAll, **overrides}.items():
         if inherited.get(key) != value:
             sibling.conf.set(key, value)
     return sibling
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings of a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the cluster's checkpoint folder, removed when the application ends."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -61,7 +61,7 @@ class ExtractReader:
     @staticmethod
     def _with_origin(text: DataFrame) -> DataFrame:
         return text.selectExpr(
-            "value AS line_text", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split"
+            "value AS line_text", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start"
         )
 
 
@@ -79,9 +79,20 @@ def _first_line() -> Column:
 
 
 def locate_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `position` in its split, from 0, and whether it `is_header`."""
-    positioned = lines.withColumn("position", F.monotonically_increasing_id().bitwiseAND(POSITION_MASK))
-    return positioned.withColumn("is_header", F.expr("position = 0 AND split = 0") & (_first_line() == 1))
+    """Add each line's `split_id`, its `position` in that split, from 0, and whether it `is_header`."""
+    positioned = lines.selectExpr(
+        "*", "spark_partition_id() AS split_id", f"monotonically_increasing_id() & {POSITION_MASK} AS position"
+    )
+    return positioned.withColumn("is_header", F.expr("position = 0 AND split_start = 0") & (_first_line() == 1))
+
+
+def count_per_split(lines: DataFrame, **conditions: str) -> DataFrame:
+    """How many located lines of each split meet each condition. One of them must name the `source_file`."""
+    split = ["split_id", "split_start"]
+    counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items()]
+    totals = [F.sum(name).alias(name) for name in conditions]
+    named_or_not = lines.groupBy(*split, "source_file").agg(*counts)
+    return named_or_not.groupBy(split).agg(F.max("source_file").alias("source_file"), *totals)
 
 
 def with_line_numbers(chosen: DataFrame, all_lines: DataFrame | None) -> DataFrame:
@@ -92,10 +103,9 @@ def with_line_numbers(chosen: DataFrame, all_lines: DataFrame | None) -> DataFra
     """
     line_no = _first_line() + F.col("position")
     if all_lines is not None:
-        earlier = F.sum("count").over(Window.partitionBy("source_file").orderBy("split")) - F.col("count")
-        splits = all_lines.groupBy("source_file", "split").count()
-        offsets = splits.select("source_file", "split", earlier.alias("_earlier"))
-        chosen = lookup(chosen, offsets, ["source_file", "split"])
+        splits = count_per_split(all_lines, size="true")
+        earlier = F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start")) - F.col("size")
+        chosen = lookup(chosen, splits.select("split_id", earlier.alias("_earlier")), ["split_id"])
         line_no += F.col("_earlier")
     return chosen.withColumns({"file_id": file_id(), "line_no": line_no}).drop("_earlier")
 

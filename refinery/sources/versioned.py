@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import files
 from refinery.model import Table
-from refinery.operators.joins import lookup
+from refinery.operators.joins import Skew, lookup
 from refinery.session import local_frame, union_all
 
 MAX_CHANGE_FOLDERS = 16
@@ -47,7 +48,9 @@ class VersionedTable:
         self.path = path
         self.table = table
 
+    @cached_property
     def latest(self) -> Commit:
+        """The state that this object found on storage or has brought about since."""
         name = files.last_name(self.spark, f"{self.path}/_commits", "[0-9]*.json")
         if name is None:
             return Commit()
@@ -55,22 +58,26 @@ class VersionedTable:
 
     def needs(self, version: int) -> bool:
         """Whether `version` is still to be applied. One that later versions have overtaken is an error."""
-        if files.exists(self.spark, self._commit_path(version)):
-            return False
-        reached = self.latest().version
-        if version < reached:
-            raise ValueError(f"{self.table} is at version {reached} and cannot take version {version} now")
-        return True
+        if version > self.latest.version:
+            return True
+        if not files.exists(self.spark, self._commit_path(version)):
+            raise ValueError(f"{self.table} is at version {self.latest.version} and cannot take version {version} now")
+        return False
 
-    def read(self) -> DataFrame:
-        return self._contents(self.latest())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key is among the distinct `keys`."""
+        return self._contents(self.latest, keys)
+
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that have been replaced. Unlike `read`, this is a plain scan."""
+        return self._rows(self.latest.base + self.latest.changes).select(self.table.columns)
 
     def added_by(self, version: int) -> DataFrame:
         """The rows that the latest step, which must be `version`, appended or upserted."""
-        commit = self.latest()
+        commit = self.latest
         if commit.version != version:
             raise ValueError(f"{self.table} is at version {commit.version}, not {version}")
-        return self._scan(commit.changes[-1:]).where("_is_marker IS NULL").select(self.table.columns)
+        return self._rows(commit.changes[-1:]).select(self.table.columns)
 
     def stage(self, rows: DataFrame) -> str:
         """Write full contents out of readers' sight and return their path, ready for `publish`."""
@@ -78,7 +85,7 @@ class VersionedTable:
 
     def publish(self, staged_path: str, version: int | None = None) -> None:
         """Switch readers to staged contents, by default as the next version."""
-        before = self.latest()
+        before = self.latest
         version = before.version + 1 if version is None else version
         self._commit(Commit(version, before.steps + 1, base=[staged_path.rsplit("/", 1)[1]]))
 
@@ -106,13 +113,13 @@ class VersionedTable:
 
     def live_paths(self) -> list[str]:
         """The folders that readers use now. Their siblings are past or refused versions."""
-        commit = self.latest()
+        commit = self.latest
         return [self._folder_path(folder) for folder in commit.base + commit.changes]
 
     def _add_change(self, change: DataFrame, version: int, is_upsert: bool) -> None:
         if not self.needs(version):
             return
-        before = self._compacted(self.latest())
+        before = self._compacted(self.latest)
         folder = self._write(change.withColumn("_version", F.lit(version).cast("bigint")))
         changes = [*before.changes, folder]
         self._commit(Commit(version, before.steps + 1, before.base, changes, before.has_upserts or is_upsert))
@@ -125,16 +132,22 @@ class VersionedTable:
             return replace(commit, changes=[self._write(self._scan(commit.changes))])
         return Commit(commit.version, commit.steps, base=[self._write(self._contents(commit))])
 
-    def _contents(self, commit: Commit) -> DataFrame:
-        rows = self._scan(commit.base + commit.changes)
+    def _contents(self, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
+        key = self.table.key
+        rows = self._rows(commit.base + commit.changes)
+        skew = Skew(rows, key)
+        if keys is not None and commit.steps:
+            rows = lookup(rows, keys, key, "left_semi", nulls_match=True, skew=skew)
         if commit.has_upserts:
             replacing = self._scan(commit.changes).where("_replaces")
-            replaced = replacing.groupBy(*self.table.key).agg(F.max("_version").alias("_replaced_at"))
+            replaced = replacing.groupBy(*key).agg(F.max("_version").alias("_replaced_at"))
             is_older = F.expr("coalesce(_version, -1) < _replaced_at")
-            rows = rows.where("_is_marker IS NULL")
-            rows = lookup(rows, replaced, self.table.key, "left_anti", condition=is_older, nulls_match=True)
+            rows = lookup(rows, replaced, key, "left_anti", condition=is_older, nulls_match=True, skew=skew)
         return rows.select(self.table.columns)
 
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders).where("_is_marker IS NULL")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.table.schema}, {_CHANGE_COLUMNS}"
         if not folders:
@@ -151,6 +164,7 @@ class VersionedTable:
 
     def _commit(self, commit: Commit) -> None:
         files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self.latest = commit
 
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/_versions/{folder}"

@@ -133,7 +133,7 @@ class Warehouse:
         run_together(self.spark, actions)
 
     def _is_versioned(self, table: Table) -> bool:
-        return self.versioned(table).latest().steps > 0
+        return self.versioned(table).latest.steps > 0
 
     def _as_stored(self, table: Table) -> DataFrame:
         """A table under the schema that its files have, rather than the declared one."""

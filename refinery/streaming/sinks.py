@@ -12,11 +12,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from refinery import files
 from refinery.model import Table
+from refinery.session import settings
 from refinery.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     rows: DataFrame,
@@ -30,12 +35,17 @@ def start_stream(
 
     Progress is stored inside the table's folder, so it starts afresh when the table is reset.
     """
+
+    def write_and_tidy(batch: DataFrame, number: int) -> None:
+        with files.temporary_scope():
+            write(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.path(table)}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(write)
+        .foreachBatch(write_and_tidy)
         .start()
     )
 
@@ -55,7 +65,11 @@ def start_aggregation(
         else:
             target.overwrite(batch, number)
 
-    return start_stream(totals, warehouse, table, write, every, "update" if table.key else "complete")
+    if not table.key:
+        return start_stream(totals, warehouse, table, write, every, "complete")
+    # State per key grows with the data, so it is kept on disk unless the session has chosen a store.
+    with settings(totals.sparkSession, {STATE_STORE: totals.sparkSession.conf.get(STATE_STORE, DISK_STATE_STORE)}):
+        return start_stream(totals, warehouse, table, write, every, "update")
 
 
 def batch_part(number: int) -> str:

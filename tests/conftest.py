@@ -8,9 +8,9 @@ import pytest
 
 from refinery import Warehouse
 from refinery.plans.refresh import load_all
-from refinery.session import build_session
+from refinery.session import build_session, settings
 from tests.awkward import awkward_tables
-from tests.support import settings, write_snapshot, write_source
+from tests.support import write_snapshot, write_source
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -46,18 +45,6 @@ SOUND_EXTRACTS = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, with floats cut to nine significant digits."""
 

@@ -13,8 +13,8 @@ from refinery.functions.dates import parse_int_date
 from refinery.functions.text import is_padded
 from refinery.plans.cleansing import clean_sales
 from refinery.quality.suite import quality_report, run_check
-from refinery.session import local_frame
-from tests.support import assert_same_rows, frame, physical_plan, settings, write_snapshot
+from refinery.session import local_frame, settings
+from tests.support import assert_same_rows, frame, physical_plan, write_snapshot
 
 NOW = datetime(2025, 1, 1, 12)
 day, at = date.fromisoformat, datetime.fromisoformat

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
-import pytest
-
 from refinery import model
 from refinery.cli import main
-from refinery.session import scratch_folder
 from tests.support import assert_same_rows, write_source
 
 
@@ -43,9 +38,3 @@ def test_audit_tables_and_streams_can_be_run(loaded, awkward):
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "report_monthly_sales        The monthly sales trend." in capsys.readouterr().out
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")

@@ -10,10 +10,10 @@ import pytest
 from refinery import Snapshot, model
 from refinery.plans.bronze import load_bronze
 from refinery.plans.deliveries import delivered_lines
-from refinery.session import local_frame
+from refinery.session import local_frame, settings
 from refinery.sources.archive import restore_extracts
 from refinery.sources.extracts import ExtractReader, parse_lines
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan
 
 LOCATIONS = model.EXTRACT_OF[model.RAW_LOCATIONS]
 

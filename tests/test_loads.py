@@ -15,7 +15,7 @@ from refinery.plans.bronze import load_bronze
 from refinery.plans.publish import publish_silver
 from refinery.plans.refresh import load_all, refresh, resume
 from refinery.plans.silver import load_silver, silver_summary
-from refinery.plans.steps import LoadFailed
+from refinery.plans.steps import LoadFailed, Step, last_attempt, run_steps
 from refinery.statements import statement
 from tests.support import assert_same_rows, data_files, frame, run_sql, write_source
 
@@ -87,6 +87,16 @@ def test_a_stopped_run_resumes_without_rewriting_finished_tables(spark, loaded,
         assert_same_rows(stopped.read(table), loaded.read(table))
 
 
+def test_a_run_killed_in_its_first_step_is_not_taken_for_finished(loaded):
+    def killed():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        run_steps(loaded, [Step(model.RAW_CUSTOMERS, killed)])
+    assert last_attempt(loaded) == (2, 1)
+    assert loaded.read(model.LOAD_LOG).where("run = 2").isEmpty()
+
+
 def test_a_reset_drops_every_table_and_nothing_else(spark, loaded):
     loaded.replace(model.CUSTOMER_HISTORY, frame(spark, model.CUSTOMER_HISTORY, [(1,) + (None,) * 7]))
     loaded.versioned(model.DAILY_SALES).overwrite(frame(spark, model.DAILY_SALES, [(None, 1, 1)]), 0)

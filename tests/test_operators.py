@@ -20,8 +20,8 @@ from refinery.operators.ranking import lower_medians, number_rows, with_rank
 from refinery.operators.similarity import similar_pairs
 from refinery.operators.timelines import lookup_as_of, overlap_runs, timeline
 from refinery.operators.versions import with_validity_end
-from refinery.session import local_frame
-from tests.support import assert_same_rows, bag, physical_plan, settings
+from refinery.session import local_frame, settings
+from tests.support import assert_same_rows, bag, physical_plan
 
 
 @pytest.fixture(autouse=True)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from refinery.catalog import named_queries
+from refinery.session import settings
 from refinery.statements import statement, statement_files
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
