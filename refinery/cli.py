@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery import model
 from refinery.catalog import named_queries
 from refinery.gold.star import load_gold
-from refinery.incremental.customers import maintain_customer_keys, merge_customers
+from refinery.incremental.customers import customer_changes, maintain_customer_keys, merge_customers
 from refinery.incremental.products import merge_products
 from refinery.incremental.sales import maintain_daily_sales, merge_orders
 from refinery.plans import bronze, deliveries, publish, refresh, silver
@@ -124,6 +124,13 @@ def merge(warehouse: Warehouse, feeds: str) -> None:
     maintain_customer_keys(warehouse, customers, sales, customer_batches, sales_batches)
 
 
+def compare_customers(warehouse: Warehouse, feeds: str) -> DataFrame:
+    """Store and list the customers that the next full extract would add, change or remove."""
+    upcoming = Snapshot(warehouse.spark, feeds).read(model.NEXT_CUSTOMERS)
+    warehouse.replace(model.CUSTOMER_CHANGES, customer_changes(warehouse.read(model.RAW_CUSTOMERS), upcoming))
+    return warehouse.read(model.CUSTOMER_CHANGES)
+
+
 def watch(warehouse: Warehouse, source: str, every: str | None = None) -> None:
     """Append each extract file that has not been loaded yet to its raw table."""
     await_all(jobs.ingest_extracts(warehouse, source, every))
@@ -172,6 +179,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh_all,
     "resume": resume,
     "merge": merge,
+    "compare": compare_customers,
     "watch": watch,
     "stream": stream,
     "sql": sql,

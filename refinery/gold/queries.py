@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,9 @@ def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every line, tied to its customer and to the product version valid when it was ordered."""
     read = Snapshot(spark, folder).read
-    customer_keys = customers.number_customers(read(CUSTOMERS).select("cst_id"))
-    product_keys = products.number_products(read(PRODUCTS))
-    return stored(model.FACT_SALES, star.sales_fact(read(SALES), customer_keys, product_keys))
+    number_customers = partial(customers.number_customers, read(CUSTOMERS).select("cst_id"))
+    keyed = run_together(spark, [number_customers, partial(products.number_products, read(PRODUCTS))])
+    return stored(model.FACT_SALES, star.sales_fact(read(SALES), *keyed))
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,9 +21,9 @@ COORDINATES = {
     "spending": "log1p(greatest(amount, 0))",
 }
 
-# The grid has at most (2 * GRID_REACH + 1) ** 3 cells; points beyond it count in its outermost ones.
-CELLS_PER_DEVIATION = 4
-GRID_REACH = 16
+# Along each axis the grid has this many cells within this many deviations, and one more beyond either end.
+GRID_CELLS = 32
+GRID_REACH = 4
 
 RESTARTS = 20
 MAX_PASSES = 50
@@ -49,8 +49,8 @@ def _standardized(buyers: DataFrame) -> DataFrame:
     moments = buyers.selectExpr(*(f"struct(avg({raw}), stddev_pop({raw}))" for raw in COORDINATES.values())).first()
     scaled = {}
     for (name, raw), (mean, deviation) in zip(COORDINATES.items(), moments):
-        deviation = round(deviation or 0, 2 * DIGITS)
-        scaled[name] = (F.expr(raw) - round(mean, DIGITS)) / float(f"{deviation:.{DIGITS}g}") if deviation else F.lit(0.0)
+        deviation = float(f"{deviation or 0:.{DIGITS}g}")
+        scaled[name] = (F.expr(raw) - round(mean, DIGITS)) / deviation if deviation else F.lit(0.0)
     return buyers.withColumns(scaled)
 
 
@@ -64,8 +64,8 @@ def _nearest(centres: list[list[float]]) -> Column:
 
 def _best_start(points: DataFrame, n_segments: int) -> np.ndarray:
     """The best centres for the grid's cells out of several seeded runs; none if cells are too few."""
-    cell = [f"least(greatest(floor({name} * {CELLS_PER_DEVIATION}), -{GRID_REACH}), {GRID_REACH})" for name in COORDINATES]
-    cells = points.groupBy(*map(F.expr, cell)).agg(F.count("*").alias("n"), *_means()).select("n", *COORDINATES)
+    cell = [F.expr(f"width_bucket({name}, -{GRID_REACH}, {GRID_REACH}, {GRID_CELLS})") for name in COORDINATES]
+    cells = points.groupBy(cell).agg(F.count("*").alias("n"), *_means()).select("n", *COORDINATES)
     summary = np.array(sorted(cells.collect()))
     if len(summary) < n_segments:
         return np.empty((0, len(COORDINATES)))

@@ -9,7 +9,7 @@ from refinery import files
 from refinery.model import EXTRACTS, LINE_ARCHIVE, REJECTS
 from refinery.operators.filters import where_computed
 from refinery.session import local_frame, union_all
-from refinery.sources.extracts import ExtractReader, parse_lines, with_line_numbers, without_final_cr
+from refinery.sources.extracts import ExtractReader, judge_lines, with_line_numbers, without_final_cr
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -25,20 +25,17 @@ def delivered_lines(spark: SparkSession, source: str) -> DataFrame:
     return union_all(found).select(found[0].columns)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of a known extract, with the columns of the reject table; `reason` is null if it loads."""
-    data = lines.where("line_no > 1")
-    if "source_file" not in data.columns:
-        data = data.withColumn("source_file", F.lit(None).cast("string"))
-    return union_all(
-        parse_lines(data.where(F.col("source_path") == extract.path), extract.table).select(REJECTS.columns)
-        for extract in EXTRACTS
-    )
+def find_rejects(lines: DataFrame) -> DataFrame:
+    """The lines that a load would set aside, with the columns of the reject table."""
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.lit(None).cast("string"))
+    return where_computed(judge_lines(lines.where("line_no > 1")), F.isnotnull("reason")).select(REJECTS.columns)
 
 
-def find_rejects(lines: DataFrame) -> DataFrame:
-    """The lines that a load would set aside."""
-    return where_computed(judge_lines(lines), F.isnotnull("reason"))
+def count_verdicts(lines: DataFrame) -> DataFrame:
+    """How many lines of each extract would load, and how many would fail for which reason and column."""
+    verdicts = judge_lines(lines.where("line_no > 1"))
+    return verdicts.groupBy("source_path", "reason", "column_name").agg(F.count("*").alias("n_lines"))
 
 
 def check_files(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refinery import model
 from refinery.plans import bronze, deliveries, publish, refresh, silver
@@ -72,8 +71,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_load(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the type conversion: how many lines of each extract pass, or fail on which column."""
-    verdicts = deliveries.judge_lines(Snapshot(spark, folder).read(model.LINE_ARCHIVE))
-    return verdicts.groupBy("source_path", "reason", "column_name").agg(F.count("*").alias("n_lines"))
+    return deliveries.count_verdicts(Snapshot(spark, folder).read(model.LINE_ARCHIVE))
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from refinery import files
@@ -22,6 +23,7 @@ from refinery import files
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BATCH_BYTES = 256 * 2**30
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,11 +44,9 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A sibling of `spark` with some SQL settings changed, leaving the caller's session as it is."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in overrides.items():
+        sibling.conf.set(key, value)
     return sibling
 
 
@@ -100,8 +100,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog of files in bounded micro-batches, so that a stop loses little."""
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
+    frames = list(frames)
+    if all(frame.columns == frames[0].columns for frame in frames):
+        return reduce(lambda left, right: left.union(right), frames)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 

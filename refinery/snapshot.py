@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refinery import files, model
 from refinery.model import RAW_TABLE_OF, Table
 from refinery.plans.cleansing import silver_rows
-from refinery.session import current_time, scratch_folder
+from refinery.session import current_time, file_stream, scratch_folder
 from refinery.sources.archive import restore_extracts
 from refinery.sources.warehouse import Warehouse
 
@@ -49,9 +49,7 @@ class Snapshot:
 
     def stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream, which also picks up files that are added to it later."""
-        reader = self.spark.readStream.schema(table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = file_stream(self.spark, max_files_per_batch).schema(table.schema)
         return reader.parquet(files.as_pattern(self._export_path(table)))
 
     def restore_source(self, extracts: Sequence[model.Extract] = model.EXTRACTS) -> str:

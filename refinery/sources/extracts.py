@@ -13,15 +13,16 @@ reads, and cannot say on which line a fault lies.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery import files
-from refinery.model import MAX_TEXT_WIDTH, Table
+from refinery.model import EXTRACTS, MAX_TEXT_WIDTH, Extract, Table
 from refinery.operators.joins import lookup
 from refinery.operators.ranking import POSITION_MASK
-from refinery.session import session_with
+from refinery.session import file_stream, session_with
 
 # How a non-text field must be written, outer spaces aside. The cast then rejects what is out of range.
 _INTEGER = "[+-]?[0-9]+"
@@ -53,9 +54,7 @@ class ExtractReader:
 
     def stream(self, path: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they land at `path`. Pass each micro-batch to `locate_lines`."""
-        reader = self._spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = file_stream(self._spark, max_files_per_batch)
         return self._with_origin(reader.text(files.as_pattern(path), lineSep="\n", recursiveFileLookup=True))
 
     @staticmethod
@@ -128,24 +127,53 @@ def parse_lines(lines: DataFrame, table: Table, separator: str = ",") -> DataFra
     values, faults = [], []
     for index, (name, data_type) in enumerate(table.types.items()):
         field = f"get(_fields, {index})"
-        if data_type == "string":
-            values.append(f"CASE WHEN length({field}) BETWEEN 1 AND {MAX_TEXT_WIDTH} THEN {field} END AS {name}")
-        else:
-            well_formed = rf"{field} RLIKE r'\A *{FIELD_PATTERNS[data_type]} *\z'"
-            values.append(f"CASE WHEN {well_formed} THEN try_cast({field} AS {data_type}) END AS {name}")
-        faults.append(f"WHEN {name} IS NULL AND {field} != '' THEN '{name}'")
-
-    misshapen = f"size(_fields) != {len(table.columns)}"
-    text_columns = [name for name, data_type in table.types.items() if data_type == "string"]
-    reason = (
-        F.when(F.expr(misshapen), "field_count")
-        .when(F.col("column_name").isin(text_columns), "too_wide")
-        .when(F.col("column_name").isNotNull(), "bad_type")
-    )
+        values.append(f"{_value_sql(field, data_type)} AS {name}")
+        faults.append(f"WHEN {name} IS NULL AND {field} != '' THEN {index}")
     return (
         lines.withColumn("_fields", split_fields(separator))
         .selectExpr("*", *values)
-        .selectExpr("*", f"CASE WHEN {misshapen} THEN NULL {' '.join(faults)} END AS column_name")
-        .withColumn("reason", reason)
-        .drop("_fields")
+        .selectExpr("*", f"CASE {' '.join(faults)} END AS _fault", f"{_layout_sql(table)} AS _layout")
+        .transform(_with_verdict)
+    )
+
+
+def judge_lines(lines: DataFrame, extracts: Sequence[Extract] = EXTRACTS) -> DataFrame:
+    """Add `reason` and `column_name` as `parse_lines` does, in one scan of lines from several extracts.
+
+    Each line's `source_path` names its extract. Lines of other paths are left out.
+    """
+    layouts = " ".join(f"WHEN '{extract.path}' THEN {_layout_sql(extract.table)}" for extract in extracts)
+    unreadable = " ".join(
+        f"WHEN '{data_type}' THEN {_value_sql('field', data_type)} IS NULL" for data_type in ("string", *FIELD_PATTERNS)
+    )
+    faults = f"zip_with(_fields, _layout.types, (field, type) -> field != '' AND CASE type {unreadable} END)"
+    return (
+        lines.where(F.col("source_path").isin([extract.path for extract in extracts]))
+        .withColumns({"_fields": split_fields(), "_layout": F.expr(f"CASE source_path {layouts} END")})
+        .withColumn("_fault", F.expr(f"int(array_position({faults}, true)) - 1"))
+        .transform(_with_verdict)
     )
+
+
+def _value_sql(field: str, data_type: str) -> str:
+    """SQL for a field's typed value, which is null if the field is empty or unfit."""
+    if data_type == "string":
+        return f"CASE WHEN {field} != '' AND length({field}) <= {MAX_TEXT_WIDTH} THEN {field} END"
+    well_formed = rf"{field} RLIKE r'\A *{FIELD_PATTERNS[data_type]} *\z'"
+    return f"CASE WHEN {well_formed} THEN try_cast({field} AS {data_type}) END"
+
+
+def _layout_sql(table: Table) -> str:
+    names, types = (", ".join(map(repr, words)) for words in (table.types.keys(), table.types.values()))
+    return f"struct(array({names}) AS names, array({types}) AS types)"
+
+
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    """Turn `_fields`, the expected `_layout` and the index of the first `_fault` into a verdict."""
+    fits = "size(_fields) = size(_layout.names)"
+    reason = f"""CASE WHEN NOT {fits} THEN 'field_count'
+                      WHEN get(_layout.types, _fault) = 'string' THEN 'too_wide'
+                      WHEN _fault >= 0 THEN 'bad_type' END"""
+    column_name = f"CASE WHEN {fits} THEN get(_layout.names, _fault) END"
+    verdicts = lines.selectExpr("*", f"{reason} AS reason", f"{column_name} AS column_name")
+    return verdicts.drop("_fields", "_layout", "_fault")

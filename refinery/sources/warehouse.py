@@ -5,19 +5,23 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from refinery import files
-from refinery.model import BRONZE_TABLES, LAYERS, SILVER_TABLES, WAREHOUSE_TABLES, Table
-from refinery.session import counted, local_frame, run_together, scratch_folder, union_all
+from refinery.model import AUDIT, BRONZE_TABLES, LAYERS, SILVER_TABLES, WAREHOUSE_TABLES, Table
+from refinery.session import counted, local_frame, run_together, scratch_folder
 from refinery.sources.versioned import VersionedTable
 
 # The tables that a new warehouse starts with. All others appear when their job first runs.
 CORE_TABLES = BRONZE_TABLES + SILVER_TABLES
 
+MARKER = "_refinery"
+
+_DESCRIPTION = "layer string, table_name string, position int, column_name string, data_type string, row_count bigint"
+
 
 class TableSource(Protocol):
     """Anything that can hand out declared tables, such as a warehouse or a snapshot."""
@@ -60,32 +64,33 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the table's whole contents, matching columns by name, and return their number."""
         rows, row_count = counted(rows.select(table.columns))
-        rows.write.mode("overwrite").parquet(self.path(table))
+        self._overwriter(rows).parquet(self.path(table))
         return row_count()
 
     def replace_part(self, table: Table, part: str, rows: DataFrame) -> None:
         """Add `rows` as a named part of the table. Writing the same part again repeats nothing."""
         if self._is_versioned(table):
             raise ValueError(f"{table} is published in versions, so readers would not see a loose part")
-        rows.select(table.columns).write.mode("overwrite").parquet(f"{self.path(table)}/{part}")
+        self._overwriter(rows.select(table.columns)).parquet(f"{self.path(table)}/{part}")
 
     def has_part(self, table: Table, part: str) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{part}")
 
     def log(self, table: Table, entry: str, records: Iterable[Mapping]) -> None:
         """Add a few records to a JSON log table. This needs no executor, so it works when jobs fail."""
+        self._claim()
         lines = "".join(json.dumps(record, default=str) + "\n" for record in records)
         files.create_text(self.spark, f"{self.path(table)}/{entry}.json", lines)
 
     def truncate(self, table: Table) -> None:
         """Leave the table defined but without rows."""
-        local_frame(self.spark, [], table.schema).write.mode("overwrite").parquet(self.path(table))
+        self._overwriter(local_frame(self.spark, [], table.schema)).parquet(self.path(table))
 
     def drop(self, table: Table) -> None:
         """Leave neither rows nor a definition: a partitioned write of no rows makes no data file."""
         if files.exists(self.spark, self.path(table)):
-            nothing = local_frame(self.spark, [], table.schema).write.partitionBy(table.columns[0])
-            nothing.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path(table))
+            nothing = local_frame(self.spark, [], table.schema)
+            self._overwriter(nothing).partitionBy(table.columns[0]).parquet(self.path(table))
 
     def ensure_layer(self, layer: str, only: Iterable[Table] = CORE_TABLES) -> None:
         """Create whatever is missing of a layer and its core tables, keeping all data."""
@@ -106,22 +111,10 @@ class Warehouse:
     def describe(self) -> DataFrame:
         """One row per column stored in the three layers, and one of nulls for a layer without tables."""
         tables = [table for table in WAREHOUSE_TABLES if table.layer in LAYERS and self.exists(table)]
-        stored = run_together(self.spark, [partial(self._as_stored, table) for table in tables])
-        columns = [
-            (table.layer, table.name, position, name, data_type)
-            for table, rows in zip(tables, stored)
-            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-        ]
-        filled_layers = {table.layer for table in tables}
-        columns += [(layer, None, None, None, None) for layer in LAYERS if layer not in filled_layers]
-        listing = local_frame(
-            self.spark, columns, "layer string, table_name string, position int, column_name string, data_type string"
-        )
-        names = ["layer", "table_name"]
-        tagged = [rows.select(F.lit(table.layer), F.lit(table.name)).toDF(*names) for table, rows in zip(tables, stored)]
-        counts = union_all([listing.select(names).limit(0), *tagged]).groupBy(names).count()
-        row_count = F.when(F.col("table_name").isNotNull(), F.coalesce("count", F.lit(0)))
-        return listing.join(counts, names, "left").select(*listing.columns, row_count.alias("row_count"))
+        described = run_together(self.spark, [partial(self._describe_table, table) for table in tables])
+        empty_layers = [layer for layer in LAYERS if all(table.layer != layer for table in tables)]
+        rows = [*chain.from_iterable(described), *((layer, None, None, None, None, None) for layer in empty_layers)]
+        return local_frame(self.spark, rows, _DESCRIPTION)
 
     def register_views(self) -> None:
         """Make every existing table available to `spark.sql` as the view `<layer>_<table>`."""
@@ -135,8 +128,26 @@ class Warehouse:
     def _is_versioned(self, table: Table) -> bool:
         return self.versioned(table).latest.steps > 0
 
-    def _as_stored(self, table: Table) -> DataFrame:
-        """A table under the schema that its files have, rather than the declared one."""
+    def _describe_table(self, table: Table) -> list[tuple]:
+        """A table's columns as its files have them, which may differ from what is declared by now."""
         if self._is_versioned(table):
-            return self.read(table)
-        return self.spark.read.option("recursiveFileLookup", True).parquet(self.path(table))
+            rows = self.read(table)
+        else:
+            rows = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
+        row_count = rows.count()
+        return [(table.layer, table.name, n, *column, row_count) for n, column in enumerate(rows.dtypes, start=1)]
+
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        self._claim()
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+    def _claim(self) -> None:
+        """Mark the root as a warehouse before its first write, so that a mistyped path destroys nothing."""
+        marker = f"{self.root}/{MARKER}"
+        if files.exists(self.spark, marker):
+            return
+        is_in_use = any(files.has_data_files(self.spark, f"{self.root}/{area}") for area in (*LAYERS, AUDIT))
+        # Another thread may have claimed the root, and written to it, in the meantime.
+        if is_in_use and not files.exists(self.spark, marker):
+            raise ValueError(f"{self.root} holds layers that this library did not create")
+        files.make_folder(self.spark, marker)

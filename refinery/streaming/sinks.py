@@ -21,6 +21,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SMALL_STATE_PARTITIONS = 4
 
 
 def start_stream(
@@ -53,7 +54,7 @@ def start_stream(
 def start_aggregation(
     totals: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregation: by upserts if it has a key, else as a whole."""
+    """Keep `table` equal to a streaming aggregation: by upserts, or whole if it is small and has no key."""
     target = warehouse.versioned(table)
 
     def write(batch: DataFrame, number: int) -> None:
@@ -65,11 +66,15 @@ def start_aggregation(
         else:
             target.overwrite(batch, number)
 
-    if not table.key:
-        return start_stream(totals, warehouse, table, write, every, "complete")
-    # State per key grows with the data, so it is kept on disk unless the session has chosen a store.
-    with settings(totals.sparkSession, {STATE_STORE: totals.sparkSession.conf.get(STATE_STORE, DISK_STATE_STORE)}):
-        return start_stream(totals, warehouse, table, write, every, "update")
+    spark = totals.sparkSession
+    if table.key:
+        # This state grows with the data, so it is kept on disk unless the session has chosen a store.
+        output_mode, overrides = "update", {STATE_STORE: spark.conf.get(STATE_STORE, DISK_STATE_STORE)}
+    else:
+        # Every state partition writes a file per batch, however few rows it has.
+        output_mode, overrides = "complete", {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)}
+    with settings(spark, overrides):
+        return start_stream(totals, warehouse, table, write, every, output_mode)
 
 
 def batch_part(number: int) -> str:

@@ -11,7 +11,8 @@ BATCH_DATES = [date(2024, 12, 8), date(2024, 12, 15)]
 
 NAMES = ["Ann", "Anne", " ann", "An", "Nan", "Ana\t", "Zoë", "Zoe ", "𠮷田", "吉田", "A", "", " ", None]
 CUSTOMER_KEYS = ["CU1", "CU1", "cu1 ", " CU1", "", "  ", None, *(f"CU{n}" for n in range(2, 40))]
-PRODUCT_KEYS = ["AA-BB-HOT"] * 6 + ["aa-bb-hot ", "CC-DD-HOT", "AA-BB-K2", "ZZ-ZZ-K3", "CC-DD-K4        ", "AA-BB", "", None]
+PRODUCT_KEYS = ["AA-BB-HOT"] * 6 + ["aa-bb-hot ", "CC-DD-HOT"]
+PRODUCT_KEYS += ["AA-BB-K2", "ZZ-ZZ-K3", "CC-DD-K4        ", "AA-BB", "", None]
 SOLD_KEYS = ["HOT"] * 4 + ["hot ", " HOT", "K2", "K3", "K4", "K9", "", None]
 ODD_INT_DATES = [0, None, -2023011, 2023011, 202301011, 20230229, 20240229, 20231301, 20230100, 18991231, 20990101]
 
@@ -21,7 +22,13 @@ ODD_FIELDS = [
     *["2023-02-29", " 2024-02-29 ", "2024-2-9", "0000-01-01", "2024-01-01 24:00:00", "2024-01-01T10:00:00"],
     *["2024-01-01 10:00", "2024-03-10 02:30:00", "1000-01-01", "NULL", '"q"', "a\\", "a,b", "𠮷" * 50, "x" * 51],
 ]
-SOUND_FIELDS = {"bigint": "12", "int": "3", "string": "Ab", "date": "2020-05-06", "timestamp_ntz": "2020-05-06 07:08:09"}
+SOUND_FIELDS = {
+    "bigint": "12",
+    "int": "3",
+    "string": "Ab",
+    "date": "2020-05-06",
+    "timestamp_ntz": "2020-05-06 07:08:09",
+}
 
 
 def awkward_tables(seed: int = 0) -> dict[model.Table, list[tuple]]:
@@ -50,7 +57,7 @@ def awkward_tables(seed: int = 0) -> dict[model.Table, list[tuple]]:
         dates = [int(f"{day + timedelta(pick([0, 0, 1, 3, 9]) * later):%Y%m%d}") for later in range(3)]
         dates = [pick([value] * 5 + [pick(ODD_INT_DATES)]) for value in dates]
         order = pick(["SO1", "so1 ", "", None, *(f"SO{dice.randrange(40)}" for _ in range(4))])
-        figures = pick([50, 50, -7, 0, 10**9, None]), pick([2, 2, 1, 0, -1, None]), pick([25, 25, 4, -25, 0, 10**6, None])
+        figures = map(pick, [[50, 50, -7, 0, 10**9, None], [2, 2, 1, 0, -1, None], [25, 25, 4, -25, 0, 10**6, None]])
         return order, pick(SOLD_KEYS), customer_id(), *dates, *figures
 
     def demographics():
@@ -73,7 +80,7 @@ def awkward_tables(seed: int = 0) -> dict[model.Table, list[tuple]]:
     def lines():
         paths = [(extract.path, extract.table) for extract in model.EXTRACTS] + [("crm/notes.csv", model.RAW_SALES)]
         for file_id, (path, table) in enumerate(paths * 3):
-            header = pick(["﻿", "", " "]) + pick([",", ", ", ";"]).join(table.columns)
+            header = pick(["\ufeff", "", " "]) + pick([",", ", ", ";"]).join(table.columns)
             texts = [pick([header, header.upper(), ""])]
             for _ in range(pick([0, 60, 60])):
                 fields = [SOUND_FIELDS[kind] for kind in table.types.values()]

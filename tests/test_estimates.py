@@ -64,13 +64,16 @@ def test_sales_quantiles(spark, folder):
 
 def test_active_customers(spark, folder):
     sql = """
-        WITH lines AS (SELECT sls_order_dt AS day, sls_cust_id AS id FROM {sales} WHERE day IS NOT NULL AND id IS NOT NULL)
+        WITH lines AS (
+            SELECT sls_order_dt AS day, sls_cust_id AS id FROM {sales} WHERE day IS NOT NULL AND id IS NOT NULL
+        )
         SELECT d.day, n, count(DISTINCT id) FILTER (l.day > d.day - 30), count(DISTINCT id)
         FROM (SELECT day, count(*) AS n FROM lines GROUP BY day) d
         JOIN (SELECT DISTINCT * FROM lines) l ON l.day BETWEEN d.day - 364 AND d.day
         GROUP BY d.day, n
     """
-    expected = {day: (n, close_to(month), close_to(year)) for day, n, month, year in exact(folder, sql, sales="silver_sales")}
+    counts = exact(folder, sql, sales="silver_sales")
+    expected = {day: (n, close_to(month), close_to(year)) for day, n, month, year in counts}
     assert {row[0]: row[1:] for row in queries.approx_active_customers(spark, folder).collect()} == expected
 
 

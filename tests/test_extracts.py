@@ -55,7 +55,7 @@ def test_another_separator(spark):
 
 
 def test_only_the_first_line_of_each_file_is_a_header(warehouse, deliver):
-    deliver("a.csv", '﻿cntry,cid\r\n"1", DE\r\n\r\ncid,cntry\r\n2,\r\n3,a\rb\r\r\n4,last'.encode())
+    deliver("a.csv", '\ufeffcntry,cid\r\n"1", DE\r\n\r\ncid,cntry\r\n2,\r\n3,a\rb\r\r\n4,last'.encode())
     deliver("b.csv", b"\n5,after an empty header\n")
     deliver("c.csv", b"cid,cntry\n")
     source = deliver("older/d.csv.gz", gzip.compress(b"cid,cntry\n6,packed\n"))

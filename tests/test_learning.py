@@ -89,7 +89,7 @@ def test_the_volume_forecast_is_tight_and_flags_bad_extracts(spark, data_root):
 
 def test_the_volume_forecast_without_sales_is_finite(spark, empty):
     forecast = queries.learn_daily_volume(spark, empty)
-    assert forecast.where("0 <= lower_bound AND lower_bound <= expected AND upper_bound < 1 AND NOT unusual").count() == 91
+    assert forecast.where("lower_bound BETWEEN 0 AND expected AND upper_bound < 1 AND NOT unusual").count() == 91
 
 
 def test_segments_are_compact_and_repeatable(spark, data_root):
@@ -106,7 +106,9 @@ def test_segments_are_compact_and_repeatable(spark, data_root):
     assert_same_rows(segment_customers(reshuffled), segments)
 
 
-@pytest.mark.parametrize(("idle_days", "n_segments"), [([], 0), ([4, 4], 1), ([1, 2, 2, 3], 3), ([1, 2, 3, 4, 10**6], 5)])
+@pytest.mark.parametrize(
+    ("idle_days", "n_segments"), [([], 0), ([4, 4], 1), ([1, 2, 2, 3], 3), ([1, 2, 3, 4, 10**6], 5)]
+)
 def test_there_is_a_segment_for_each_of_few_distinct_points(spark, idle_days, n_segments):
     activity = local_frame(spark, [(n, idle, 1, -5, CUTOFF) for n, idle in enumerate(idle_days)], ACTIVITY)
     rows = segment_customers(activity).select("idle_days", "segment").distinct().collect()

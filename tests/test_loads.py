@@ -115,6 +115,15 @@ def test_a_reset_drops_every_table_and_nothing_else(spark, loaded):
     assert all(path.exists() for path in strangers)
 
 
+def test_a_folder_that_is_not_a_warehouse_is_never_written_over(warehouse):
+    foreign = Path(warehouse.path(model.RAW_SALES), "theirs.parquet")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not the warehouse's")
+    with pytest.raises(ValueError, match="did not create"):
+        warehouse.reset()
+    assert foreign.exists()
+
+
 def test_one_layer_can_be_redefined_or_ensured_alone(loaded):
     loaded.reset_layer(model.BRONZE)
     loaded.ensure_layer(model.SILVER)
@@ -160,6 +169,7 @@ def test_every_delivered_line_is_loaded_or_rejected(spark, data_root):
 
 def test_only_customers_lose_rows_on_the_way_to_silver(spark, awkward):
     *tables, total = queries.load_silver(spark, awkward).collect()
-    assert_same_rows([(row.table_name, row.row_count) for row in tables], run_sql(awkward, statement("silver_row_counts"))[1])
+    _, expected = run_sql(awkward, statement("silver_row_counts"))
+    assert_same_rows([(row.table_name, row.row_count) for row in tables], expected)
     assert [row.table_name for row in tables if row.row_count != row.bronze_rows] == [model.CUSTOMERS.name]
     assert total.row_count == sum(row.row_count for row in tables)

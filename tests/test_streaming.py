@@ -31,10 +31,11 @@ def run_in_pieces(spark, warehouse, tmp_path):
     def run(start, source: model.Table, target: model.Table) -> None:
         rows = awkward_tables()[source]
         random.Random(3).shuffle(rows)
+        feeds = tmp_path / "feeds"
         for pieces in (range(2), range(2, PIECES)):
             for piece in pieces:
-                write_rows(tmp_path / "feeds" / f"{source.name}.parquet" / f"{piece}.parquet", source, rows[piece::PIECES])
-            query = start(warehouse, Snapshot(spark, str(tmp_path / "feeds")).stream(source, max_files_per_batch=1))
+                write_rows(feeds / f"{source.name}.parquet" / f"{piece}.parquet", source, rows[piece::PIECES])
+            query = start(warehouse, Snapshot(spark, str(feeds)).stream(source, max_files_per_batch=1))
             await_all([query])
             assert query.lastProgress["batchId"] == pieces[-1]
             forget_last_batch(warehouse, target)
