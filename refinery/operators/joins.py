@@ -71,15 +71,11 @@ def lookup(
     if small:
         dimension = F.broadcast(dimension)
     else:
-        pieces = (skew or Skew(facts, keys)).hot_slots
-        # The partition id separates identical rows; unlike a random salt it is the same on a retry.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
-        every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
-        facts = _with_pieces(facts, keys, pieces).withColumn("_salt", salt)
-        dimension = _with_pieces(dimension, their_keys, pieces).withColumn("_their_salt", every_salt)
+        hot_slots = (skew or Skew(facts, keys)).hot_slots
+        facts, dimension = _with_one_salt(facts, keys, hot_slots), _with_every_salt(dimension, their_keys, hot_slots)
         tests.append(F.col("_salt") == F.col("_their_salt"))
     joined = facts.join(dimension, reduce(operator.and_, tests), how)
-    return joined.drop(*their_keys, "_pieces", "_salt", "_their_salt")
+    return joined.drop(*their_keys, "_salt", "_their_salt")
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -100,6 +96,17 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], pieces: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(pieces), slot_of(*keys) == F.col("_slot"), "left")
-    return joined.drop("_slot").fillna({"_pieces": 1})
+def _with_one_salt(facts: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
+    # The partition id separates identical rows; unlike a random salt it is the same on a retry.
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
+    return _with_pieces(facts, keys, hot_slots).select(*facts.columns, F.zeroifnull(piece).alias("_salt"))
+
+
+def _with_every_salt(dimension: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
+    pieces = F.expr("explode(sequence(0L, coalesce(_pieces - 1, 0)))")
+    return _with_pieces(dimension, keys, hot_slots).select(*dimension.columns, pieces.alias("_their_salt"))
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
+    """Fewer than `MAX_PIECES` slots can be hot, so their table is always safe to broadcast."""
+    return rows.join(F.broadcast(hot_slots), slot_of(*keys) == F.col("_slot"), "left")

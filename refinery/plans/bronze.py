@@ -16,6 +16,8 @@ from refinery.session import run_together
 from refinery.sources.extracts import ExtractReader, count_per_split, file_id, parse_lines, with_line_numbers
 from refinery.sources.warehouse import Warehouse
 
+LINES_PER_TASK = 2_000_000
+
 
 class Delivery:
     """The parsed lines of one extract's files, told apart into sound rows and rejects."""
@@ -26,14 +28,16 @@ class Delivery:
     def __init__(self, parsed: DataFrame, extract: Extract):
         self._lines = parsed
         self._extract = extract
-        summary = parsed.where(self.BAD).selectExpr("count(*)", "any(split_start > 0)")
-        self.n_rejected, self._beyond_first_split = summary.first()
+        self._n_lines, self.n_rejected, self._beyond_first_split = parsed.selectExpr(
+            "count(*)", f"count_if({self.BAD})", f"any({self.BAD} AND split_start > 0)"
+        ).first()
 
     def rows(self) -> DataFrame:
-        return self._lines.where(self.SOUND).select(self._extract.table.columns)
+        return _packed(self._lines.where(self.SOUND).select(self._extract.table.columns), self._n_lines)
 
     def rejects(self) -> DataFrame:
         numbered = with_line_numbers(self._lines.where(self.BAD), self._lines if self._beyond_first_split else None)
+        numbered = _packed(numbered, self._n_lines)
         return numbered.withColumn("source_path", F.lit(self._extract.path)).select(REJECTS.columns)
 
     def file_counts(self) -> DataFrame:
@@ -105,8 +109,14 @@ def load_bronze(
     return run_steps(warehouse, steps, raise_on_failure=raise_on_failure)
 
 
+def _packed(rows: DataFrame, n_lines: int) -> DataFrame:
+    """Merge the splits of small files, so that each does not become a small file of the table."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_lines // LINES_PER_TASK))
+
+
 def _too_many_rejects(delivery: Delivery, max_rejects: int) -> StepError:
-    first = delivery.rejects().drop("line_text").orderBy("file_id", "line_no", "source_file").first()
+    file_without_id = F.when(F.isnull("file_id"), F.col("source_file"))
+    first = delivery.rejects().drop("line_text").orderBy("file_id", file_without_id, "line_no").first()
     fault = f"{first.reason} in {first.column_name}" if first.column_name else first.reason
     return StepError(
         f"{first.source_path} has {delivery.n_rejected} bad lines where {max_rejects} are allowed; "

@@ -34,6 +34,16 @@ FIELD_PATTERNS = {
     "timestamp_ntz": _DATE + "( [0-9]{2}:[0-9]{2}:[0-9]{2})?",
 }
 
+# The commonest spellings, which are sure to fit. A line made of these needs no look at its single fields.
+_PLAIN_DATE = "[12][0-9]{3}-(0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])"
+PLAIN_PATTERNS = {
+    "string": f"[^,]{{1,{MAX_TEXT_WIDTH}}}",
+    "int": "[0-9]{1,9}",
+    "bigint": "[0-9]{1,18}",
+    "date": _PLAIN_DATE,
+    "timestamp_ntz": _PLAIN_DATE + "( 00:00:00)?",
+}
+
 
 class ExtractReader:
     """Reads text files in splits, with exactly one split per task.
@@ -69,8 +79,9 @@ def _path_number(name: str) -> Column:
 
 
 def file_id() -> Column:
-    """The id in the path of a line's `source_file`, or null."""
-    return _path_number("file_id")
+    """The id in the path of a line's `source_file`, else the file's name if that is a number, else null."""
+    named = F.regexp_extract("source_file", r"/([0-9]+)(\.[^/]*)?$", 1).try_cast("bigint")
+    return F.coalesce(_path_number("file_id"), named)
 
 
 def _first_line() -> Column:
@@ -147,9 +158,11 @@ def judge_lines(lines: DataFrame, extracts: Sequence[Extract] = EXTRACTS) -> Dat
         f"WHEN '{data_type}' THEN {_value_sql('field', data_type)} IS NULL" for data_type in ("string", *FIELD_PATTERNS)
     )
     faults = f"zip_with(_fields, _layout.types, (field, type) -> field != '' AND CASE type {unreadable} END)"
+    plain_lines = " ".join(f"WHEN '{extract.path}' THEN {_is_plain_sql(extract.table)}" for extract in extracts)
+    doubtful_fields = F.when(~F.expr(f"CASE source_path {plain_lines} END"), split_fields())
     return (
         lines.where(F.col("source_path").isin([extract.path for extract in extracts]))
-        .withColumns({"_fields": split_fields(), "_layout": F.expr(f"CASE source_path {layouts} END")})
+        .withColumns({"_fields": doubtful_fields, "_layout": F.expr(f"CASE source_path {layouts} END")})
         .withColumn("_fault", F.expr(f"int(array_position({faults}, true)) - 1"))
         .transform(_with_verdict)
     )
@@ -163,14 +176,19 @@ def _value_sql(field: str, data_type: str) -> str:
     return f"CASE WHEN {well_formed} THEN try_cast({field} AS {data_type}) END"
 
 
+def _is_plain_sql(table: Table) -> str:
+    fields = ",".join(f"(?:{PLAIN_PATTERNS[data_type]})?" for data_type in table.types.values())
+    return rf"line_text RLIKE r'\A{fields}\r?\z'"
+
+
 def _layout_sql(table: Table) -> str:
     names, types = (", ".join(map(repr, words)) for words in (table.types.keys(), table.types.values()))
     return f"struct(array({names}) AS names, array({types}) AS types)"
 
 
 def _with_verdict(lines: DataFrame) -> DataFrame:
-    """Turn `_fields`, the expected `_layout` and the index of the first `_fault` into a verdict."""
-    fits = "size(_fields) = size(_layout.names)"
+    """Turn `_fields`, the expected `_layout` and the index of the first `_fault` into a verdict. Null fields pass."""
+    fits = "array_size(_fields) = array_size(_layout.names)"
     reason = f"""CASE WHEN NOT {fits} THEN 'field_count'
                       WHEN get(_layout.types, _fault) = 'string' THEN 'too_wide'
                       WHEN _fault >= 0 THEN 'bad_type' END"""

@@ -68,7 +68,7 @@ def test_only_the_first_line_of_each_file_is_a_header(warehouse, deliver):
 
 def test_a_large_file_is_read_in_splits_with_exact_line_numbers(spark, warehouse, deliver):
     lines = [f"bad {number}" if number % 97 == 0 else f"{number},DE" for number in range(1, 3001)]
-    source = deliver("file_id=8/big.csv", "\n".join(lines).encode())
+    source = deliver("0008.csv", "\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         located = ExtractReader(spark).read(f"{source}/{LOCATIONS.path}")
         assert located.rdd.getNumPartitions() > 10

@@ -87,6 +87,16 @@ def test_a_stopped_run_resumes_without_rewriting_finished_tables(spark, loaded,
         assert_same_rows(stopped.read(table), loaded.read(table))
 
 
+def test_resuming_a_silver_load_leaves_bronze_alone(spark, loaded):
+    overflowing = frame(spark, model.RAW_SALES, [(None,) * 7 + (50_000, 50_000)])
+    loaded.replace_part(model.RAW_SALES, "extra", overflowing)
+    load_silver(loaded, TUESDAY, raise_on_failure=False)
+    loaded.replace_part(model.RAW_SALES, "extra", overflowing.limit(0))
+
+    assert states(resume(loaded, "no source is needed")) == list(zip(["kept"] * 2 + ["loaded"] * 4, SILVER_SIZES))
+    assert stamps(loaded, model.CATEGORIES) == {TUESDAY}
+
+
 def test_a_run_killed_in_its_first_step_is_not_taken_for_finished(loaded):
     def killed():
         raise KeyboardInterrupt
