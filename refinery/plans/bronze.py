@@ -19,6 +19,11 @@ from refinery.sources.warehouse import Warehouse
 LINES_PER_TASK = 2_000_000
 
 
+class MissingExtract(StepError):
+    def __init__(self, path: str):
+        super().__init__(f"No file was delivered at {path}", "EXTRACT_NOT_FOUND", "42K03")
+
+
 class Delivery:
     """The parsed lines of one extract's files, told apart into sound rows and rejects."""
 
@@ -69,7 +74,7 @@ def ingest(
     """Replace one raw table and its rejects from the extract below `source`, and count both."""
     path = f"{source}/{extract.path}"
     if not files.has_data_files(warehouse.spark, path):
-        raise StepError(f"No file was delivered at {path}", "EXTRACT_NOT_FOUND", "42K03")
+        raise MissingExtract(path)
 
     part = extract.table.name
     with open_delivery(reader.read(path), extract) as delivery:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery import model
 from refinery.plans import bronze, deliveries, publish, refresh, silver
-from refinery.plans.steps import outcome_frame
+from refinery.plans.steps import LoadFailed, outcome_frame
 from refinery.snapshot import Snapshot, stored
 from refinery.sources.extracts import split_fields
 from refinery.sources.warehouse import Warehouse
@@ -135,8 +135,13 @@ def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_raw_table(spark: SparkSession, folder: str, table: model.Table) -> DataFrame:
+    """The table as loaded from the line archive, which is empty if the archive has no file for it."""
     warehouse, extracts = Warehouse.temporary(spark), [model.EXTRACT_OF[table]]
-    bronze.load_bronze(warehouse, Snapshot(spark, folder).restore_source(extracts), extracts=extracts)
+    try:
+        bronze.load_bronze(warehouse, Snapshot(spark, folder).restore_source(extracts), extracts=extracts)
+    except LoadFailed as failure:
+        if not isinstance(failure.__cause__, bronze.MissingExtract):
+            raise
     return warehouse.read(table)
 
 

@@ -105,10 +105,10 @@ def run_steps(
             warehouse.truncate(step.table)
         outcomes.append(outcome)
 
-    for layer in {step.table.layer for step in steps}:
-        warehouse.ensure_layer(layer, only=[step.table for step in steps])
-    if failure and raise_on_failure:
-        raise LoadFailed(outcomes) from failure
+    if failure:
+        warehouse.ensure_tables(step.table for step in steps)
+        if raise_on_failure:
+            raise LoadFailed(outcomes) from failure
     return outcomes
 
 

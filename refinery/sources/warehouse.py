@@ -92,10 +92,14 @@ class Warehouse:
             nothing = local_frame(self.spark, [], table.schema)
             self._overwriter(nothing).partitionBy(table.columns[0]).parquet(self.path(table))
 
-    def ensure_layer(self, layer: str, only: Iterable[Table] = CORE_TABLES) -> None:
+    def ensure_tables(self, tables: Iterable[Table]) -> None:
+        """Define those of `tables` that do not exist yet."""
+        run_together(self.spark, [partial(self.truncate, table) for table in tables if not self.exists(table)])
+
+    def ensure_layer(self, layer: str) -> None:
         """Create whatever is missing of a layer and its core tables, keeping all data."""
         files.make_folder(self.spark, f"{self.root}/{layer}")
-        self._redefine(table for table in only if table.layer == layer and not self.exists(table))
+        self.ensure_tables(table for table in CORE_TABLES if table.layer == layer)
 
     def reset_layer(self, layer: str) -> None:
         """Drop one layer's tables and define its core tables anew. Other layers stay as they are."""

@@ -16,7 +16,7 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and rejects that each landed file brought."""
     warehouse = Warehouse.temporary(spark)
     await_all(jobs.ingest_extracts(warehouse, Snapshot(spark, folder).restore_source()))
-    warehouse.ensure_layer(model.AUDIT, only=[model.INGESTED_FILES])
+    warehouse.ensure_tables([model.INGESTED_FILES])
     pieces = warehouse.read(model.INGESTED_FILES).groupBy("table_name", "file_id")
     return pieces.agg(F.sum("row_count").alias("row_count"), F.sum("rejected").alias("rejected"))
 
