@@ -36,7 +36,10 @@ def any_flag() -> Column:
 
 
 def quarantine_sales(warehouse: Warehouse, raw: DataFrame, as_of: datetime | None = None) -> tuple[int, int]:
-    """Replace the tables of accepted and of quarantined lines, and return the size of each."""
+    """Replace the tables of accepted and of quarantined lines, and return the size of each.
+
+    Each table is one shuffle-free pass over the raw lines, which costs less than caching them would.
+    """
     flagged = with_load_stamp(flag_sales(raw), as_of)
     accepted, quarantined = run_together(
         warehouse.spark,
