@@ -42,6 +42,7 @@ ARGUMENTS = {
     "as_of": {"type": datetime.fromisoformat, "help": "the clock of the run (default: now)"},
     "max_rejects": {"type": int, "help": "fail an extract with more bad lines than this (default: never)"},
     "allowed_share": {"type": Fraction, "help": "findings per row that a table may have (default: 0.02)"},
+    "rejects": {"action": "store_true", "help": "list the lines that a load would set aside instead"},
     "only": {"metavar": "CHECK", "help": "list this check's findings instead of the report"},
     "every": {"metavar": "INTERVAL", "help": 'keep running at an interval such as "1 minute"'},
 }
@@ -61,9 +62,10 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return warehouse.describe()
 
 
-def inspect_files(spark: SparkSession, source: str) -> DataFrame:
+def inspect_files(spark: SparkSession, source: str, rejects: bool = False) -> DataFrame:
     """Check the headers and line shapes of delivered files without loading them."""
-    return deliveries.check_files(deliveries.delivered_lines(spark, source))
+    lines = deliveries.delivered_lines(spark, source)
+    return deliveries.find_rejects(lines) if rejects else deliveries.check_files(lines)
 
 
 def load_bronze(warehouse: Warehouse, source: str, max_rejects: int | None = None) -> DataFrame:
@@ -124,6 +126,12 @@ def merge(warehouse: Warehouse, feeds: str) -> None:
     maintain_customer_keys(warehouse, customers, sales, customer_batches, sales_batches)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the merged tables so that they read faster. No merge or stream may run meanwhile."""
+    for table in model.MAINTAINED_TABLES:
+        warehouse.versioned(table).compact()
+
+
 def compare_customers(warehouse: Warehouse, feeds: str) -> DataFrame:
     """Store and list the customers that the next full extract would add, change or remove."""
     upcoming = Snapshot(warehouse.spark, feeds).read(model.NEXT_CUSTOMERS)
@@ -179,6 +187,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh_all,
     "resume": resume,
     "merge": merge,
+    "compact": compact,
     "compare": compare_customers,
     "watch": watch,
     "stream": stream,

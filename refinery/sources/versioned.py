@@ -111,6 +111,11 @@ class VersionedTable:
             change = union_all([change, markers])
         self._add_change(change, version, is_upsert=True)
 
+    def compact(self) -> None:
+        """Rewrite the table without its replaced rows, so that reading it is a plain scan again."""
+        if self.latest.has_upserts:
+            self._commit(self._rewritten(self.latest), suffix="_compacted")
+
     def live_paths(self) -> list[str]:
         """The folders that readers use now. Their siblings are past or refused versions."""
         commit = self.latest
@@ -119,17 +124,20 @@ class VersionedTable:
     def _add_change(self, change: DataFrame, version: int, is_upsert: bool) -> None:
         if not self.needs(version):
             return
-        before = self._compacted(self.latest)
+        before = self._in_few_folders(self.latest)
         folder = self._write(change.withColumn("_version", F.lit(version).cast("bigint")))
         changes = [*before.changes, folder]
         self._commit(Commit(version, before.steps + 1, before.base, changes, before.has_upserts or is_upsert))
 
-    def _compacted(self, commit: Commit) -> Commit:
+    def _in_few_folders(self, commit: Commit) -> Commit:
         """The same contents in fewer folders. The base is rewritten only once the changes rival it."""
         if len(commit.changes) < MAX_CHANGE_FOLDERS:
             return commit
         if self._size_of(commit.changes) < MAX_CHANGE_SHARE * self._size_of(commit.base):
             return replace(commit, changes=[self._write(self._scan(commit.changes))])
+        return self._rewritten(commit)
+
+    def _rewritten(self, commit: Commit) -> Commit:
         return Commit(commit.version, commit.steps, base=[self._write(self._contents(commit))])
 
     def _contents(self, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
@@ -162,12 +170,13 @@ class VersionedTable:
     def _size_of(self, folders: list[str]) -> int:
         return sum(files.size_of(self.spark, self._folder_path(folder)) for folder in folders)
 
-    def _commit(self, commit: Commit) -> None:
-        files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
+    def _commit(self, commit: Commit, suffix: str = "") -> None:
+        """Readers take the commit whose name sorts last, and a suffix sorts after its version's plain name."""
+        files.create_text(self.spark, self._commit_path(commit.version, suffix), json.dumps(asdict(commit)))
         self.latest = commit
 
     def _folder_path(self, folder: str) -> str:
         return f"{self.path}/_versions/{folder}"
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:020d}.json"
+    def _commit_path(self, version: int, suffix: str = "") -> str:
+        return f"{self.path}/_commits/{version:020d}{suffix}.json"

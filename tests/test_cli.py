@@ -35,6 +35,14 @@ def test_audit_tables_and_streams_can_be_run(loaded, awkward):
     assert loaded.count(model.COUNTRY_SALES) > 0
 
 
+def test_bad_lines_can_be_listed_before_a_load(spark, tmp_path):
+    # The second line is damaged on purpose.
+    source = write_source(tmp_path / "source", {model.RAW_DEMOGRAPHICS: "CU1,1980-05-31,F\nCU2,1980-04-31,M\n"})
+    assert main(["inspect", source, "--rejects", "--output", str(tmp_path / "bad")]) == 0
+    listed = spark.read.parquet(str(tmp_path / "bad")).select("line_no", "reason", "column_name")
+    assert_same_rows(listed, [(3, "bad_type", "bdate")])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "report_monthly_sales        The monthly sales trend." in capsys.readouterr().out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refinery.model import Table
 from refinery.session import local_frame
 from refinery.sources import versioned
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, data_files, frame, physical_plan
 
 STOCK = Table("silver", "stock", "item string, units bigint", key=("item",))
 
@@ -50,6 +50,19 @@ def test_a_step_that_dies_is_invisible_and_can_be_repeated(spark, table):
     assert_same_rows(table.read(), [("a", 2)])
 
 
+def test_a_compacted_table_is_a_plain_scan_and_goes_on_from_its_version(spark, warehouse, table):
+    table.overwrite(frame(spark, STOCK, [("a", 1), ("b", 2)]), 0)
+    table.upsert(frame(spark, STOCK, [("a", 3)]), 1)
+    table.compact()
+    table.compact()
+    assert "Join" not in physical_plan(warehouse.read(STOCK))
+
+    reopened = warehouse.versioned(STOCK)
+    reopened.upsert(frame(spark, STOCK, [("a", 4)]), 1)
+    reopened.upsert(frame(spark, STOCK, [("b", 5)]), 2)
+    assert_same_rows(warehouse.read(STOCK), [("a", 3), ("b", 5)])
+
+
 @pytest.mark.parametrize(("change_share", "keeps_base"), [(1000, True), (0, False)])
 def test_compaction_bounds_the_folders_and_keeps_the_rows(spark, table, monkeypatch, change_share, keeps_base):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
