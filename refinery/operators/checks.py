@@ -15,13 +15,20 @@ VIOLATION, PROFILE = "violation", "profile"
 
 
 class Check(ABC):
-    """A check looks at the rows that meet `concerns`, in groups that are equal in `identity`."""
+    """A check looks at the rows that meet `concerns`, in groups that are equal in `identity`.
+
+    The condition is pushed toward the scan, unless it names columns that are `costly` to compute.
+    """
 
     kind = VIOLATION
 
-    def __init__(self, concerns: Column, identity: Sequence[Column] = ()):
+    def __init__(self, concerns: Column, identity: Sequence[Column] = (), costly: bool = False):
         self.concerns = concerns
         self.identity = identity
+        self.costly = costly
+
+    def concerned(self, rows: DataFrame) -> DataFrame:
+        return where_computed(rows, self.concerns) if self.costly else rows.where(self.concerns)
 
     @abstractmethod
     def findings(self, rows: DataFrame) -> DataFrame:
@@ -33,19 +40,14 @@ class Check(ABC):
 
 
 class BadRows(Check):
-    """Every row that meets a condition, repeats included.
-
-    The condition is pushed toward the scan, unless it names columns that are `costly` to compute.
-    """
+    """Every row that meets a condition, repeats included."""
 
     def __init__(self, condition: Column, show: Sequence[Column | str] = ("*",), costly: bool = False):
-        super().__init__(condition)
+        super().__init__(condition, costly=costly)
         self.show = show
-        self.costly = costly
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        bad = where_computed(rows, self.concerns) if self.costly else rows.where(self.concerns)
-        return bad.select(*self.show)
+        return self.concerned(rows).select(*self.show)
 
     def findings_in_group(self, identity: Sequence[Column], size: Column) -> Column:
         return size
@@ -54,12 +56,12 @@ class BadRows(Check):
 class BadValues(Check):
     """The distinct values of some columns in the rows that meet a condition."""
 
-    def __init__(self, condition: Column, columns: Sequence[str], ordered: bool = False):
-        super().__init__(condition, [F.col(name) for name in columns])
+    def __init__(self, condition: Column, columns: Sequence[str], ordered: bool = False, costly: bool = False):
+        super().__init__(condition, [F.col(name) for name in columns], costly)
         self.ordered = ordered
 
     def findings(self, rows: DataFrame) -> DataFrame:
-        values = where_computed(rows, self.concerns).select(*self.identity).distinct()
+        values = self.concerned(rows).select(*self.identity).distinct()
         return values.orderBy(*self.identity) if self.ordered else values
 
 

@@ -1,7 +1,8 @@
 """How each raw table becomes a clean one.
 
 A table's rules map column names to expressions over the raw row. They are applied in a single
-projection, so no rule sees another's result. Columns without a rule pass through.
+projection, so no rule sees another's result. Columns without a rule pass through. The expressions
+are built once per process, because merges and streams apply them batch after batch.
 """
 
 from __future__ import annotations

@@ -65,7 +65,7 @@ def standard_checks(as_of: datetime) -> dict[model.Table, dict[str, Check]]:
         },
         model.SALES: {
             "dq_sales_date_order": BadRows(bad_date_order(), costly=True),
-            "dq_sales_consistency": BadValues(bad_amounts(), SALES_FIGURES, ordered=True),
+            "dq_sales_consistency": BadValues(bad_amounts(), SALES_FIGURES, ordered=True, costly=True),
         },
         model.DEMOGRAPHICS: {
             "dq_birthdate_range": BadValues(implausible_birth, ["bdate"]),

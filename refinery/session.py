@@ -102,9 +102,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog of files in bounded micro-batches, so that a stop loses little."""
+    # By default Spark ignores a file that lands with a time stamp more than a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

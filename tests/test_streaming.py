@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,7 @@ def test_each_landed_file_is_loaded_once(spark, loaded, tmp_path):
     forget_last_batch(streamed, model.RAW_LOCATIONS)
 
     (folder / "b.csv").write_text("cid,cntry\nCU-2,US\n")
+    os.utime(folder / "b.csv", (0, time.time() - 90 * 24 * 3600))
     (folder / "c.csv").write_text("cid,cntry\n")
     write_source(tmp_path / "landing", {model.RAW_LOCATIONS: None})
     await_all(jobs.ingest_extracts(streamed, source, max_files_per_batch=1))
