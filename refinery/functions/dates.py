@@ -21,7 +21,9 @@ def parse_int_date(number: Column) -> Column:
     This is plain arithmetic, which is about ten times as fast as formatting and parsing text.
     """
     year, month = (number / 10_000).cast("int"), (number % 10_000 / 100).cast("int")
+    # Day 0 wraps around to 99, and a month that does not exist has no length, so neither passes.
     is_common_day = (number - 1) % 100 < F.get(F.lit([0, *MONTH_LENGTHS]), month)
+    # 29 February of a year divisible by 4, unless it is divisible by 100 but not by 400.
     is_leap_day = (number % 4_0000 == 229) & ((number % 100_0000 != 229) | (number % 400_0000 == 229))
     is_real = number.between(1000_00_00, 9999_12_31) & (is_common_day | is_leap_day)
     return F.when(is_real, F.make_date(year, month, number % 100))

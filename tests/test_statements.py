@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from refinery.catalog import named_queries
-from refinery.session import settings
+from refinery.session import session_with
 from refinery.statements import statement, statement_files
 from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_files()]
 
+# Without broadcasts, joins take the path that they take on large tables. The zone has daylight saving time.
+HARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "3",
+}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    folder = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+
+def compare(spark, name: str, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, statement(name))
+    plan = physical_plan(result)
+    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward):
+    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    inputs = {"sample": (f"{data_root}/sf0.001", {}), "awkward": (awkward, HARD_SETTINGS)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for case in selected:
+        folder, overrides = inputs[case["data"]]
+        running[case["name"], case["data"]] = pool.submit(compare, session_with(spark, overrides), case["name"], folder)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward, no_broadcast, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "3"}):
-        result = QUERIES[name](spark, awkward)
-        assert_matches_sql(result, awkward, statement(name))
-        plan = physical_plan(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+def test_a_query_matches_its_statement(comparisons, name, data):
+    comparisons[name, data].result()
