@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+T = TypeVar("T")
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -31,19 +33,33 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function that calls `make` once in each Python worker, so that the tasks of a job share models and memos."""
+    # A worker has its own copy of a broadcast, and lets go of it when it turns to another job.
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def annotate(
-    rows: DataFrame, source: Column, schema: str, start_task: Callable[[], Callable[[pa.Array], Columns]]
+    rows: DataFrame, source: Column, schema: str, prepare: Callable[[], Callable[[pa.Array], Columns]]
 ) -> DataFrame:
     """Add the columns of `schema` to `rows`, in place of any that have the same names. Nothing is shuffled.
 
-    Each task calls `start_task` once. The function that this returns gets slices of the string or binary
+    Each worker calls `prepare` once. The function that this returns gets slices of the string or binary
     column `source`, and gives the new columns for each. Only `source` travels to Python.
     """
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
+    prepared = per_worker(rows.sparkSession, prepare)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start_task()
+        work = prepared()
         for values in batches:
             for part in slices(values):
                 yield _record_batch(work(values[part]), fields).to_struct_array()
@@ -55,6 +71,14 @@ def annotate(
     return rows.withColumn(found, call(source)).withColumns(added).drop(found)
 
 
+def keep_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column, text_col: str = "text"
+) -> DataFrame:
+    """The rows, just as they came, for which `condition` holds on the columns that `judge` adds to a `text`."""
+    wrapped = docs.select(F.col(text_col).alias("text"), F.struct("*").alias("original"))
+    return judge(wrapped).where(condition).select("original.*")
+
+
 def map_batches(
     rows: DataFrame, schema: str, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 ) -> DataFrame:
@@ -71,9 +95,9 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(values)])]
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by the size of one column."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+    return (batch[part] for batch in batches for part in slices(batch[column], limit))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,11 +8,12 @@ model is written straight from the vocabulary; nothing is trained.
 from __future__ import annotations
 
 import base64
+import codecs
 import struct
-from collections.abc import Callable, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,8 @@ from refinery.llm.tokens import id_column, ids_of, word_wise
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b stands as the letter U+0100 + b. None of these means anything to sentencepiece.
-_LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
-_BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
+_LETTER_OF_BYTE = "".join(chr(0x100 + byte) for byte in range(256))
+_BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(_LETTER_OF_BYTE)}
 
 # Field numbers and enum values of the protocol buffer that a sentencepiece model is.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -67,13 +68,11 @@ class ByteBpe:
         whole = {piece: [rank] for rank, piece in enumerate(pieces)}
         split = regex.compile(SPLIT_PATTERN).findall
 
-        def encode_words(words: list[str]) -> list[list[int]]:
-            pre_tokens = [split(word) for word in words]
-            mapped = [_to_letters(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
-            encoded = map(whole.get, mapped, processor.encode(mapped, num_threads=1))
-            return [list(chain.from_iterable(islice(encoded, len(found)))) for found in pre_tokens]
+        def encode_texts(texts: list[str]) -> Iterator[list[int]]:
+            pre_tokens = [_to_letters(pre_token.encode()) for text in texts for pre_token in split(text)]
+            return map(whole.get, pre_tokens, processor.encode(pre_tokens, num_threads=1))
 
-        encode = word_wise(encode_words)
+        encode = word_wise(encode_texts, np.array([len(piece) for piece in pieces]))
         return lambda texts: [id_column(*encode(texts))]
 
     def _decoder(self) -> Callable[[pa.Array], Columns]:
@@ -114,7 +113,7 @@ def serialize_model(tokens: Sequence[bytes]) -> bytes:
 
 
 def _to_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_LETTER_OF_BYTE)
+    return codecs.charmap_decode(token, "strict", _LETTER_OF_BYTE)[0]
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.batches import map_batches, sliced, text_of
+from refinery.llm.batches import map_batches, per_worker, sliced, text_of
 from refinery.llm.tokens import ID_BYTES, DocumentTokenizer, id_column
 from refinery.session import materialize
 
@@ -90,9 +90,10 @@ def pack_documents(
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")
+    encoder = per_worker(docs.sparkSession, tokenizer.encoder)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode = tokenizer.encoder()
+        encode = encoder()
         packer = BestFit(capacity, open_windows, TaskContext.get().partitionId() * IDS_PER_PARTITION)
         for part in sliced(batches, "text"):
             encoded = zip(part["doc_id"].to_pylist(), id_column(*encode(part["text"])).to_pylist())

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from refinery import files
 from refinery.llm import task_files
-from refinery.llm.batches import bounds_of, map_batches, sliced, text_of
+from refinery.llm.batches import bounds_of, map_batches, per_worker, sliced, text_of
 from refinery.llm.tokens import ID_TYPE, DocumentTokenizer, id_column
 
 MANIFEST = "manifest"
@@ -61,9 +61,10 @@ def write_token_files(
     files.make_folder(spark, folder)
     target = task_files.folder_uri(spark, folder)
     id_type = np.dtype(np.uint16 if tokenizer.highest_id < 2**16 else np.uint32)
+    encoder = per_worker(spark, tokenizer.encoder)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encode, parts, task = tokenizer.encoder(), sliced(batches, "text"), TaskContext.get().partitionId()
+        encode, parts, task = encoder(), sliced(batches, "text"), TaskContext.get().partitionId()
         for number, first in zip(count(), parts):
             name = task_files.new_name(f"tokens-{task:06d}-{number:04d}", "arrows")
             with task_files.create(target, name) as sink:

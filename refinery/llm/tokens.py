@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from refinery.llm.batches import bytes_of, from_bytes
-from refinery.llm.words import WordMemo, cut_words
+from refinery.llm.batches import bounds_of, bytes_of, from_bytes
+from refinery.llm.words import WordMemo, cut_words, word_ends
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
+WORDS_PER_CALL = 64
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -38,13 +41,23 @@ def ids_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_BYTES
 
 
-def word_wise(encode_words: Callable[[list[str]], list[list[int]]]) -> Encoder:
-    """An encoder of whole texts that hands each distinct word to `encode_words` once.
+def word_wise(encode_texts: Callable[[list[str]], Iterable[list[int]]], token_bytes: np.ndarray) -> Encoder:
+    """An encoder of whole texts that has `encode_texts` see each distinct word only once.
 
-    No pre-token of a byte-level BPE runs from a visible character into white space, so the ids of a text
-    are exactly those of its words in turn.
+    No pre-token of a byte-level BPE runs from a visible character into white space, so the ids of a text are exactly
+    those of its words in turn. New words are strung together, which saves calls, and their ids are told apart again
+    by `token_bytes`, the size of each token.
     """
-    memo = WordMemo(lambda words: pa.array(encode_words(words.to_pylist()), pa.list_(pa.uint32())))
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        data, bounds = bytes_of(words)
+        must_cut = ~word_ends(data)[bounds]
+        must_cut[::WORDS_PER_CALL] = True
+        strung = from_bytes(data, bounds[must_cut], pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(encode_texts(strung)), ID_TYPE)
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), bounds).astype(np.int32), ids)
+
+    memo = WordMemo(encode_words)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_bounds = cut_words(texts)
@@ -66,10 +79,12 @@ class DocumentTokenizer:
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if parts["normalizer"] or not splits_plainly or splitter["add_prefix_space"]:
+        added = parts["added_tokens"]
+        spans_words = any(it["lstrip"] or it["rstrip"] or it["content"].split() != [it["content"]] for it in added)
+        if parts["normalizer"] or spans_words or not splits_plainly or splitter["add_prefix_space"]:
             raise ValueError(f"{path} is not a byte-level tokenizer that takes texts as they are")
         self.end_id = end_id
-        self.highest_id = max(end_id, *parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"]))
+        self.highest_id = max(end_id, *parts["model"]["vocab"].values(), *(it["id"] for it in added))
         self._specials_as_text = specials_as_text
         self._definition = spark.sparkContext.broadcast(definition)
 
@@ -81,9 +96,12 @@ class DocumentTokenizer:
         tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode_texts = word_wise(
-            lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        )
+        # A byte-level token has one character for each byte; added tokens are spelled as they are.
+        token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(self.highest_id + 1)])
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            token_bytes[number] = len(added.content.encode())
+        encode_batch = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        encode_texts = word_wise(lambda texts: (found.ids for found in encode_batch(texts)), token_bytes)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids, bounds = encode_texts(texts)

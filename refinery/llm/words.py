@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,11 @@ import pyarrow.compute as pc
 
 from refinery.llm.batches import bytes_of, from_bytes, slices
 
-MEMO_BYTES = 6 * 2**20
-STEP_BYTES = 2**15
+MEMO_BYTES = 96 * 2**20
+STEP_BYTES = 2**13
 
+# What Python needs for a word in a dictionary, beside its letters.
+_ENTRY_BYTES = 112
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 
@@ -23,17 +27,21 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A text is cut wherever ASCII white space follows a visible character, so its words add up to it again.
     """
     data, text_bounds = bytes_of(texts)
-    is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    cuts = np.flatnonzero(is_blank[1:] & (data[:-1] > 0x20)) + 1
-    endings = data[cuts - 2].astype(np.int32) << 8 | data[cuts - 1]
-
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts[~np.isin(endings, _WIDE_SPACE_ENDINGS, kind="table")]] = True
+    is_edge = word_ends(data)
     is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)
     return from_bytes(data, edges, pa.string()), np.searchsorted(edges, text_bounds)
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after UTF-8 bytes, whether ASCII white space follows a visible character."""
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = ((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)))[1:] & (data[:-1] > 0x20)
+    doubtful = np.flatnonzero(is_end[1:] & (data >= 0x80)) + 1
+    is_end[doubtful] = ~np.isin(data[doubtful - 2].astype(np.int32) << 8 | data[doubtful - 1], _WIDE_SPACE_ENDINGS)
+    return is_end
+
+
 def letters_of(words: pa.Array) -> pa.Array:
     """The words in lower case, without anything that is not a letter."""
     return pc.replace_substring_regex(pc.utf8_lower(pc.ascii_ltrim_whitespace(words)), r"\PL+", "")
@@ -54,19 +62,26 @@ def extend_hash(hashes: np.ndarray | int, points: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Calls a function of words for new words only. The answers never depend on what is remembered.
 
-    It keeps the first `MEMO_BYTES` of distinct words that it meets, among which are the common ones.
+    It starts afresh once its words and answers take more than `MEMO_BYTES`.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._words = pa.array([" "])
-        self._answers = compute(self._words)
+        self._forget()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = encoded.dictionary[known:]
-        answers = pa.concat_arrays([self._answers, *(self._compute(new[part]) for part in slices(new, STEP_BYTES))])
-        kept = np.searchsorted(bytes_of(encoded.dictionary)[1], MEMO_BYTES) - 1
-        self._words, self._answers = encoded.dictionary[:kept], answers[:kept]
-        return answers.take(encoded.indices[known:])
+        if self._word_bytes + self._answers.nbytes > MEMO_BYTES:
+            self._forget()
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.__getitem__, distinct), np.int32, len(distinct))
+        new = encoded.dictionary.filter(places >= len(self._answers))
+        computed = [self._compute(new[part]) for part in slices(new, STEP_BYTES)]
+        self._answers = pa.concat_arrays([self._answers, *computed])
+        self._word_bytes += new.nbytes + _ENTRY_BYTES * len(new)
+        return self._answers.take(places).take(encoded.indices)
+
+    def _forget(self) -> None:
+        self._places = defaultdict(count(1).__next__, {" ": 0})
+        self._answers = self._compute(pa.array([" "]))
+        self._word_bytes = 0
