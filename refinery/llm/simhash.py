@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from refinery.llm.batches import annotate, map_batches, text_of, unused_name
 from refinery.operators.components import connected_components
 from refinery.operators.joins import lookup
-from refinery.session import local_frame, materialize, union_all
+from refinery.session import materialize, union_all
 
 BITS = 64
 SEED = 42
@@ -161,10 +161,10 @@ def _with_groups(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame
 
 
 def _entries(prints: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Each fingerprint under every mask that refines its present one. The masks depend on the radius alone."""
-    refinements = [(mask, covering_masks(radius, mask)) for mask in masks]
-    finer = local_frame(prints.sparkSession, refinements, "mask long, finer array<long>")
-    entries = prints.join(F.broadcast(finer), "mask").select("fingerprint", F.explode("finer").alias("mask"))
+    """Each fingerprint under every mask that refines its present one, which is among `masks`."""
+    finer = {mask: ", ".join(f"{refined}L" for refined in covering_masks(radius, mask)) for mask in masks}
+    refinements = (f"{mask}L, array({listed})" for mask, listed in finer.items())
+    entries = prints.selectExpr("fingerprint", f"explode(map({', '.join(refinements)})[mask]) AS mask")
     return entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
