@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.byte_bpe import ByteBpe
+from refinery.llm.folds import is_held_out, training_rows
+from refinery.llm.languages import fit_languages
 from refinery.llm.line_quality import clean_lines
+from refinery.llm.neighbours import build_index
 from refinery.llm.packing import pack_documents
+from refinery.llm.projection_forest import ForestSettings
+from refinery.llm.pseudo_likelihood import fit_masked_model
 from refinery.llm.simhash import near_duplicate_groups
 from refinery.llm.token_files import read_token_files, write_token_files
 from refinery.llm.tokens import ID_BYTES, DocumentTokenizer
+from refinery.llm.toxicity import fit_toxicity
 from refinery.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rules
 from refinery.session import local_frame, scratch_folder
 
@@ -24,6 +30,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_LENGTH = 1024
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+N_NEIGHBOURS = 20
+QUERY_STRIDE = 20
 
 # The crawl policy: host, beginning of the path, verdict.
 SITE_RULES = (
@@ -47,6 +55,13 @@ def corpus_tokenizer(spark: SparkSession) -> DocumentTokenizer:
     return DocumentTokenizer(spark, vocabulary_path(TOKENIZER_FILE), end_id=0)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of those that are not held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = fit_toxicity(docs, training_rows(read_table(spark, sf_dir, "labels"))).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "worst_sentence")
+
+
 def arrow_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as Arrow token files, and give each document's place and checksum as read back from them."""
     folder = scratch_folder(spark, "tokens")
@@ -62,6 +77,12 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, policy).select("page_id", "host", "path", "rule", "verdict")
 
 
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document."""
+    docs = read_table(spark, sf_dir, "documents")
+    return fit_masked_model(docs).score(docs)
+
+
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word and repetition figures, what line cleaning removes from it, and whether it is kept."""
     return clean_lines(read_table(spark, sf_dir, "documents")).select(
@@ -70,6 +91,20 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_mixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The languages of each document, learned from those that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    identified = fit_languages(training_rows(docs)).identify(docs.select("doc_id", "text"))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index all embeddings, and find the nearest ones for every twentieth id."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index = build_index(vectors, scratch_folder(spark, "forest"), ForestSettings(n_neighbours=N_NEIGHBOURS))
+    return index.search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), N_NEIGHBOURS)
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document with the multilingual ranks, decode it again, and give digests of both."""
     codec = ByteBpe(spark, vocabulary_path(RANK_FILE))
