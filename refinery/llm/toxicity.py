@@ -284,4 +284,9 @@ def _calibrate(sample: DataFrame, machine: SentenceMachine, stands_for: dict[boo
     found = annotate(sample, F.col("text"), "evidence array<double>", gather).drop("text").toArrow().sort_by("id")
     is_toxic = found["is_toxic"].to_numpy()
     costs = np.where(is_toxic, stands_for[True], stands_for[False])
-    return ToxicityModel(machine, *fit_linear(_matrix(found["evidence"]), is_toxic, costs / costs.mean(), logistic))
+    evidence, costs = _matrix(found["evidence"]), costs / costs.mean()
+    slopes, intercept = fit_linear(evidence, is_toxic, costs, logistic)
+    if slopes[-1] > 0:
+        # Length may excuse a text but never accuse it, or any clean text would be toxic if only it were long enough.
+        slopes, intercept = fit_linear(evidence * [1, 1, 0], is_toxic, costs, logistic)
+    return ToxicityModel(machine, slopes, intercept)
