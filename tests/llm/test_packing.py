@@ -43,16 +43,19 @@ def test_every_id_lies_in_exactly_one_piece(packed):
     assert found == Counter((doc_id, len(ids), *entry) for doc_id, ids in encoded for entry in enumerate(ids))
 
 
-def test_sequences_are_gapless_and_nearly_full(packed):
+def test_sequences_are_gapless_and_never_overfull(packed):
     sequences = defaultdict(list)
     for row in packed.orderBy("offset").collect():
         assert row.length == len(to_ids(row.ids)) > 0
         sequences[row.sequence_id].append(row)
-    sizes = []
     for pieces in sequences.values():
         *offsets, size = accumulate((piece.length for piece in pieces), initial=0)
         assert [piece.offset for piece in pieces] == offsets and size <= CAPACITY
-        sizes.append(size)
+
+
+def test_the_default_number_of_windows_leaves_little_padding(spark):
+    pieces = pack_documents(documents(spark, list(TEXTS.items()) * 5), corpus_tokenizer(spark), capacity=CAPACITY)
+    sizes = [size for _, size in pieces.groupBy("sequence_id").sum("length").collect()]
     assert sum(sizes) > 0.97 * CAPACITY * len(sizes)
 
 
