@@ -124,7 +124,8 @@ def fit_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
             seen = np.flatnonzero(found)
             yield names.index(name) << HASH_BITS | seen, found[seen]
 
-    cells = map_batches(labelled, "cell int, n double", count_ngrams).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    partial_counts = map_batches(labelled, "cell int, n double", count_ngrams)
+    cells = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(names), 2**HASH_BITS), np.float32)
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     is_learned = counts.any(axis=1)

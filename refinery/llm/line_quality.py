@@ -118,7 +118,9 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text_col: str =
         F.regexp_extract_all(text, F.lit(WORD), 0),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         _sorted_windows(words),
-        F.transform(F.array_distinct(lines), lambda it: F.struct(it.alias("line"), line_fault(it, rules).alias("fault"))),
+        F.transform(
+            F.array_distinct(lines), lambda line: F.struct(line.alias("line"), line_fault(line, rules).alias("fault"))
+        ),
         F.filter(judged, lambda it: it["fault"].isNull())["line"],
     ]
     for name, step in zip(names, steps):

@@ -27,7 +27,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_linear(features: np.ndarray, is_positive: np.ndarray, costs: np.ndarray, loss: Loss) -> tuple[np.ndarray, float]:
+def fit_linear(
+    features: np.ndarray, is_positive: np.ndarray, costs: np.ndarray, loss: Loss
+) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half the squared weights plus each example's cost times its loss."""
     signed = np.column_stack([features, np.ones(len(features), features.dtype)])
     signed[~is_positive] *= -1

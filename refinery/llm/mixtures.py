@@ -51,7 +51,8 @@ def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalties: np.nd
         if not is_open.any():
             break
         groups = np.flatnonzero(is_open)
-        proportions, fits = fit_mixtures(_of_groups(likelihoods, sizes, is_open), sizes[groups], ranks[:, groups] < size)
+        theirs = _of_groups(likelihoods, sizes, is_open)
+        proportions, fits = fit_mixtures(theirs, sizes[groups], ranks[:, groups] < size)
         offers = fits - size * penalties[groups]
         is_better = offers > merits[groups]
         chosen[:, groups[is_better]], merits[groups[is_better]] = proportions[:, is_better], offers[is_better]

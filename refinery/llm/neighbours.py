@@ -125,10 +125,11 @@ def build_index(
         Forest.grow(rows["id"].to_numpy(), _matrix(rows["vector"]), settings).save(content)
         with task_files.create(target, name) as file:
             file.write(content.getbuffer())
-        return rows.select(["shard", "width"])[:1].append_column("file", [[name]]).append_column("n_rows", [[len(rows)]])
+        return pa.table({"shard": rows["shard"][:1], "width": rows["width"][:1], "file": [name], "n_rows": [len(rows)]})
 
     dealt = _one_per_id(usable).withColumn("shard", _lot(n_shards)).repartition(4 * n_shards, "shard", "width")
-    shards = dealt.groupBy("shard", "width").applyInArrow(write_shard, "shard long, width int, file string, n_rows long")
+    schema = "shard long, width int, file string, n_rows long"
+    shards = dealt.groupBy("shard", "width").applyInArrow(write_shard, schema)
     shards.repartition(1).write.parquet(f"{folder}/{MANIFEST}")
     return ForestIndex(spark, folder)
 

@@ -117,7 +117,9 @@ class Forest:
         starts, ends = (leaves + [[0], [1]]) * len(self.vectors) // self.thresholds.shape[1]
         return self.members.ravel()[run_positions(starts, ends - starts)], ends - starts
 
-    def _rerank(self, candidates: np.ndarray, query: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def _rerank(
+        self, candidates: np.ndarray, query: np.ndarray, own_id: int, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, this rounds every row in the same way, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", self._doubles.take(candidates, axis=0), query)
         if len(scores) > count:

@@ -37,7 +37,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     path, chance = vocabulary_path(RANK_FILE), random.Random(1)
     characters = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
     tokens = [token.decode(errors="ignore") for token in read_ranked_tokens(path)]
-    texts = [*AWKWARD_TEXTS, "one", prose(0, 20_000), " ".join(f"a{char}'s {char}{char} 1" for char in characters[:13000])]
+    in_every_place = " ".join(f"a{char}'s {char}{char} 1" for char in characters[:13000])
+    texts = [*AWKWARD_TEXTS, "one", prose(0, 20_000), in_every_place]
     texts += ["".join(chance.choices(source, k=2000)) for source in (characters, tokens, " \n\t'sa1.é\xa0")]
     assert_round_trip(spark, path, texts)
 

@@ -53,7 +53,8 @@ def test_a_figure_at_its_limit_passes(spark):
 def test_the_figures_match_their_statement(spark, data_root, tmp_path, source):
     folder = f"{data_root}/sf0.001" if source == "sample" else str(tmp_path)
     if source == "awkward":
-        texts = [*AWKWARD_TEXTS, "a a a", "a a a a", "a b c x a b c", "#1 <b>\n \n \n#1 <b>\n#1 <b>\r", prose(4, 30_000)]
+        repeats = ["a a a", "a a a a", "a b c x a b c", "#1 <b>\n \n \n#1 <b>\n#1 <b>\r"]
+        texts = [*AWKWARD_TEXTS, *repeats, prose(4, 30_000)]
         documents(spark, [*enumerate(texts), (None, "a"), (None, "a")]).write.parquet(f"{folder}/documents.parquet")
     result = line_quality(spark, folder)
     assert not any(node in physical_plan(result) for node in ("Python", "Arrow", "Exchange", "Generate"))

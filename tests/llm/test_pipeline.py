@@ -12,6 +12,7 @@ import corpus_pipeline
 from refinery.llm import queries
 from refinery.session import local_frame, materialize
 from tests.llm.support import plain_ids, prose, with_clashes
+from tests.support import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 OTHER_SYLLABLES = "sch ung ei ß ach"
@@ -33,9 +34,10 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, tmp_path):
     for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.columns == columns
-        assert sorted(map(repr, (row[:4] for row in docs.collect()))) == sorted(repr((*row, "theirs")) for row in expected)
+        assert_same_rows(docs.select(columns[:4]), [(*row, "theirs") for row in expected])
 
-    pieces, ids = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect(), {n: plain_ids(text) for n, text, _ in clean}
+    pieces = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    ids = {doc_id: plain_ids(text) for doc_id, text, _ in clean}
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))

@@ -49,7 +49,8 @@ def model(spark, corpus):
 
 def test_tokens_are_runs_of_marks_or_of_other_visible_characters():
     tokens, bounds = split_tokens(pa.array(AWKWARD_TEXTS[1:]))
-    assert [tokens[first:end].to_pylist() for first, end in pairwise(bounds)] == list(map(plain_tokens, AWKWARD_TEXTS[1:]))
+    found = [tokens[first:end].to_pylist() for first, end in pairwise(bounds)]
+    assert found == [plain_tokens(text) for text in AWKWARD_TEXTS[1:]]
 
 
 def test_a_token_is_predicted_from_both_sides_but_not_from_itself_or_another_text(network):
@@ -104,4 +105,5 @@ def test_held_out_text_scores_far_above_its_own_tokens_in_another_order(spark, m
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = fit_masked_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
-    assert model.score(documents(spark, [(1, "any text")])).first().perplexity == pytest.approx(NetworkShape().n_classes)
+    [row] = model.score(documents(spark, [(1, "any text")])).collect()
+    assert row.perplexity == pytest.approx(NetworkShape().n_classes)

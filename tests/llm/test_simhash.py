@@ -59,7 +59,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rows, no_broadcast):
     groups = components(distinct, near_pairs(distinct, 4))
     assert max(map(len, groups.values())) > 5
     expected = [
-        (doc_id, value, min((other for other, theirs in prints if theirs in groups[value] and other is not None), default=None))
+        (doc_id, value, min({other for other, theirs in prints if theirs in groups[value]} - {None}, default=None))
         for doc_id, value in prints
     ]
     found = near_duplicate_groups(with_clashes(documents(spark, rows), "fingerprint", "first", "mask")).collect()

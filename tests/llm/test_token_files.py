@@ -32,7 +32,8 @@ def folder(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tokens") / "a corpus"
     docs = with_clashes(documents(spark, ROWS[::-1]), "origin", "text_hash", "ids")
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}):
-        write_token_files(docs, str(folder), corpus_tokenizer(spark), sequence_length=LENGTH, shard_tokens=request.param)
+        sizes = {"sequence_length": LENGTH, "shard_tokens": request.param}
+        write_token_files(docs, str(folder), corpus_tokenizer(spark), **sizes)
     return folder
 
 
@@ -40,7 +41,8 @@ def test_documents_come_back_whole_and_in_order_despite_a_lost_attempt(spark, fo
     shutil.copy(next(folder.glob("*.arrows")), folder / "tokens-000000-0000-lost.arrows")
     found = read_token_files(spark, str(folder)).collect()
     starts = accumulate(map(len, expected), initial=0)
-    assert [(row.doc_id, row.start, row.n_tokens, to_ids(row.ids)) for row in sorted(found, key=lambda row: row.start)] == [
+    found.sort(key=lambda row: row.start)
+    assert [(row.doc_id, row.start, row.n_tokens, to_ids(row.ids)) for row in found] == [
         (doc_id, start, len(ids), ids) for (doc_id, _), start, ids in zip(ROWS, starts, expected)
     ]
 

@@ -14,7 +14,7 @@ from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashes
 
 # Mild insults, planted in made-up sentences for the tests.
 INSULTS = ("nitwit", "dimwit", "blockhead", "numskull")
-DISGUISES = ("NITWIT!!", "n.i.t.w.i.t", "d i m w i t", "dimmwit", "blocxkhead", "nuumskuull", "num*skull", "bloqckhezad")
+DISGUISES = ("NITWIT!", "n.i.t.w.i.t", "d i m w i t", "dimmwit", "blocxkhead", "nuumskuull", "num*skull", "bloqckhezad")
 LABELS = "doc_id long, toxic int"
 
 

@@ -63,7 +63,8 @@ def test_the_join_removes_the_false_positives_of_a_saturated_filter(spark, no_br
 
 def test_a_listed_page_is_found_in_any_spelling_and_beats_the_site_rules(spark):
     rules = [("Site.test", None, "allow"), ("tie.test", "/", "allow"), ("tie.test", "/", "block"), (None, "/", "block")]
-    entries = site_rules(local_frame(spark, [*rules, ("x.test", "/", None)], "host string, path string, verdict string"))
+    rules.append(("x.test", "/", None))
+    entries = site_rules(local_frame(spark, rules, "host string, path string, verdict string"))
     entries = entries.union(listed_urls(urls(spark, ["https://site.test/bad?a=1&b=2"] * 2 + [None, "no host"])))
     expected = {
         "http://user@WWW.site.test.:80/bad/?b=2&utm_source=x&a=1#top": ("site.test/bad?a=1&b=2", "block"),
