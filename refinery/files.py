@@ -78,6 +78,13 @@ def as_pattern(path: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in `folder`, but for those that Spark takes for hidden."""
+    system, location = _resolve(spark, folder)
+    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in `folder` that matches a glob pattern, if there is one."""
     system, location = _resolve(spark, f"{folder}/{pattern}")

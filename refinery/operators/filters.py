@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.session import is_stored
+
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Like `rows.where(condition)`, but the columns are computed once, before the test.
@@ -12,5 +14,8 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     Spark pushes a filter below a projection by pasting in each column's formula wherever the
     condition names it. With cleansing rules that skips no input, repeats their work, and yields a
     method too long for the JVM to compile, which runs ten times slower. A generator stays in place.
+    Stored columns get the plain filter, which reaches the scan.
     """
+    if is_stored(rows, allow_filters=True):
+        return rows.where(condition)
     return rows.withColumn("_passes", F.explode(F.when(condition, F.lit([True])))).drop("_passes")

@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import local_frame, materialize
+from refinery.session import estimated_bytes, local_frame, materialize
 
 SLOTS = 65536
 MAX_PIECES = 4096
 
+# A sieve has a 64-bit word for every two keys, up to this many words. A key sets `SIEVE_BITS` bits of one word.
+MAX_SIEVE_WORDS = 2**22
+SIEVE_BITS = 4
+
 
 def slot_of(*keys: Column | str) -> Column:
     """Hash keys into a fixed number of slots, so that a table with one row per slot stays small."""
@@ -59,7 +63,8 @@ def lookup(
     dimension = sized(dimension)
     small = fits_broadcast(dimension)
     types = dict(facts.dtypes)
-    their_keys = [f"_their_{key}" for key in keys]
+    their_keys = [_unused(f"_their_{key}", facts) for key in keys]
+    salt, their_salt = _unused("_salt", facts), _unused("_their_salt", facts)
     dimension = dimension.withColumns(
         {theirs: F.col(key).cast(types[key]) for key, theirs in zip(keys, their_keys)}
     ).drop(*keys)
@@ -72,41 +77,93 @@ def lookup(
         dimension = F.broadcast(dimension)
     else:
         hot_slots = (skew or Skew(facts, keys)).hot_slots
-        facts, dimension = _with_one_salt(facts, keys, hot_slots), _with_every_salt(dimension, their_keys, hot_slots)
-        tests.append(F.col("_salt") == F.col("_their_salt"))
+        facts = _with_one_salt(facts, keys, hot_slots, salt)
+        dimension = _with_every_salt(dimension, their_keys, hot_slots, their_salt)
+        tests.append(F.col(salt) == F.col(their_salt))
     joined = facts.join(dimension, reduce(operator.and_, tests), how)
-    return joined.drop(*their_keys, "_salt", "_their_salt")
+    return joined.drop(*their_keys, salt, their_salt)
+
+
+def sparse_lookup(
+    stored: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    how: str = "left_semi",
+    *,
+    condition: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A left_semi or left_anti `lookup` for the case that few rows of `stored` have a key in `wanted`.
+
+    Where `wanted` is too large to broadcast, a Bloom filter of its keys, whose size is bounded, is broadcast in its
+    place. Only the rows that pass that sieve are shuffled for the exact join; all others stay where they are read.
+    """
+    wanted = sized(wanted)
+    join = partial(lookup, keys=keys, how=how, condition=condition, nulls_match=nulls_match)
+    if fits_broadcast(wanted):
+        return join(stored, wanted)
+
+    types = dict(stored.dtypes)
+    wanted = materialize(wanted.withColumns({key: F.col(key).cast(types[key]) for key in keys}))
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(wanted.count() // 2 + 1, MAX_SIEVE_WORDS)))
+    places = (F.pmod(F.hash(F.lit(number), *keys), F.lit(64)) for number in range(SIEVE_BITS))
+    bits = F.lit(0).cast("bigint")
+    for place in places:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    sifted = stored.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    joined = join(materialize(sifted.where(passes).select(stored.columns)), wanted)
+    return joined.union(sifted.where(~passes).select(stored.columns)) if how == "left_anti" else joined
 
 
 def sized(rows: DataFrame) -> DataFrame:
     """`rows`, written out first if only their real size can tell whether they may be broadcast.
 
     Spark's estimates ignore filters and multiply across joins, so a small result often looks large.
+    A mere projection of a stored table has a sound estimate, and is never copied.
     """
-    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return rows if is_plain_scan or fits_broadcast(rows) or _broadcast_limit(rows) <= 0 else materialize(rows)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    is_projection = plan.children().isEmpty()
+    return rows if is_projection or fits_broadcast(rows) or _broadcast_limit(rows) <= 0 else materialize(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark's planner gives `rows` is within the session's broadcast threshold."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _with_one_salt(facts: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
+def _unused(name: str, rows: DataFrame) -> str:
+    return _unused(f"{name}_", rows) if name in map(str.lower, rows.columns) else name
+
+
+def _quoted_columns(rows: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns]
+
+
+def _with_one_salt(facts: DataFrame, keys: Sequence[str], hot_slots: DataFrame, name: str) -> DataFrame:
+    columns = _quoted_columns(facts)
+    hashable = [column for column, (_, kind) in zip(columns, facts.dtypes) if "map<" not in kind]
+    joined, pieces = _with_pieces(facts, keys, hot_slots)
     # The partition id separates identical rows; unlike a random salt it is the same on a retry.
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
-    return _with_pieces(facts, keys, hot_slots).select(*facts.columns, F.zeroifnull(piece).alias("_salt"))
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
+    return joined.select(*columns, F.zeroifnull(piece).alias(name))
 
 
-def _with_every_salt(dimension: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
-    pieces = F.expr("explode(sequence(0L, coalesce(_pieces - 1, 0)))")
-    return _with_pieces(dimension, keys, hot_slots).select(*dimension.columns, pieces.alias("_their_salt"))
+def _with_every_salt(dimension: DataFrame, keys: Sequence[str], hot_slots: DataFrame, name: str) -> DataFrame:
+    joined, pieces = _with_pieces(dimension, keys, hot_slots)
+    salts = F.expr(f"explode(sequence(0L, coalesce({pieces} - 1, 0)))")
+    return joined.select(*_quoted_columns(dimension), salts.alias(name))
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> DataFrame:
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot_slots: DataFrame) -> tuple[DataFrame, str]:
     """Fewer than `MAX_PIECES` slots can be hot, so their table is always safe to broadcast."""
-    return rows.join(F.broadcast(hot_slots), slot_of(*keys) == F.col("_slot"), "left")
+    slot, pieces = _unused("_slot", rows), _unused("_pieces", rows)
+    return rows.join(F.broadcast(hot_slots.toDF(slot, pieces)), slot_of(*keys) == F.col(slot), "left"), pieces

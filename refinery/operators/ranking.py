@@ -35,14 +35,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return stored.select((first_of_part + F.col("_id").bitwiseAND(POSITION_MASK)).alias(name), *rows.columns)
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """The distribution of a non-null integer column within each group of `keys`.
 
     One row per group and distinct value: `n_equal` rows have it, `n_up_to` have it or a smaller
     one, and the group has `n_total`. Counts are first added up across blocks of 2**`BLOCK_BITS`
     consecutive integers and then within each block, so no window sees all values of a group.
+    A row counts `weight` times if that column is named.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    histogram = rows.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count("*")).alias("n_equal"))
     histogram = histogram.withColumn("_block", F.shiftright(value, BLOCK_BITS))
 
     group = Window.partitionBy(*keys)

@@ -36,6 +36,18 @@ def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str])
     return candidates.where(" AND ".join(["a < b", *tests])).select("a", "b").distinct()
 
 
+def shortened_pairs(values: DataFrame, equal: Sequence[str], text: str) -> DataFrame:
+    """Pairs of rows, as structs `a` and `b`, that agree in `equal` and where `a`'s `text` is the beginning of `b`'s.
+
+    `values` must be distinct and non-null in those columns, so a row has at most one such partner per letter.
+    """
+    whole = values.select(F.struct("*").alias("a"), F.struct(*equal, text).alias("spelling"))
+    longer = values.where(F.length(text) > 0).select(F.struct("*").alias("b"), "*")
+    cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) - 1)))
+    beginnings = cuts.select("b", F.struct(*equal, F.left(text, "cut").alias(text)).alias("spelling"))
+    return lookup(beginnings, whole, ["spelling"], "inner").select("a", "b")
+
+
 def _sign_deletions(signed: DataFrame, column: str) -> DataFrame:
     """Repeat each row for its text and for each one-character deletion, folded into the signature."""
     text = f"row.{column}"

@@ -87,6 +87,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner gives `rows`."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_stored(rows: DataFrame, allow_filters: bool = False) -> bool:
+    """Whether `rows` are columns of a stored table, with nothing computed on the way."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project" or (allow_filters and plan.nodeName() == "Filter"):
+        if not plan.outputSet().subsetOf(plan.child().outputSet()):
+            return False
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that tells their number once they have been written, at no extra pass."""
     observation = Observation()
