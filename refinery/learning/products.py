@@ -11,19 +11,23 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.text import UNKNOWN, fold_code
+from refinery.session import materialize
 
-VOCABULARY_SIZE = 2048
+# Every term is hashed to a feature. Beyond `MAX_FEATURES` more terms share one, but none is left out.
+FEATURES_PER_TERM = 16
+MAX_FEATURES = 2**22
+# One pseudo-count per term, spread over its share of the features.
+SMOOTHING = 1 / FEATURES_PER_TERM
 RIDGE_PENALTY = 0.01
-
-# Start dates further than this from the cutoff are typing errors or fillers, and must not tilt the trend.
-MAX_YEARS_FROM_CUTOFF = 15
+MAX_ITERATIONS = 200
+ROWS_PER_TASK = 1_000_000
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +56,7 @@ def predict_lines(products: DataFrame, cutoff: date) -> Predictions:
     lines = sorted(sizes, key=lambda line: (-sizes[line], line))
     vectorizer = _vectorizer(training)
     labelled = training.withColumn("label", F.array_position(F.lit(lines), F.col("prd_line")) - 1.0)
-    model = NaiveBayes(featuresCol="term_vector").fit(vectorizer.transform(labelled))
+    model = NaiveBayes(featuresCol="term_vector", smoothing=SMOOTHING).fit(vectorizer.transform(labelled))
     rows = model.transform(vectorizer.transform(others)).select(
         *shown,
         F.get(F.lit(lines), F.col("prediction").cast("int")).alias("predicted_line"),
@@ -68,31 +72,41 @@ def predict_lines(products: DataFrame, cutoff: date) -> Predictions:
     return result
 
 
-def estimate_costs(products: DataFrame, cutoff: date) -> Predictions:
+def estimate_costs(
+    products: DataFrame, cutoff: date, *, max_years: float = 15, max_beyond_seen: float = 1
+) -> Predictions:
     """Estimate costs by ridge regression of their logarithm on name words, category, line and start.
 
-    The score is the median error relative to the true cost. Estimates stay within the costs seen.
+    The score is the median error relative to the true cost. Start dates count as at most `max_years` from the
+    cutoff, so that typing errors and fillers cannot tilt the trend. Estimates stay within a factor of
+    `max_beyond_seen` of the costs seen in training.
     """
     years = F.zeroifnull(F.datediff("prd_start_dt", F.lit(cutoff))) / 365.25
     shown = ["prd_id", "prd_key", "prd_start_dt", "prd_cost"]
     described = products.select(
         *shown,
         _terms(category=fold_code("cat_id"), line=F.col("prd_line")),
-        _clamp(years, -MAX_YEARS_FROM_CUTOFF, MAX_YEARS_FROM_CUTOFF).alias("years"),
+        _clamp(years, -max_years, max_years).alias("years"),
     )
     is_known = F.col("prd_cost") > 0
     training, others = _split(described, is_known, cutoff)
 
-    lowest, median, highest = training.selectExpr(
-        "min(prd_cost)", "percentile_approx(prd_cost, 0.5)", "max(prd_cost)"
+    n_rows, lowest, median, highest = training.selectExpr(
+        "count(*)", "min(prd_cost)", "percentile_approx(prd_cost, 0.5)", "max(prd_cost)"
     ).first()
     if median is None:
         return Predictions(others.selectExpr(*shown, "double(NULL) AS estimated_cost"))
     vectorizer = _vectorizer(training)
     assembler = VectorAssembler(inputCols=["term_vector", "years"], outputCol="features")
-    labelled = assembler.transform(vectorizer.transform(training)).withColumn("label", F.log("prd_cost"))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
-    estimate = F.round(_clamp(F.exp("prediction"), lowest, highest), 2).alias("estimated_cost")
+    # The solver sums floats, so the rows are put in an order that does not depend on how they were stored.
+    inputs = ["terms", "years", "prd_cost", "prd_id"]
+    in_order = training.repartition(n_rows // ROWS_PER_TASK + 1, *inputs).sortWithinPartitions(*inputs)
+    labelled = assembler.transform(vectorizer.transform(in_order)).withColumn("label", F.log("prd_cost"))
+    model = LinearRegression(solver="l-bfgs", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(labelled)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The cost model was still changing after %d iterations", MAX_ITERATIONS)
+    bounds = lowest / max_beyond_seen, highest * max_beyond_seen
+    estimate = F.round(_clamp(F.exp("prediction"), *bounds), 2).alias("estimated_cost")
     rows = model.transform(assembler.transform(vectorizer.transform(others))).select(*shown, estimate)
 
     def error(answer: Column) -> Column:
@@ -113,14 +127,14 @@ def _terms(**attributes: Column) -> Column:
 
 def _split(products: DataFrame, is_known: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
     trains = F.coalesce(is_known & (F.col("prd_start_dt") < cutoff), F.lit(False))
+    products = materialize(products)
     return products.where(trains), products.where(~trains)
 
 
-def _vectorizer(training: DataFrame) -> CountVectorizerModel:
-    """One feature for each of the commonest terms. Ties go by spelling, so that reruns agree."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="term_vector")
+def _vectorizer(training: DataFrame) -> HashingTF:
+    n_terms = training.select(F.explode("terms")).distinct().count()
+    n_features = min(FEATURES_PER_TERM * n_terms, MAX_FEATURES)
+    return HashingTF(inputCol="terms", outputCol="term_vector", numFeatures=n_features)
 
 
 def _clamp(value: Column, lowest: float, highest: float) -> Column:

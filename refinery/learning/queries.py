@@ -16,19 +16,26 @@ VOLUME_HISTORY_FROM = date(2020, 1, 1)
 VOLUME_WATCHED = (date(2024, 9, 1), date(2024, 11, 30))
 
 
-def learn_product_line(spark: SparkSession, folder: str) -> DataFrame:
+def learn_product_line(spark: SparkSession, folder: str, *, cutoff: date = PRODUCT_CUTOFF) -> DataFrame:
     """A suggested line for every version that is recent or has none."""
-    return products.predict_lines(Snapshot(spark, folder).read(PRODUCTS), PRODUCT_CUTOFF).rows
+    return products.predict_lines(Snapshot(spark, folder).read(PRODUCTS), cutoff).rows
 
 
-def learn_missing_cost(spark: SparkSession, folder: str) -> DataFrame:
+def learn_missing_cost(spark: SparkSession, folder: str, *, cutoff: date = PRODUCT_CUTOFF) -> DataFrame:
     """An estimated cost for every version that is recent or has none, so that margins are not overstated."""
-    return products.estimate_costs(Snapshot(spark, folder).read(PRODUCTS), PRODUCT_CUTOFF).rows
-
-
-def learn_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected and actual lines for each day of the last quarter, with unusual days flagged."""
-    return volume.forecast_daily_volume(Snapshot(spark, folder).read(SALES), VOLUME_HISTORY_FROM, *VOLUME_WATCHED)
+    return products.estimate_costs(Snapshot(spark, folder).read(PRODUCTS), cutoff).rows
+
+
+def learn_daily_volume(
+    spark: SparkSession,
+    folder: str,
+    *,
+    history_from: date = VOLUME_HISTORY_FROM,
+    first_day: date = VOLUME_WATCHED[0],
+    last_day: date = VOLUME_WATCHED[1],
+) -> DataFrame:
+    """Expected and actual lines for each day of a period, with unusual days flagged."""
+    return volume.forecast_daily_volume(Snapshot(spark, folder).read(SALES), history_from, first_day, last_day)
 
 
 def learn_customer_segments(spark: SparkSession, folder: str) -> DataFrame:

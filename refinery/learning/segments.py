@@ -8,6 +8,8 @@ partitioned, so a rerun gives the same segments.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ SETTLED_SHIFT = 0.01
 # Sums of floats differ in their last digits from run to run; rounding keeps that out of the result.
 DIGITS = 6
 
+log = logging.getLogger(__name__)
+
 
 def segment_customers(activity: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Give each customer who has ordered a `segment`, numbered from 1 by falling mean spending."""
@@ -91,13 +95,17 @@ def _weighted_kmeans(
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Move centres to the mean of their customers until they settle, but never so that one has none."""
     accepted = centres[:0]
-    for _ in range(MAX_PASSES if len(centres) else 0):
+    if not len(centres):
+        return accepted
+    for _ in range(MAX_PASSES):
         means = sorted(points.groupBy(_nearest(centres.tolist())).agg(*_means()).collect())
         if len(means) < len(centres):
             break
         accepted, centres = centres, np.array(means)[:, 1:]
         if np.abs(centres - accepted).max() < SETTLED_SHIFT:
             break
+    else:
+        log.warning("The segments' centres were still moving after %d passes", MAX_PASSES)
     return accepted
 
 
