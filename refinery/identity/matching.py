@@ -8,6 +8,7 @@ per combination of levels: at most 1,296 rows, however many customers there are.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import UNKNOWN, fold_code, null_if_empty
 from refinery.identity.duplicates import PERSON, with_person
-from refinery.operators.components import link_to_first
 from refinery.operators.joins import Skew, lookup
-from refinery.operators.similarity import similar_pairs
-from refinery.session import local_frame, materialize, run_together
+from refinery.operators.similarity import shortened_pairs, similar_pairs
+from refinery.session import local_frame, materialize, run_together, union_all
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
 NAMES = ("first_name", "last_name")
@@ -31,13 +31,14 @@ LEVELS = {field: (SAME, CLOSE, DIFFERENT) if field in NAMES else (SAME, DIFFEREN
 # These come from the ERP by key, so where the keys agree they are no evidence of their own.
 KEYED_FIELDS = ("birth_date", "country")
 
-# Customers who agree in one of these are worth comparing. Every field is free to differ in some block.
+PROFILE = tuple(field for field in FIELDS if field != "key")
+
+# Each block is the fields that must be equal, and two that must be alike: both within one edit, or one equal and the
+# other cut short or missing. Every field is free to differ in some block.
 BLOCKS = (
-    ("key",),
-    PERSON,
-    ("birth_date", "last_name"),
-    ("birth_date", "first_name"),
-    ("first_name", "last_name", "country"),
+    (("birth_date",), ("last_name", "first_name")),
+    (("key",), ("last_name", "first_name")),
+    (("first_name", "last_name", "country"), ("birth_date", "gender")),
 )
 
 SMOOTHING = 0.5
@@ -46,6 +47,8 @@ TOLERANCE = 1e-6
 
 Chances = Mapping[tuple[str, str], float]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -80,7 +83,7 @@ class MatchModel:
 
 def learn_matching(profiles: DataFrame) -> tuple[MatchModel, DataFrame]:
     """Fit a model to customer profiles. Returns it with the candidate pairs and their levels of agreement."""
-    people = materialize(_comparable(profiles))
+    people = materialize(_grouped(materialize(_comparable(profiles))))
     pairs, if_two, n_people = run_together(
         people.sparkSession,
         [lambda: materialize(_compare(_candidates(people), people)), lambda: _chances_if_two(people), people.count],
@@ -95,29 +98,61 @@ def _comparable(profiles: DataFrame) -> DataFrame:
     return people.select("cst_id", *(F.col(field).cast("string") for field in FIELDS))
 
 
+def _grouped(people: DataFrame) -> DataFrame:
+    """Add `group_id`, the first id with the same `PROFILE`, and `record_id`, the first of those with the same key too.
+
+    A profile that fills no block says too little to be shared, so there the key, or else the id, is part of it.
+    """
+    fills_a_block = F.coalesce(*(F.concat(*equal) for equal, _ in BLOCKS if "key" not in equal)).isNotNull()
+    by_key = F.when(~fills_a_block, F.col("key")).alias("by_key")
+    by_id = F.when(~fills_a_block & F.isnull("key"), F.col("cst_id")).alias("by_id")
+    people = people.withColumn("profile", F.struct(*PROFILE, by_key, by_id))
+    records = materialize(people.groupBy("profile", "key").agg(F.min("cst_id").alias("record_id")))
+    records = lookup(records, records.groupBy("profile").agg(F.min("record_id").alias("group_id")), ["profile"])
+    return lookup(people, records, ["profile", "key"], nulls_match=True).drop("profile")
+
+
 def _candidates(people: DataFrame) -> DataFrame:
-    """Pairs of ids: all spellings with one birth date and close names, and the members of each block.
+    """Pairs of ids: all pairs of different profiles in any block, and each member of a group with its first.
 
-    Within a block everyone is paired with its first customer, which keeps the pairs linear in number.
+    Members of a group differ in their keys at most, so any other pair would repeat one of these comparisons. Blocks
+    go by edits and beginnings of distinct spellings, so a profile has few partners however common its values are.
     """
-    blocks = [
-        F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(number), *fields))
-        for number, fields in enumerate(BLOCKS)
+    memberships = people.selectExpr("stack(2, cst_id, record_id, record_id, group_id) AS (one, other)")
+    entries = [
+        F.struct(
+            F.when(F.concat(*equal).isNotNull(), F.array(F.lit(str(number)), *equal)).alias("block"),
+            *(F.coalesce(field, F.lit("")).alias(name) for field, name in zip(alike, ("major", "minor"))),
+            F.col("record_id" if "key" in equal else "group_id").alias("id"),
+        )
+        for number, (equal, alike) in enumerate(BLOCKS)
     ]
-    in_blocks = link_to_first(people.withColumn("block", F.explode(F.array(*blocks))), ["block"], "cst_id")
-    spellings = people.dropna(subset=list(PERSON)).groupBy(*PERSON).agg(F.min("cst_id").alias("cst_id"))
-    misspelled = similar_pairs(spellings, ["birth_date"], ["last_name", "first_name"]).selectExpr(
-        "greatest(a.cst_id, b.cst_id) AS high", "least(a.cst_id, b.cst_id) AS low"
+    placed = materialize(people.select(F.inline(F.array(*entries))).where("block IS NOT NULL").distinct())
+    spellings, spelling = materialize(placed.drop("id").distinct()), F.struct("block", "major", "minor")
+    shared = placed.groupBy(spelling.alias("a")).count().where("count > 1").selectExpr("a", "a AS b")
+    alike = union_all(
+        [
+            shared,
+            similar_pairs(spellings, ["block"], ["major", "minor"]),
+            shortened_pairs(spellings, ["block", "major"], "minor"),
+            shortened_pairs(spellings, ["block", "minor"], "major"),
+        ]
     )
-    return in_blocks.union(misspelled).selectExpr("low AS cst_id_a", "high AS cst_id_b").distinct()
+    pairs = alike = materialize(alike)
+    for side, name in (("a", "one"), ("b", "other")):
+        ids = placed.select(spelling.alias(side), F.col("id").alias(name))
+        pairs = lookup(pairs, ids, [side], skew=Skew(alike, [side]))
+    pairs = pairs.select("one", "other").union(memberships).where("one != other")
+    return pairs.selectExpr("least(one, other) AS cst_id_a", "greatest(one, other) AS cst_id_b").distinct()
 
 
 def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     ids = pairs = materialize(pairs)
     for side in ("a", "b"):
-        records = people.select(F.col("cst_id").alias(f"cst_id_{side}"), F.struct(*FIELDS).alias(side))
+        records = people.select(F.col("cst_id").alias(f"cst_id_{side}"), F.struct("group_id", *FIELDS).alias(side))
         pairs = lookup(pairs, records, [f"cst_id_{side}"], skew=Skew(ids, [f"cst_id_{side}"]))
-    return pairs.select(*ids.columns, *(_level(field).alias(field) for field in FIELDS))
+    groups = [F.col(f"{side}.group_id").alias(f"group_id_{side}") for side in ("a", "b")]
+    return pairs.select(*ids.columns, *groups, *(_level(field).alias(field) for field in FIELDS))
 
 
 def _level(field: str) -> Column:
@@ -166,4 +201,6 @@ def _maximize_expectation(patterns: Sequence[Row], if_two: Chances, n_pairs: int
         earlier, beliefs = beliefs, [model.probability(pattern) for pattern in patterns]
         if all(abs(now - before) < TOLERANCE for now, before in zip(beliefs, earlier)):
             break
+    else:
+        log.warning("The matching model was still changing after %d iterations", MAX_ITERATIONS)
     return model

@@ -147,3 +147,57 @@ def test_matching_finds_planted_duplicates_and_not_lookalikes(spark):
     found = {row[:2] for row in match_model.score(pairs).where("is_match").collect()}
     assert len(found & planted) >= 0.95 * max(len(found), len(planted))
     assert match_model.weight("birth_date", "same") > match_model.weight("gender", "same") > 0
+
+
+def people(spark, rows):
+    """Profiles from rows of id, first name, last name and key, all born on one day in one country."""
+    schema = "cst_id long, cst_firstname string, cst_lastname string, cst_key string"
+    shared = {"birth_date": F.lit(date(1980, 5, 5)), "gender": F.lit("Male"), "country": F.lit("Chile")}
+    return local_frame(spark, rows, schema).withColumns(shared)
+
+
+def test_likely_pairs_do_not_depend_on_a_strangers_id_and_namesakes_share_a_group(spark):
+    kims = [(4, "Zed", "Kim", "D"), (5, "Robert", "Kim", "E"), (6, "Rob", "Kim", "F"), (7, "Roberto", "Kim", "G")]
+    match_model, pairs = learn_matching(people(spark, [*((n, "Ann", "Lee", f"K{n}") for n in (1, 2, 3)), *kims]))
+    assert_same_rows(
+        pairs.select("cst_id_a", "cst_id_b", "group_id_a", "group_id_b", "first_name"),
+        [
+            (1, 2, 1, 1, "same"),
+            (1, 3, 1, 1, "same"),
+            (5, 6, 5, 6, "different"),
+            (5, 7, 5, 7, "close"),
+            (6, 7, 6, 7, "different"),
+        ],
+    )
+
+    # Of the 21 pairs of customers, 3 have the same first name and 1 a close one; each level is smoothed by a half.
+    weights = {(row.field, row.level): row for row in match_model.describe(spark).collect()}
+    assert len(weights) == 14
+    for level, n_pairs in {"same": 3, "close": 1, "different": 17}.items():
+        assert weights["first_name", level].chance_if_two == pytest.approx((n_pairs + 0.5) / 22.5)
+    for field in {field for field, _ in weights}:
+        assert sum(row.chance_if_one for row in weights.values() if row.field == field) == pytest.approx(1)
+    assert all(2**row.weight == pytest.approx(row.chance_if_one / row.chance_if_two) for row in weights.values())
+    assert weights["first_name", "same"].weight > 0 > weights["last_name", "different"].weight
+
+
+def test_pairs_stay_linear_when_one_profile_and_one_key_each_hold_a_third(spark):
+    dice = random.Random(2)
+    names = ["".join(dice.choices(string.ascii_lowercase, k=9)) for _ in range(1500)]
+    rows = [
+        [(n, "Ann", "Lee", name), (n, name, "Kim", "COUNTER"), (n, name, name, name)][n % 3]
+        for n, name in enumerate(names)
+    ]
+    assert learn_matching(people(spark, rows))[1].count() == 499
+
+
+def test_a_rare_word_counts_among_thousands_of_commoner_ones(spark):
+    early, dice = date(2020, 1, 1), random.Random(3)
+    names = [" ".join(f"w{10 * n + place}" for place in range(10)) for n in range(600)]
+    common = [version(name, dice.randint(8, 12), ("Road", "Touring")[n % 2], early) for n, name in enumerate(names)] * 3
+    rare = [version("zirconium", 900, "Touring", early), version("zinc", 10, "Road", early)] * 2
+    asked = [version(name, 0, "n/a", early) for name in ("zirconium", "zinc")]
+    products = frame(spark, model.PRODUCTS, [*common, *rare, *asked]).coalesce(1)
+    assert [row.predicted_line for row in predict_lines(products, CUTOFF).rows.collect()] == ["Touring", "Road"]
+    cheap, dear = sorted(row.estimated_cost for row in estimate_costs(products, CUTOFF).rows.collect())
+    assert cheap < 15 and dear > 500
