@@ -19,10 +19,10 @@ from refinery.sources.warehouse import TableSource
 
 
 def rule_inputs(tables: TableSource, table: model.Table, as_of: datetime) -> tuple[DataFrame, Mapping[str, Column]]:
-    """The rows of a raw table that its column rules are applied to, and those rules."""
+    """All rows of a raw table in the form that its column rules take, and those rules."""
     raw = tables.read(table)
     if table == model.RAW_CUSTOMERS:
-        return cleansing.latest_customers(raw), cleansing.customer_rules()
+        return raw, cleansing.customer_rules()
     if table == model.RAW_PRODUCTS:
         return cleansing.product_histories(raw), cleansing.product_rules()
     if table == model.RAW_DEMOGRAPHICS:
@@ -33,13 +33,16 @@ def rule_inputs(tables: TableSource, table: model.Table, as_of: datetime) -> tup
 def cleansing_impact(tables: TableSource, as_of: datetime) -> DataFrame:
     """Per cleaned column: how many values its rule fills, blanks, changes or leaves unknown.
 
-    Splitting the product key and dropping the start's time of day only reshape, and are left out.
+    Splitting the product key and dropping the start's time of day only reshape, and are left out. Of the
+    customers' records only those count that are kept.
     """
     reshaped = ("cat_id", "prd_key", "prd_start_dt")
     parts = []
     for table in model.BRONZE_TABLES:
         if table != model.RAW_CATEGORIES:
             rows, rules = rule_inputs(tables, table, as_of)
+            if table == model.RAW_CUSTOMERS:
+                rows = cleansing.latest_customers(rows)
             repairs = {name: rule for name, rule in rules.items() if name not in reshaped}
             parts.append(_table_impact(table, rows, repairs))
     return union_all(parts)

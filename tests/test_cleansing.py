@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from refinery import Snapshot, model
 from refinery.functions.dates import parse_int_date
 from refinery.functions.text import is_padded
+from refinery.operators.filters import where_computed
 from refinery.plans.cleansing import clean_sales
+from refinery.quality.rule_queries import decode_marital_status
 from refinery.quality.suite import quality_report, run_check
 from refinery.session import local_frame, settings
 from tests.support import assert_same_rows, frame, physical_plan, write_snapshot
@@ -196,3 +198,18 @@ def test_a_check_reads_only_the_columns_it_needs(snapshot):
 
 def test_the_raw_due_date_check_is_pushed_into_the_scan(snapshot):
     assert "PushedFilters: [Or(LessThan(sls_due_dt" in physical_plan(run_check(snapshot, "dq_raw_due_date", NOW))
+
+
+def test_a_rule_audit_lists_codes_of_superseded_and_unidentified_records(spark, tmp_path):
+    records = [(1, "W", date(2020, 1, 1)), (1, "M", date(2021, 1, 1)), (None, "S", None)]
+    rows = [(cst_id, None, None, None, code, None, day) for cst_id, code, day in records]
+    audit = decode_marital_status(spark, write_snapshot(tmp_path, {model.RAW_CUSTOMERS: rows}))
+    assert_same_rows(audit.drop("column_name"), [("W", "n/a", 1), ("M", "Married", 1), ("S", "Single", 1)])
+
+
+def test_a_date_range_on_stored_sales_reaches_the_scan(spark, loaded):
+    in_range = F.col("sls_order_dt").between(date(2023, 1, 1), date(2023, 12, 31))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(where_computed(loaded.read(model.SALES).where("sls_cust_id IS NOT NULL"), in_range))
+    assert "GreaterThanOrEqual(sls_order_dt,2023-01-01), LessThanOrEqual(sls_order_dt,2023-12-31)" in plan
+    assert "Generate" in physical_plan(where_computed(clean_sales(loaded.read(model.RAW_SALES)), in_range))
