@@ -13,7 +13,7 @@ from refinery.model import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODU
 from refinery.session import run_together
 from refinery.snapshot import Snapshot, stored
 
-CATALOG_PERIOD = (date(2020, 1, 1), date(2024, 12, 31))
+CATALOG_FROM, CATALOG_TO = date(2020, 1, 1), date(2024, 12, 31)
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,15 +37,23 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return stored(model.FACT_SALES, star.sales_fact(read(SALES), *keyed))
 
 
+def load_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema from a stored silver layer, and report rows and seconds per table and in total."""
+    warehouse = Snapshot(spark, folder).copied(model.SILVER_TABLES)
+    return star.gold_summary(warehouse, star.load_gold(warehouse, tables=model.STAR_TABLES, raise_on_failure=False))
+
+
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """The customer versions that silver discards, as validity periods."""
     history = customers.customer_history(Snapshot(spark, folder).read(model.RAW_CUSTOMERS))
     return stored(model.CUSTOMER_HISTORY, history)
 
 
-def catalog_month_ends(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_month_ends(
+    spark: SparkSession, folder: str, *, first_day: date = CATALOG_FROM, last_day: date = CATALOG_TO
+) -> DataFrame:
     """The catalog's size and mean cost per product line, as it stood at each month's end."""
-    return products.catalog_month_ends(Snapshot(spark, folder).read(PRODUCTS), *CATALOG_PERIOD)
+    return products.catalog_month_ends(Snapshot(spark, folder).read(PRODUCTS), first_day, last_day)
 
 
 def report_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +73,11 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_report(snapshot.read(CUSTOMERS), snapshot.read(SALES), snapshot.as_of.date())
 
 
+def report_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers order again later, and what they have spent by then."""
+    return reports.customer_cohorts(Snapshot(spark, folder).read(SALES))
+
+
 def report_product_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's margin at the cost valid when it was ordered, ranked within its category."""
     read = Snapshot(spark, folder).read

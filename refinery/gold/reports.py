@@ -104,6 +104,32 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """For each month's new customers: how many order in each later month, and what they have spent by then.
+
+    Lines are first reduced to one row per customer and month, so the calendar bounds every window.
+    """
+    lines = where_computed(sales.where("sls_cust_id IS NOT NULL"), F.isnotnull("sls_order_dt"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month_no")
+    return (
+        lines.groupBy("sls_cust_id", F.trunc("sls_order_dt", "month").alias("month"))
+        .agg(total_amount())
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_no"))
+        .agg(F.count("*").alias("n_active"), F.sum("amount").alias("amount"))
+        .withColumn("cohort_size", F.first("n_active").over(so_far))
+        .select(
+            "cohort_month",
+            "month_no",
+            "cohort_size",
+            "n_active",
+            (F.col("n_active") / F.col("cohort_size")).alias("retention"),
+            "amount",
+            (F.sum("amount").over(so_far) / F.col("cohort_size")).alias("value_to_date"),
+        )
+    )
+
+
 def customer_activity(customers: DataFrame, sales: DataFrame, today: date) -> DataFrame:
     """Orders, products, spending and first and last purchase of every customer, buying or not."""
     activity = sales.groupBy(F.col("sls_cust_id").alias("cst_id")).agg(

@@ -7,6 +7,7 @@ write: the quality checks look at keys after a load.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
@@ -29,7 +30,10 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(field.split() for field in self.schema.split(","))
+        depths = accumulate((char in "(<") - (char in ")>") for char in self.schema)
+        commas = [place for place, depth in enumerate(depths) if self.schema[place] == "," and not depth]
+        fields = (self.schema[after + 1 : end] for after, end in pairwise([-1, *commas, len(self.schema)]))
+        return dict(field.split(maxsplit=1) for field in fields)
 
     @property
     def columns(self) -> list[str]:
@@ -115,26 +119,47 @@ DIM_CUSTOMERS = Table(
     "dim_customers",
     "customer_sk bigint, cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
     "cst_marital_status string, cst_create_date date, gender string, birth_date date, country string",
+    key=("cst_id",),
 )
 DIM_PRODUCTS = Table(
     GOLD,
     "dim_products",
     f"product_sk bigint, {_PRODUCT}, cat string, subcat string, maintenance string, is_current boolean",
+    key=("prd_key",),
+)
+FACT_SALES = Table(
+    GOLD,
+    "fact_sales",
+    f"{_SALE}, customer_sk bigint, product_sk bigint, cost bigint",
+    key=("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt"),
 )
-FACT_SALES = Table(GOLD, "fact_sales", f"{_SALE}, customer_sk bigint, product_sk bigint, cost bigint")
+STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
 CUSTOMER_HISTORY = Table(
     GOLD, "customer_history", f"cst_id bigint, {_PERSON}, valid_from date, valid_to date"
 )
-GOLD_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, CUSTOMER_HISTORY)
+CUSTOMER_MASTER = Table(
+    GOLD,
+    "customer_master",
+    "master_id bigint, n_ids bigint, cst_firstname string, cst_lastname string, cst_marital_status string, "
+    "gender string, birth_date date, country string",
+)
+MASTER_IDS = Table(GOLD, "customer_master_ids", "cst_id bigint, master_id bigint")
+GOLD_TABLES = (*STAR_TABLES, CUSTOMER_HISTORY, CUSTOMER_MASTER, MASTER_IDS)
 
-# Tables kept current by batches or streams. Product versions keep the raw values that order a history.
+# Tables kept current by batches or streams. Raw values are kept to order histories and for the checks.
 _VERSION = (
     f"{_PRODUCT}, {_BATCH}, history_key string, raw_prd_key string, raw_prd_cost int, raw_prd_line string, "
     "raw_prd_start_dt timestamp_ntz, raw_prd_end_dt timestamp_ntz"
 )
 MERGED_CUSTOMERS = Table(SILVER, "merged_customers", f"{_CUSTOMER}, {_BATCH}", key=("cst_id",))
 MERGED_PRODUCTS = Table(SILVER, "merged_products", _VERSION, key=("history_key",))
-MERGED_SALES = Table(SILVER, "merged_sales", f"{_SALE}, {_BATCH}, order_key string", key=("order_key",))
+MERGED_SALES = Table(
+    SILVER,
+    "merged_sales",
+    f"{_SALE}, {_BATCH}, order_key string, raw_sls_order_dt int, raw_sls_ship_dt int, raw_sls_due_dt int, "
+    "raw_sls_sales int, raw_sls_price int",
+    key=("order_key",),
+)
 LIVE_CUSTOMERS = Table(SILVER, "live_customers", f"{_CUSTOMER}, n_records bigint", key=("cst_id",))
 LIVE_PRODUCTS = Table(SILVER, "live_products", _VERSION, key=("history_key",))
 CUSTOMER_KEYS = Table(
@@ -164,7 +189,19 @@ LOAD_LOG = Table(
     "load_log",
     "run int, attempt int, step int, layer string, table_name string, status string, row_count bigint, "
     "rejected bigint, seconds double, as_of timestamp_ntz, bad_file_id bigint, bad_line_no bigint, "
-    "error_message string, error_code string, error_state string",
+    "error_message string, error_code string, error_state string, input_rows bigint, unlinked bigint",
+    format="json",
+)
+LOAD_PLANS = Table(
+    AUDIT,
+    "load_plans",
+    "run int, tables array<string>, as_of timestamp_ntz, source string, max_rejects bigint, reads_elsewhere boolean",
+    format="json",
+)
+WEEKLY_LOG = Table(
+    AUDIT,
+    "weekly_log",
+    f"{_BATCH}, stage string, name string, status string, n_rows bigint, amount bigint, cost bigint",
     format="json",
 )
 PUBLICATIONS = Table(
@@ -214,6 +251,8 @@ COUNTRY_SALES_LEDGER = Table(
 )
 AUDIT_TABLES = (
     LOAD_LOG,
+    LOAD_PLANS,
+    WEEKLY_LOG,
     PUBLICATIONS,
     REJECTS,
     INGESTED_FILES,

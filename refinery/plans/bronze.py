@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from refinery import files
 from refinery.model import EXTRACTS, REJECTS, Extract
-from refinery.plans.steps import Outcome, Step, StepError, run_steps
-from refinery.session import run_together
-from refinery.sources.extracts import ExtractReader, count_per_split, file_id, parse_lines, with_line_numbers
+from refinery.operators.filters import where_computed
+from refinery.plans.steps import Outcome, RunSettings, Step, StepError, run_steps
+from refinery.session import estimated_bytes
+from refinery.sources.extracts import (
+    ExtractReader,
+    count_per_split,
+    file_id,
+    judge_lines,
+    parse_lines,
+    with_line_numbers,
+)
 from refinery.sources.warehouse import Warehouse
 
-LINES_PER_TASK = 2_000_000
+BYTES_PER_TASK = 2**29
+MAX_TASKS = 2**30
 
 
 class MissingExtract(StepError):
@@ -25,70 +33,67 @@ class MissingExtract(StepError):
 
 
 class Delivery:
-    """The parsed lines of one extract's files, told apart into sound rows and rejects."""
+    """The located lines of one extract's files, told apart into sound rows and rejects.
+
+    Nothing is cached. Sound rows stream from the text to their table, and are counted on the way. Only a delivery
+    with bad lines is read a second time, by a pass that skips plainly sound lines unparsed.
+    """
 
     SOUND = "reason IS NULL AND NOT is_header"
     BAD = "reason IS NOT NULL AND NOT is_header"
 
-    def __init__(self, parsed: DataFrame, extract: Extract):
-        self._lines = parsed
+    def __init__(self, lines: DataFrame, extract: Extract):
+        self._lines = lines
         self._extract = extract
-        self._n_lines, self.n_rejected, self._beyond_first_split = parsed.selectExpr(
-            "count(*)", f"count_if({self.BAD})", f"any({self.BAD} AND split_start > 0)"
-        ).first()
-
-    def rows(self) -> DataFrame:
-        return _packed(self._lines.where(self.SOUND).select(self._extract.table.columns), self._n_lines)
+        # The splits of small files are merged, so that each does not become a small file of the table.
+        by_size = min(estimated_bytes(lines) // BYTES_PER_TASK, MAX_TASKS)
+        self._n_tasks = max(lines.sparkSession.sparkContext.defaultParallelism, by_size)
+        self._beyond_first_split = True
+
+    def store_rows(self, write: Callable[[DataFrame], object]) -> dict[str, int]:
+        """Hand the sound rows to `write`, and return their `row_count` and the number of lines `rejected`."""
+        observation = Observation()
+        parsed = parse_lines(self._lines, self._extract.table).observe(
+            observation,
+            F.expr(f"count_if({self.SOUND}) AS row_count"),
+            F.expr(f"count_if({self.BAD}) AS rejected"),
+            F.expr(f"count_if({self.BAD} AND split_start > 0) AS beyond_first_split"),
+        )
+        write(parsed.where(self.SOUND).select(self._extract.table.columns).coalesce(self._n_tasks))
+        counts = dict(observation.get)
+        self._beyond_first_split = counts.pop("beyond_first_split") > 0
+        return counts
 
     def rejects(self) -> DataFrame:
-        numbered = with_line_numbers(self._lines.where(self.BAD), self._lines if self._beyond_first_split else None)
-        numbered = _packed(numbered, self._n_lines)
-        return numbered.withColumn("source_path", F.lit(self._extract.path)).select(REJECTS.columns)
+        bad = where_computed(self._judged(), F.expr(self.BAD))
+        numbered = with_line_numbers(bad, self._lines if self._beyond_first_split else None)
+        return numbered.select(REJECTS.columns).coalesce(self._n_tasks)
 
     def file_counts(self) -> DataFrame:
-        splits = count_per_split(self._lines, row_count=self.SOUND, rejected=self.BAD)
+        splits = count_per_split(self._judged(), row_count=self.SOUND, rejected=self.BAD)
         counts = splits.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in ("row_count", "rejected")))
         return counts.withColumns({"table_name": F.lit(self._extract.table.name), "file_id": file_id()})
 
-
-@contextmanager
-def open_delivery(lines: DataFrame, extract: Extract) -> Iterator[Delivery]:
-    """Parse located lines once for all that is written from them.
-
-    To keep the cache small, only bad lines keep their text, and only they and a split's first its file.
-    """
-    slimmed = {
-        "line_text": F.expr("CASE WHEN reason IS NOT NULL THEN line_text END"),
-        "source_file": F.expr("CASE WHEN reason IS NOT NULL OR position = 0 THEN source_file END"),
-    }
-    parsed = parse_lines(lines, extract.table).withColumns(slimmed).persist()
-    try:
-        yield Delivery(parsed, extract)
-    finally:
-        parsed.unpersist()
+    def _judged(self) -> DataFrame:
+        return judge_lines(self._lines.withColumn("source_path", F.lit(self._extract.path)), [self._extract])
 
 
 def ingest(
     warehouse: Warehouse, reader: ExtractReader, source: str, extract: Extract, max_rejects: int | None = None
-) -> tuple[int, int]:
+) -> dict[str, int]:
     """Replace one raw table and its rejects from the extract below `source`, and count both."""
     path = f"{source}/{extract.path}"
     if not files.has_data_files(warehouse.spark, path):
         raise MissingExtract(path)
 
-    part = extract.table.name
-    with open_delivery(reader.read(path), extract) as delivery:
-
-        def store_rejects() -> None:
-            if delivery.n_rejected or warehouse.has_part(REJECTS, part):
-                warehouse.replace_part(REJECTS, part, delivery.rejects())
-
-        if max_rejects is not None and delivery.n_rejected > max_rejects:
-            store_rejects()
-            raise _too_many_rejects(delivery, max_rejects)
-        store_rows = partial(warehouse.replace, extract.table, delivery.rows())
-        row_count, _ = run_together(warehouse.spark, [store_rows, store_rejects])
-        return row_count, delivery.n_rejected
+    delivery, part = Delivery(reader.read(path), extract), extract.table.name
+    counts = delivery.store_rows(partial(warehouse.replace, extract.table, check=False))
+    if counts["rejected"] or warehouse.has_part(REJECTS, part):
+        warehouse.replace_part(REJECTS, part, delivery.rejects().where(F.lit(counts["rejected"] > 0)))
+    if max_rejects is not None and counts["rejected"] > max_rejects:
+        rejects = warehouse.read(REJECTS).where(F.col("source_path") == extract.path)
+        raise _too_many_rejects(rejects, counts["rejected"], max_rejects)
+    return counts
 
 
 def bronze_steps(
@@ -111,24 +116,20 @@ def load_bronze(
     An extract fails if it has no file, or more than `max_rejects` bad lines; None allows any number.
     """
     steps = bronze_steps(warehouse, source, extracts, max_rejects)
-    return run_steps(warehouse, steps, raise_on_failure=raise_on_failure)
-
-
-def _packed(rows: DataFrame, n_lines: int) -> DataFrame:
-    """Merge the splits of small files, so that each does not become a small file of the table."""
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_lines // LINES_PER_TASK))
+    settings = RunSettings(source=source, max_rejects=max_rejects)
+    return run_steps(warehouse, steps, settings, raise_on_failure=raise_on_failure)
 
 
-def _too_many_rejects(delivery: Delivery, max_rejects: int) -> StepError:
+def _too_many_rejects(rejects: DataFrame, n_rejected: int, max_rejects: int) -> StepError:
     file_without_id = F.when(F.isnull("file_id"), F.col("source_file"))
-    first = delivery.rejects().drop("line_text").orderBy("file_id", file_without_id, "line_no").first()
+    first = rejects.drop("line_text").orderBy("file_id", file_without_id, "line_no").first()
     fault = f"{first.reason} in {first.column_name}" if first.column_name else first.reason
     return StepError(
-        f"{first.source_path} has {delivery.n_rejected} bad lines where {max_rejects} are allowed; "
+        f"{first.source_path} has {n_rejected} bad lines where {max_rejects} are allowed; "
         f"the first is line {first.line_no} of {first.source_file} ({fault})",
         "BAD_EXTRACT_LINE",
         "22000",
-        rejected=delivery.n_rejected,
+        rejected=n_rejected,
         bad_file_id=first.file_id,
         bad_line_no=first.line_no,
     )

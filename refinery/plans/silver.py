@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.model import RAW_TABLE_OF, SILVER_TABLES, STAMP, Table
 from refinery.plans.cleansing import silver_rows
-from refinery.plans.steps import FAILED, LOADED, Outcome, Step, run_steps, succeeded
+from refinery.plans.steps import Outcome, RunSettings, Step, layer_total, run_steps
 from refinery.session import current_time, local_frame, run_together, union_all
 from refinery.sources.warehouse import TableSource, Warehouse
 
@@ -19,9 +19,9 @@ from refinery.sources.warehouse import TableSource, Warehouse
 def silver_steps(
     warehouse: Warehouse, as_of: datetime, bronze: TableSource | None = None, tables: Sequence[Table] = SILVER_TABLES
 ) -> list[Step]:
-    def load(table: Table) -> tuple[int, int]:
+    def load(table: Table) -> dict[str, int]:
         raw = (bronze or warehouse).read(RAW_TABLE_OF[table])
-        return warehouse.replace(table, silver_rows(table, raw, as_of)), 0
+        return {"row_count": warehouse.replace(table, silver_rows(table, raw, as_of), check=False)}
 
     return [Step(table, partial(load, table)) for table in tables]
 
@@ -41,7 +41,8 @@ def load_silver(
     """
     as_of = as_of or current_time(warehouse.spark)
     steps = silver_steps(warehouse, as_of, bronze, tables)
-    return run_steps(warehouse, steps, as_of=as_of, raise_on_failure=raise_on_failure)
+    settings = RunSettings(as_of, reads_elsewhere=bronze is not None)
+    return run_steps(warehouse, steps, settings, raise_on_failure=raise_on_failure)
 
 
 def silver_summary(warehouse: Warehouse, outcomes: Sequence[Outcome], bronze: TableSource | None = None) -> DataFrame:
@@ -52,9 +53,8 @@ def silver_summary(warehouse: Warehouse, outcomes: Sequence[Outcome], bronze: Ta
         (outcome.step, outcome.table_name, outcome.status, bronze_rows, outcome.row_count, outcome.seconds)
         for outcome, bronze_rows in zip(outcomes, read)
     ]
-    written = sum(outcome.row_count for outcome in outcomes)
-    seconds = sum(outcome.seconds for outcome in outcomes)
-    rows.append((len(rows) + 1, "total", LOADED if succeeded(outcomes) else FAILED, sum(read), written, seconds))
+    total = layer_total(warehouse, outcomes[0])
+    rows.append((len(rows) + 1, total.table_name, total.status, sum(read), total.row_count, total.seconds))
     schema = "step int, table_name string, status string, bronze_rows bigint, row_count bigint, seconds double"
     return local_frame(warehouse.spark, rows, schema)
 

@@ -4,38 +4,54 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import groupby
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 
 from refinery import files
-from refinery.model import LOAD_LOG, Table
+from refinery.model import LOAD_LOG, LOAD_PLANS, Table
 from refinery.session import local_frame
 from refinery.sources.warehouse import Warehouse
 
 LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
+TOTAL = "total"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Step:
-    """The load of one table. `load` returns the number of rows written and of lines set aside."""
+    """The load of one table. `load` returns the counts of its `Outcome` by name."""
 
     table: Table
-    load: Callable[[], tuple[int, int]]
+    load: Callable[[], Mapping[str, int]]
+    count_input: Callable[[], int] | None = None
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """What it takes, beside its tables, to go on with a run just as it was started."""
+
+    as_of: datetime | None = None
+    source: str | None = None
+    max_rejects: int | None = None
+    reads_elsewhere: bool = False
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """One row of the load log. `row_count` is what the table holds afterwards, whatever the status."""
+    """One row of the load log. `row_count` is what the table holds afterwards, whatever the status.
+
+    Each layer's steps are followed by a `TOTAL` without a step number, which sums their counts and times the layer.
+    """
 
     run: int
     attempt: int
-    step: int
+    step: int | None
     layer: str
     table_name: str
     status: str = SKIPPED
@@ -48,6 +64,8 @@ class Outcome:
     error_message: str | None = None
     error_code: str | None = None
     error_state: str | None = None
+    input_rows: int | None = None
+    unlinked: int = 0
 
 
 class StepError(Exception):
@@ -68,17 +86,18 @@ class LoadFailed(Exception):
 
 
 def last_attempt(warehouse: Warehouse) -> tuple[int, int]:
-    """The run and attempt numbers of the newest entry in the load log, or zeros if it is empty."""
-    name = files.last_name(warehouse.spark, warehouse.path(LOAD_LOG), "[0-9]*.json")
-    run, attempt, _ = (name or "0-0-0").split("-")
-    return int(run), int(attempt)
+    """The numbers of the last run and of its last attempt, even if no step has ended yet; zeros before any."""
+    entry = files.last_name(warehouse.spark, warehouse.path(LOAD_LOG), "[0-9]*.json")
+    plan = files.last_name(warehouse.spark, warehouse.path(LOAD_PLANS), "[0-9]*.json")
+    run, attempt, _ = (entry or "0-0-0").split("-")
+    return max((int(run), int(attempt)), (int(plan.removesuffix(".json")), 1) if plan else (0, 0))
 
 
 def run_steps(
     warehouse: Warehouse,
     steps: Sequence[Step],
+    settings: RunSettings = RunSettings(),
     *,
-    as_of: datetime | None = None,
     finished: Collection[Table] | None = None,
     raise_on_failure: bool = True,
 ) -> list[Outcome]:
@@ -90,20 +109,30 @@ def run_steps(
     """
     run, attempt = last_attempt(warehouse)
     run, attempt = (run + 1, 1) if finished is None else (run, attempt + 1)
-    # An empty first entry shows that the run began, even if it dies before any step has an outcome.
+    if finished is None:
+        plan = {"run": run, "tables": [str(step.table) for step in steps], **asdict(settings)}
+        warehouse.log(LOAD_PLANS, f"{run:08d}", [plan])
+    # An empty first entry shows that the attempt began, even if it dies before any step has an outcome.
     warehouse.log(LOAD_LOG, _entry_name(run, attempt, 0), [])
+
     outcomes, failure = [], None
-    for number, step in enumerate(steps, start=1):
-        outcome = Outcome(run, attempt, number, step.table.layer, step.table.name, as_of=as_of)
-        if failure or step.table in (finished or ()):
-            outcome = replace(outcome, status=SKIPPED if failure else KEPT, row_count=warehouse.count(step.table))
-        else:
-            outcome, failure = _attempt(step, outcome)
-        warehouse.log(LOAD_LOG, _entry_name(run, attempt, number), [asdict(outcome)])
-        log.info("%s %s: %d rows, %.1f s", step.table, outcome.status, outcome.row_count, outcome.seconds)
-        if outcome.status == FAILED:
-            warehouse.truncate(step.table)
-        outcomes.append(outcome)
+    for layer, its_steps in groupby(steps, key=lambda step: step.table.layer):
+        first, started = len(outcomes), time.monotonic()
+        for number, step in enumerate(its_steps, start=first + 1):
+            input_rows = step.count_input and step.count_input()
+            outcome = Outcome(run, attempt, number, layer, step.table.name, as_of=settings.as_of, input_rows=input_rows)
+            if failure or step.table in (finished or ()):
+                outcome = replace(outcome, status=SKIPPED if failure else KEPT, row_count=warehouse.count(step.table))
+            else:
+                outcome, failure = _attempt(step, outcome)
+            warehouse.log(LOAD_LOG, _entry_name(run, attempt, number), [asdict(outcome)])
+            log.info("%s %s: %d rows, %.1f s", step.table, outcome.status, outcome.row_count, outcome.seconds)
+            if outcome.status == FAILED:
+                warehouse.truncate(step.table)
+            outcomes.append(outcome)
+        total = _total(outcomes[first:], time.monotonic() - started)
+        warehouse.log(LOAD_LOG, _entry_name(run, attempt, layer), [asdict(total)])
+        log.info("%s layer %s: %d rows, %.1f s", layer, total.status, total.row_count, total.seconds)
 
     if failure:
         warehouse.ensure_tables(step.table for step in steps)
@@ -121,18 +150,43 @@ def outcome_frame(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFram
     return local_frame(warehouse.spark, rows, LOAD_LOG.schema)
 
 
-def _entry_name(run: int, attempt: int, step: int) -> str:
-    return f"{run:08d}-{attempt:04d}-{step:02d}"
+def layer_total(warehouse: Warehouse, outcome: Outcome) -> Outcome:
+    """The logged total of the layer and attempt that `outcome` is a step of."""
+    [record] = warehouse.logged(LOAD_LOG, _entry_name(outcome.run, outcome.attempt, outcome.layer))
+    return Outcome(**record | {"as_of": outcome.as_of})
+
+
+def planned_run(warehouse: Warehouse, run: int) -> tuple[list[str], RunSettings]:
+    """The tables of a run, as `layer.name`, and the settings that it was started with."""
+    records = warehouse.logged(LOAD_PLANS, f"{run:08d}")
+    if not records:
+        raise ValueError(f"{warehouse.root} has no record of a run to go on with")
+    [plan] = records
+    as_of = plan["as_of"] and datetime.fromisoformat(plan["as_of"])
+    return plan["tables"], RunSettings(as_of, plan["source"], plan["max_rejects"], plan["reads_elsewhere"])
+
+
+def _entry_name(run: int, attempt: int, part: int | str) -> str:
+    return f"{run:08d}-{attempt:04d}-{part:0>2}"
+
+
+def _total(outcomes: Sequence[Outcome], seconds: float) -> Outcome:
+    first = outcomes[0]
+    status = LOADED if succeeded(outcomes) else SKIPPED if first.status == SKIPPED else FAILED
+    counted = [name for name in ("row_count", "rejected", "input_rows", "unlinked") if getattr(first, name) is not None]
+    sums = {name: sum(getattr(outcome, name) for outcome in outcomes) for name in counted}
+    return Outcome(
+        first.run, first.attempt, None, first.layer, TOTAL, status, seconds=seconds, as_of=first.as_of, **sums
+    )
 
 
 def _attempt(step: Step, outcome: Outcome) -> tuple[Outcome, Exception | None]:
     started = time.monotonic()
     try:
-        row_count, rejected = step.load()
+        counts = step.load()
     except Exception as error:
         return replace(outcome, status=FAILED, seconds=time.monotonic() - started, **_diagnose(error)), error
-    seconds = time.monotonic() - started
-    return replace(outcome, status=LOADED, row_count=row_count, rejected=rejected, seconds=seconds), None
+    return replace(outcome, status=LOADED, seconds=time.monotonic() - started, **counts), None
 
 
 def _diagnose(error: Exception) -> dict:

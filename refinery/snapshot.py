@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import files, model
 from refinery.model import RAW_TABLE_OF, Table
 from refinery.plans.cleansing import silver_rows
-from refinery.session import current_time, file_stream, scratch_folder
+from refinery.session import current_time, file_stream, run_together, scratch_folder
 from refinery.sources.archive import restore_extracts
+from refinery.sources.merged import MergedLayer
 from refinery.sources.warehouse import Warehouse
 
-# Raw exports are judged as of a fixed moment, so that the same folder always gives the same results.
+# By default a raw export is judged as of a fixed moment, so that the same folder always gives the same results.
 EXPORT_TIME = datetime(2025, 1, 1, 12)
 
+_view: ContextVar[tuple[datetime | None, bool]] = ContextVar("snapshot view", default=(None, False))
+
+
+@contextmanager
+def viewing(as_of: datetime | None = None, merged: bool = False) -> Iterator[None]:
+    """Have the named queries in a block take `as_of` for now and, if `merged`, read a warehouse's merged tables."""
+    token = _view.set((as_of, merged))
+    try:
+        yield
+    finally:
+        _view.reset(token)
+
 
 class Snapshot:
     """A read-only view of a folder, which is either a loaded warehouse or a raw export.
@@ -29,8 +44,12 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._as_of = as_of
+        default_as_of, merged = _view.get()
+        self._as_of = as_of or default_as_of
         self._warehouse = Warehouse(spark, folder) if files.exists(spark, f"{self.folder}/{model.BRONZE}") else None
+        if merged and not self._warehouse:
+            raise ValueError(f"{self.folder} is not a warehouse, so it has no merged tables")
+        self._stored = MergedLayer(self._warehouse) if merged else self._warehouse
 
     @cached_property
     def as_of(self) -> datetime:
@@ -41,12 +60,18 @@ class Snapshot:
         return stamped[0] if stamped else current_time(self.spark)
 
     def read(self, table: Table) -> DataFrame:
-        if self._warehouse:
-            return self._warehouse.read(table)
+        if self._stored:
+            return self._stored.read(table)
         if table in RAW_TABLE_OF:
             return silver_rows(table, self.read(RAW_TABLE_OF[table]), self.as_of)
         return self.spark.read.schema(table.schema).parquet(self._export_path(table))
 
+    def copied(self, tables: Iterable[Table]) -> Warehouse:
+        """A temporary warehouse that holds these tables, for jobs that change what they run on."""
+        warehouse = Warehouse.temporary(self.spark)
+        run_together(self.spark, [partial(warehouse.replace, table, self.read(table), check=False) for table in tables])
+        return warehouse
+
     def stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
         """An exported table as a stream, which also picks up files that are added to it later."""
         reader = file_stream(self.spark, max_files_per_batch).schema(table.schema)

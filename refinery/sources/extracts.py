@@ -97,12 +97,9 @@ def locate_lines(lines: DataFrame) -> DataFrame:
 
 
 def count_per_split(lines: DataFrame, **conditions: str) -> DataFrame:
-    """How many located lines of each split meet each condition. One of them must name the `source_file`."""
-    split = ["split_id", "split_start"]
+    """How many located lines of each split meet each condition."""
     counts = [F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items()]
-    totals = [F.sum(name).alias(name) for name in conditions]
-    named_or_not = lines.groupBy(*split, "source_file").agg(*counts)
-    return named_or_not.groupBy(split).agg(F.max("source_file").alias("source_file"), *totals)
+    return lines.groupBy("split_id", "split_start", "source_file").agg(*counts)
 
 
 def with_line_numbers(chosen: DataFrame, all_lines: DataFrame | None) -> DataFrame:

@@ -4,14 +4,16 @@ Plain Parquet can neither update rows nor switch contents atomically. So a step
 and then a small commit file that lists the folders now making up the table. A step that dies half
 way is never seen, and a step that is repeated finds its commit and does nothing.
 
-An upsert writes only its own rows, and reading hides the rows that they replace. The cost of a
-batch therefore follows the size of the batch, not that of the table. One writer at a time is assumed.
+An upsert writes only its own rows, and reading hides the rows that they replace by a broadcast of their keys.
+Before those keys grow too many for that, the writer rewrites the files that hold them. So stored rows are
+scanned but not shuffled, by readers and writers alike. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
@@ -20,41 +22,49 @@ from pyspark.sql import functions as F
 
 from refinery import files
 from refinery.model import Table
-from refinery.operators.joins import Skew, lookup
-from refinery.session import local_frame, union_all
+from refinery.operators.joins import sparse_lookup
+from refinery.session import counted, local_frame, union_all
 
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.25
+MAX_PENDING_KEYS = 250_000
 
 _CHANGE_COLUMNS = "_version bigint, _replaces boolean, _is_marker boolean"
+_IS_OLDER = "coalesce(_version, -1) < _replaced_at"
+_ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state: a full `base`, and the `changes` made since. `steps` counts commits so far."""
+    """A table's state: a full `base` of folders or files, and the `changes` made since.
+
+    `steps` counts commits so far, `pending_keys` bounds the keys that the changes replace, and `added` is the
+    folder that this very step wrote.
+    """
 
     version: int = -1
     steps: int = 0
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     has_upserts: bool = False
+    pending_keys: int = 0
+    added: str | None = None
 
 
 class VersionedTable:
     """A table whose every change carries a version, such as a batch number. Versions must ascend."""
 
-    def __init__(self, spark: SparkSession, path: str, table: Table):
+    def __init__(self, spark: SparkSession, path: str, table: Table, before_write: Callable[[], None]):
         self.spark = spark
         self.path = path
         self.table = table
+        self._before_write = before_write
 
     @cached_property
     def latest(self) -> Commit:
         """The state that this object found on storage or has brought about since."""
         name = files.last_name(self.spark, f"{self.path}/_commits", "[0-9]*.json")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}")))
+        return self._load(f"{self.path}/_commits/{name}") if name else Commit()
 
     def needs(self, version: int) -> bool:
         """Whether `version` is still to be applied. One that later versions have overtaken is an error."""
@@ -73,11 +83,27 @@ class VersionedTable:
         return self._rows(self.latest.base + self.latest.changes).select(self.table.columns)
 
     def added_by(self, version: int) -> DataFrame:
-        """The rows that the latest step, which must be `version`, appended or upserted."""
-        commit = self.latest
-        if commit.version != version:
-            raise ValueError(f"{self.table} is at version {commit.version}, not {version}")
-        return self._rows(commit.changes[-1:]).select(self.table.columns)
+        """The rows that `version` appended or upserted; none if the table has no such version."""
+        return self._rows(self._written_by(version)).select(self.table.columns)
+
+    def keys_replaced_by(self, version: int) -> DataFrame:
+        """The keys whose earlier rows `version` replaced or deleted."""
+        return self._scan(self._written_by(version)).where("_replaces").select(*self.table.key).distinct()
+
+    def adopt(self, version: int) -> None:
+        """Make the files of a plain load the first version, without copying them."""
+        if self.needs(version):
+            for name in files.visible_names(self.spark, self.path):
+                files.move(self.spark, f"{self.path}/{name}", f"{self._folder_path(_ADOPTED)}/{name}")
+            self.publish(self._folder_path(_ADOPTED), version)
+
+    def replace_history(self, rows: DataFrame) -> None:
+        """Write `rows`, which must not be read from this table, over all its versions. Its progress stays."""
+        rewrites = f"{len(files.visible_names(self.spark, f'{self.path}/_commits')):010d}"
+        writer = rows.select(*self.table.columns, F.lit(rewrites).alias("rewrite")).write.partitionBy("rewrite")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder_path(""))
+        base = files.visible_names(self.spark, self._folder_path(""))
+        self._commit(Commit(self.latest.version, self.latest.steps, base), suffix=f"_rewritten_{rewrites}")
 
     def stage(self, rows: DataFrame) -> str:
         """Write full contents out of readers' sight and return their path, ready for `publish`."""
@@ -116,18 +142,42 @@ class VersionedTable:
         if self.latest.has_upserts:
             self._commit(self._rewritten(self.latest), suffix="_compacted")
 
+    def has_files(self) -> bool:
+        """Whether any version, current, past or refused, is stored."""
+        return files.has_data_files(self.spark, self._folder_path(""))
+
     def live_paths(self) -> list[str]:
-        """The folders that readers use now. Their siblings are past or refused versions."""
+        """The folders and files that readers use now. Their siblings are past or refused versions."""
         commit = self.latest
-        return [self._folder_path(folder) for folder in commit.base + commit.changes]
+        names = dict.fromkeys([*commit.base, *commit.changes, commit.added])
+        return [self._folder_path(name) for name in names if name]
 
     def _add_change(self, change: DataFrame, version: int, is_upsert: bool) -> None:
         if not self.needs(version):
             return
         before = self._in_few_folders(self.latest)
-        folder = self._write(change.withColumn("_version", F.lit(version).cast("bigint")))
+        change, n_rows = counted(change.withColumn("_version", F.lit(version).cast("bigint")))
+        folder = self._write(change)
         changes = [*before.changes, folder]
-        self._commit(Commit(version, before.steps + 1, before.base, changes, before.has_upserts or is_upsert))
+        after = replace(before, version=version, steps=before.steps + 1, changes=changes, added=folder)
+        if is_upsert:
+            after = replace(after, has_upserts=True, pending_keys=before.pending_keys + n_rows())
+        self._commit(self._resolved(after) if after.pending_keys > MAX_PENDING_KEYS else after)
+
+    def _resolved(self, commit: Commit) -> Commit:
+        """The same contents with nothing left to hide. Of the base, only files with a replaced key are rewritten."""
+        key, replaced = self.table.key, self._replaced(commit)
+        touched, untouched = [], []
+        if commit.base:
+            base = self._scan(commit.base)
+            hits = sparse_lookup(base.select(*key, "_metadata.file_name"), replaced, key, nulls_match=True)
+            names = {row.file_name for row in hits.select("file_name").distinct().collect()}
+            for path in base.inputFiles():
+                (touched if path.rsplit("/", 1)[1] in names else untouched).append(path.rsplit("/_versions/", 1)[1])
+        rows = self._rows(touched + commit.changes)
+        current = sparse_lookup(rows, replaced, key, "left_anti", condition=F.expr(_IS_OLDER), nulls_match=True)
+        base = [*untouched, self._write(current.select(self.table.columns))]
+        return Commit(commit.version, commit.steps, base, added=commit.added)
 
     def _in_few_folders(self, commit: Commit) -> Commit:
         """The same contents in fewer folders. The base is rewritten only once the changes rival it."""
@@ -143,16 +193,27 @@ class VersionedTable:
     def _contents(self, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
         key = self.table.key
         rows = self._rows(commit.base + commit.changes)
-        skew = Skew(rows, key)
         if keys is not None and commit.steps:
-            rows = lookup(rows, keys, key, "left_semi", nulls_match=True, skew=skew)
+            rows = sparse_lookup(rows, keys, key, nulls_match=True)
         if commit.has_upserts:
-            replacing = self._scan(commit.changes).where("_replaces")
-            replaced = replacing.groupBy(*key).agg(F.max("_version").alias("_replaced_at"))
-            is_older = F.expr("coalesce(_version, -1) < _replaced_at")
-            rows = lookup(rows, replaced, key, "left_anti", condition=is_older, nulls_match=True, skew=skew)
+            replaced = self._replaced(commit).withColumnsRenamed({name: f"_their_{name}" for name in key})
+            is_replaced = " AND ".join([_IS_OLDER, *(f"{name} <=> _their_{name}" for name in key)])
+            # No commit leaves more than `MAX_PENDING_KEYS` of them.
+            rows = rows.join(F.broadcast(replaced), F.expr(is_replaced), "left_anti")
         return rows.select(self.table.columns)
 
+    def _replaced(self, commit: Commit) -> DataFrame:
+        replacing = self._scan(commit.changes).where("_replaces")
+        return replacing.groupBy(*self.table.key).agg(F.max("_version").alias("_replaced_at"))
+
+    def _written_by(self, version: int) -> list[str]:
+        path = self._commit_path(version)
+        commit = self._load(path) if files.exists(self.spark, path) else Commit()
+        return [commit.added] if commit.added else commit.changes[-1:]
+
+    def _load(self, path: str) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, path)))
+
     def _rows(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).where("_is_marker IS NULL")
 
@@ -160,9 +221,10 @@ class VersionedTable:
         schema = f"{self.table.schema}, {_CHANGE_COLUMNS}"
         if not folders:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder_path, folders))
+        return self.spark.read.schema(schema).parquet(*map(self._folder_path, folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> str:
+        self._before_write()
         folder = uuid.uuid4().hex
         rows.write.parquet(self._folder_path(folder))
         return folder

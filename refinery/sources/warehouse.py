@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
+from datetime import datetime
 from functools import partial
 from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from refinery import files
-from refinery.model import AUDIT, BRONZE_TABLES, LAYERS, SILVER_TABLES, WAREHOUSE_TABLES, Table
+from refinery.functions.dates import local_time
+from refinery.model import AUDIT, BRONZE_TABLES, LAYERS, MAX_TEXT_WIDTH, SILVER_TABLES, STAMP, WAREHOUSE_TABLES, Table
 from refinery.session import counted, local_frame, run_together, scratch_folder
 from refinery.sources.versioned import VersionedTable
 
@@ -21,6 +27,17 @@ CORE_TABLES = BRONZE_TABLES + SILVER_TABLES
 MARKER = "_refinery"
 
 _DESCRIPTION = "layer string, table_name string, position int, column_name string, data_type string, row_count bigint"
+_INVENTORY = "layer string, table_name string, row_count bigint, loaded_at timestamp_ntz"
+_DECLARED_NAMES = {str(table) for table in WAREHOUSE_TABLES}
+
+
+class TextTooWide(ValueError):
+    """A write was refused, and has left its table as it was."""
+
+    def __init__(self, table: Table, column: str):
+        super().__init__(f"{table}.{column} takes at most {MAX_TEXT_WIDTH} characters")
+        self.table = table
+        self.column = column
 
 
 class TableSource(Protocol):
@@ -30,7 +47,7 @@ class TableSource(Protocol):
 
 
 class Warehouse:
-    """Reads and writes the declared tables below `root`, and touches nothing else that lies there."""
+    """Reads and writes the declared tables and users' own below `root`, and touches nothing else that lies there."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,10 +61,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        return f"{self.root}/{table.layer}/{_as_file_name(table.name)}"
 
     def versioned(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(table), table)
+        return VersionedTable(self.spark, self.path(table), table, partial(self._claim, table))
 
     def exists(self, table: Table) -> bool:
         return files.has_data_files(self.spark, self.path(table)) or self._is_versioned(table)
@@ -61,36 +78,63 @@ class Warehouse:
     def count(self, table: Table) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the table's whole contents, matching columns by name, and return their number."""
-        rows, row_count = counted(rows.select(table.columns))
-        self._overwriter(rows).parquet(self.path(table))
+    def replace(self, table: Table, rows: DataFrame, as_of: datetime | None = None, *, check: bool = True) -> int:
+        """Make `rows` the table's whole contents, matching columns by name, and return their number.
+
+        Rows without a load stamp get `as_of`, by default the present time. Text that is too wide for a bronze or
+        silver table raises `TextTooWide` before anything is written. That `check` takes a pass over the rows, which
+        the loads save: the extract reader has judged the widths, and cleaning never exceeds them.
+        """
+        rows, row_count = counted(_conformed(table, rows, as_of, check))
+        self._overwriter(table, rows).parquet(self.path(table))
         return row_count()
 
-    def replace_part(self, table: Table, part: str, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, as_of: datetime | None = None) -> None:
+        """Add `rows` to the table, under the same rules as `replace`."""
+        self.replace_part(table, f"added-{uuid.uuid4().hex}", rows, as_of)
+
+    def replace_part(
+        self, table: Table, part: str, rows: DataFrame, as_of: datetime | None = None, *, check: bool = True
+    ) -> None:
         """Add `rows` as a named part of the table. Writing the same part again repeats nothing."""
         if self._is_versioned(table):
             raise ValueError(f"{table} is published in versions, so readers would not see a loose part")
-        self._overwriter(rows.select(table.columns)).parquet(f"{self.path(table)}/{part}")
+        self._overwriter(table, _conformed(table, rows, as_of, check)).parquet(f"{self.path(table)}/{part}")
+
+    def store(self, layer: str, name: str, rows: DataFrame) -> Table:
+        """Keep `rows` as a table of the user's own, which is listed and reset with all others."""
+        schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        table = Table(layer, name, schema)
+        if layer not in LAYERS or not name or str(table) in _DECLARED_NAMES:
+            raise ValueError(f"{table} is not a free name in one of the layers")
+        self.replace(table, rows)
+        return table
 
     def has_part(self, table: Table, part: str) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{part}")
 
     def log(self, table: Table, entry: str, records: Iterable[Mapping]) -> None:
         """Add a few records to a JSON log table. This needs no executor, so it works when jobs fail."""
-        self._claim()
+        self._claim(table)
         lines = "".join(json.dumps(record, default=str) + "\n" for record in records)
         files.create_text(self.spark, f"{self.path(table)}/{entry}.json", lines)
 
+    def logged(self, table: Table, entry: str) -> list[dict] | None:
+        """The records of one entry of a log table, or None if there is no such entry."""
+        path = f"{self.path(table)}/{entry}.json"
+        if not files.exists(self.spark, path):
+            return None
+        return [json.loads(line) for line in files.read_text(self.spark, path).splitlines()]
+
     def truncate(self, table: Table) -> None:
         """Leave the table defined but without rows."""
-        self._overwriter(local_frame(self.spark, [], table.schema)).parquet(self.path(table))
+        self._overwriter(table, local_frame(self.spark, [], table.schema)).parquet(self.path(table))
 
     def drop(self, table: Table) -> None:
         """Leave neither rows nor a definition: a partitioned write of no rows makes no data file."""
         if files.exists(self.spark, self.path(table)):
-            nothing = local_frame(self.spark, [], table.schema)
-            self._overwriter(nothing).partitionBy(table.columns[0]).parquet(self.path(table))
+            nothing = local_frame(self.spark, [], "part int, value int")
+            self._overwriter(table, nothing).partitionBy("part").parquet(self.path(table))
 
     def ensure_tables(self, tables: Iterable[Table]) -> None:
         """Define those of `tables` that do not exist yet."""
@@ -104,17 +148,32 @@ class Warehouse:
     def reset_layer(self, layer: str) -> None:
         """Drop one layer's tables and define its core tables anew. Other layers stay as they are."""
         files.make_folder(self.spark, f"{self.root}/{layer}")
-        self._redefine(table for table in WAREHOUSE_TABLES if table.layer == layer)
+        self._redefine(table for table in self.known_tables() if table.layer == layer)
 
     def reset(self) -> None:
-        """Drop every table, with its data and its jobs' progress, and define the core tables anew."""
+        """Drop every table, declared or not, with its data and its jobs' progress, and define the core tables anew."""
         for layer in LAYERS:
             files.make_folder(self.spark, f"{self.root}/{layer}")
-        self._redefine(WAREHOUSE_TABLES)
+        self._redefine(self.known_tables())
+
+    def tables(self) -> list[Table]:
+        """All tables that exist: the declared ones, and then any others that were written through this class."""
+        return list(filter(self.exists, self.known_tables()))
+
+    def inventory(self) -> DataFrame:
+        """One row per table stored in the three layers, with its number of rows and its latest load stamp."""
+
+        def take_stock(table: Table) -> tuple:
+            rows = self._as_stored(table)
+            loaded_at = F.max(STAMP).try_cast("timestamp_ntz") if STAMP in rows.columns else F.lit(None)
+            return table.layer, table.name, *rows.agg(F.count("*"), loaded_at).first()
+
+        stocks = [partial(take_stock, table) for table in self.tables() if table.layer in LAYERS]
+        return local_frame(self.spark, run_together(self.spark, stocks), _INVENTORY)
 
     def describe(self) -> DataFrame:
         """One row per column stored in the three layers, and one of nulls for a layer without tables."""
-        tables = [table for table in WAREHOUSE_TABLES if table.layer in LAYERS and self.exists(table)]
+        tables = [table for table in self.tables() if table.layer in LAYERS]
         described = run_together(self.spark, [partial(self._describe_table, table) for table in tables])
         empty_layers = [layer for layer in LAYERS if all(table.layer != layer for table in tables)]
         rows = [*chain.from_iterable(described), *((layer, None, None, None, None, None) for layer in empty_layers)]
@@ -122,8 +181,20 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every existing table available to `spark.sql` as the view `<layer>_<table>`."""
-        for table in filter(self.exists, WAREHOUSE_TABLES):
-            self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(re.sub(r"(?a)\W", "_", f"{table.layer}_{table.name}"))
+
+    def known_tables(self) -> list[Table]:
+        """The declared tables, and the latest recorded definition of every other."""
+        own = []
+        for name in files.visible_names(self.spark, f"{self.root}/{MARKER}"):
+            own += self._definitions(name)[-1:]
+        return [*WAREHOUSE_TABLES, *own]
+
+    def _definitions(self, name: str) -> list[Table]:
+        folder = f"{self.root}/{MARKER}/{name}"
+        texts = (files.read_text(self.spark, f"{folder}/{file}") for file in files.visible_names(self.spark, folder))
+        return [Table(**record | {"key": tuple(record["key"])}) for record in map(json.loads, texts)]
 
     def _redefine(self, tables: Iterable[Table]) -> None:
         actions = [partial(self.truncate if table in CORE_TABLES else self.drop, table) for table in tables]
@@ -132,26 +203,51 @@ class Warehouse:
     def _is_versioned(self, table: Table) -> bool:
         return self.versioned(table).latest.steps > 0
 
-    def _describe_table(self, table: Table) -> list[tuple]:
-        """A table's columns as its files have them, which may differ from what is declared by now."""
+    def _as_stored(self, table: Table) -> DataFrame:
+        """A table with the columns that its files have, which may differ from what is declared by now."""
         if self._is_versioned(table):
-            rows = self.read(table)
-        else:
-            rows = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
+            return self.read(table)
+        return self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
+
+    def _describe_table(self, table: Table) -> list[tuple]:
+        rows = self._as_stored(table)
         row_count = rows.count()
         return [(table.layer, table.name, n, *column, row_count) for n, column in enumerate(rows.dtypes, start=1)]
 
-    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
-        self._claim()
+    def _overwriter(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        self._claim(table)
         return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def _claim(self) -> None:
-        """Mark the root as a warehouse before its first write, so that a mistyped path destroys nothing."""
+    def _claim(self, table: Table) -> None:
+        """Before a write, mark the root as a warehouse, so that a mistyped path destroys nothing.
+
+        A table that no declaration names is recorded, so that listings and resets know it for the warehouse's own.
+        """
         marker = f"{self.root}/{MARKER}"
-        if files.exists(self.spark, marker):
-            return
-        is_in_use = any(files.has_data_files(self.spark, f"{self.root}/{area}") for area in (*LAYERS, AUDIT))
-        # Another thread may have claimed the root, and written to it, in the meantime.
-        if is_in_use and not files.exists(self.spark, marker):
-            raise ValueError(f"{self.root} holds layers that this library did not create")
-        files.make_folder(self.spark, marker)
+        if not files.exists(self.spark, marker):
+            is_in_use = any(files.has_data_files(self.spark, f"{self.root}/{area}") for area in (*LAYERS, AUDIT))
+            # Another thread may have claimed the root, and written to it, in the meantime.
+            if is_in_use and not files.exists(self.spark, marker):
+                raise ValueError(f"{self.root} holds layers that this library did not create")
+            files.make_folder(self.spark, marker)
+        if str(table) not in _DECLARED_NAMES:
+            name = _as_file_name(str(table))
+            recorded = self._definitions(name)
+            if table not in recorded[-1:]:
+                files.create_text(self.spark, f"{marker}/{name}/{len(recorded):06d}.json", json.dumps(asdict(table)))
+
+
+def _as_file_name(name: str) -> str:
+    """`name`, escaped where it would leave its folder, act as a pattern or hide the file from Spark."""
+    return re.sub(r"\A_|[^\w-]", lambda found: f"~{found[0].encode().hex()}", name)
+
+
+def _conformed(table: Table, rows: DataFrame, as_of: datetime | None, check: bool) -> DataFrame:
+    if STAMP in table.columns and STAMP not in rows.columns:
+        rows = rows.withColumn(STAMP, F.localtimestamp() if as_of is None else local_time(as_of))
+    if check and table in CORE_TABLES:
+        texts = [name for name, data_type in table.types.items() if data_type == "string"]
+        for name, width in zip(texts, rows.select(*(F.max(F.length(name)) for name in texts)).first()):
+            if width and width > MAX_TEXT_WIDTH:
+                raise TextTooWide(table, name)
+    return rows.select(table.columns)

@@ -14,19 +14,23 @@ from refinery.incremental.batches import undated
 from refinery.incremental.products import add_versions
 from refinery.incremental.sales import OrderTotals
 from refinery.operators.joins import lookup
-from refinery.plans.bronze import open_delivery
+from refinery.plans.bronze import Delivery
 from refinery.plans.cleansing import clean_customers, clean_sales, with_load_stamp
 from refinery.quality.sales import FLAGS, any_flag, flag_sales
 from refinery.session import materialize, run_together
 from refinery.sources.extracts import ExtractReader, locate_lines
 from refinery.sources.warehouse import Warehouse
-from refinery.streaming.sinks import batch_part, start_aggregation, start_stream
+from refinery.streaming.sinks import batch_part, refuse_other_rows, start_aggregation, start_stream
 
 
 def ingest_extracts(
     warehouse: Warehouse, source: str, every: str | None = None, max_files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
-    """Append files to the bronze tables as they land below `source`, with one query per extract."""
+    """Append files to the bronze tables as they land below `source`, with one query per extract.
+
+    Tables that a full load has filled are refused, since nothing tells which files their rows came from.
+    """
+    refuse_other_rows(warehouse, model.BRONZE_TABLES)
     reader = ExtractReader(warehouse.spark)
     return [
         start_stream(
@@ -42,21 +46,20 @@ def ingest_extracts(
 
 def _append_files(warehouse: Warehouse, extract: model.Extract, lines: DataFrame, number: int) -> None:
     part = f"{extract.table.name}/{batch_part(number)}"
-    with open_delivery(locate_lines(lines), extract) as delivery:
-        writes = [
-            partial(warehouse.replace_part, extract.table, batch_part(number), delivery.rows()),
-            partial(warehouse.replace_part, model.INGESTED_FILES, part, delivery.file_counts()),
-        ]
-        if delivery.n_rejected:
-            writes.append(partial(warehouse.replace_part, model.REJECTS, part, delivery.rejects()))
-        run_together(warehouse.spark, writes)
+    delivery = Delivery(locate_lines(lines), extract)
+    counts = delivery.store_rows(partial(warehouse.replace_part, extract.table, batch_part(number), check=False))
+    writes = [partial(warehouse.replace_part, model.INGESTED_FILES, part, delivery.file_counts())]
+    if counts["rejected"]:
+        writes.append(partial(warehouse.replace_part, model.REJECTS, part, delivery.rejects()))
+    run_together(warehouse.spark, writes)
 
 
 def append_clean_sales(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Clean order lines as they arrive, and append them to the silver table with their load time."""
+    refuse_other_rows(warehouse, [model.SALES])
 
     def write(batch: DataFrame, number: int) -> None:
-        warehouse.replace_part(model.SALES, batch_part(number), batch)
+        warehouse.replace_part(model.SALES, batch_part(number), batch, check=False)
 
     return start_stream(with_load_stamp(clean_sales(raw)), warehouse, model.SALES, write, every)
 

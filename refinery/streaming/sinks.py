@@ -44,7 +44,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path(table)}/_checkpoint")
+        .option("checkpointLocation", _progress_folder(warehouse, table))
         .trigger(**trigger)
         .foreachBatch(write_and_tidy)
         .start()
@@ -77,6 +77,18 @@ def start_aggregation(
         return start_stream(totals, warehouse, table, write, every, output_mode)
 
 
+def refuse_other_rows(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Raise if a table has rows but no stream's progress: a new stream would append all its input to them again."""
+    for table in tables:
+        has_progress = files.has_data_files(warehouse.spark, f"{_progress_folder(warehouse, table)}/offsets")
+        if not has_progress and warehouse.exists(table) and not warehouse.read(table).isEmpty():
+            raise ValueError(f"{table} holds rows that no stream has written; empty it before streaming into it")
+
+
+def _progress_folder(warehouse: Warehouse, table: Table) -> str:
+    return f"{warehouse.path(table)}/_checkpoint"
+
+
 def batch_part(number: int) -> str:
     return f"batch-{number:010d}"
 

@@ -66,10 +66,9 @@ def assert_same_rows(actual, expected) -> None:
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a snapshot folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(folder, f"{table.name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         result = connection.sql(sql)
         columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)]
         return columns, result.fetchall()
@@ -114,3 +113,10 @@ def data_files(folder: str) -> set[Path]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from refinery import Snapshot, Warehouse, model
+from refinery.gold import queries as gold_queries
 from refinery.gold.star import load_gold
 from refinery.plans import queries
 from refinery.plans.bronze import load_bronze
@@ -16,6 +17,8 @@ from refinery.plans.publish import publish_silver
 from refinery.plans.refresh import load_all, refresh, resume
 from refinery.plans.silver import load_silver, silver_summary
 from refinery.plans.steps import LoadFailed, Step, last_attempt, run_steps
+from refinery.session import local_frame
+from refinery.sources.warehouse import TextTooWide
 from refinery.statements import statement
 from tests.support import assert_same_rows, data_files, frame, run_sql, write_source
 
@@ -59,7 +62,10 @@ def test_a_strict_load_empties_the_failing_table_and_keeps_later_ones(loaded, tm
     assert states(outcomes) == [("loaded", 1), ("failed", 0)] + [("skipped", n) for n in BRONZE_SIZES[2:]]
     assert [loaded.count(table) for table in model.BRONZE_TABLES] == [outcome.row_count for outcome in outcomes]
     logged = loaded.read(model.LOAD_LOG).where("status = 'failed'")
-    assert_same_rows(logged.select("run", "bad_line_no", "rejected", "error_code"), [(2, 3, 2, "BAD_EXTRACT_LINE")])
+    assert_same_rows(
+        logged.select("run", "table_name", "bad_line_no", "rejected", "error_code"),
+        [(2, "crm_prd_info", 3, 2, "BAD_EXTRACT_LINE"), (2, "total", None, 2, None)],
+    )
 
 
 def test_a_silver_failure_leaves_new_empty_and_stale_tables(spark, loaded):
@@ -107,6 +113,103 @@ def test_a_run_killed_in_its_first_step_is_not_taken_for_finished(loaded):
     assert loaded.read(model.LOAD_LOG).where("run = 2").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (load_bronze, model.BRONZE_TABLES),
+        (lambda target, source: load_silver(target, TUESDAY), model.SILVER_TABLES),
+        (lambda target, source: load_all(target, source, TUESDAY), model.BRONZE_TABLES + model.SILVER_TABLES),
+        (lambda target, source: load_gold(target, tables=model.STAR_TABLES), model.STAR_TABLES),
+    ],
+    ids=["bronze", "silver", "both", "gold"],
+)
+def test_a_run_killed_in_its_first_step_keeps_its_tables_and_clock(loaded, source, monkeypatch, start, tables):
+    def killed(*_, **__):
+        raise KeyboardInterrupt
+
+    others = [table for table in model.BRONZE_TABLES + model.SILVER_TABLES if table not in tables]
+    their_files = [data_files(loaded.path(table)) for table in others]
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Warehouse, "replace", killed)
+        start(loaded, source)
+
+    outcomes = resume(loaded)
+    assert [(it.layer, it.table_name, it.status) for it in outcomes] == [(it.layer, it.name, "loaded") for it in tables]
+    assert [data_files(loaded.path(table)) for table in others] == their_files
+    assert stamps(loaded, model.SALES) == {TUESDAY if model.SALES in tables else MONDAY}
+
+
+def test_a_resumed_load_is_as_strict_as_it_was_started(loaded, tmp_path):
+    # The line is damaged on purpose.
+    source = write_source(tmp_path / "next", {model.RAW_CUSTOMERS: "too,few\n"})
+    load_bronze(loaded, source, max_rejects=0, raise_on_failure=False)
+    assert [outcome.status for outcome in resume(loaded, raise_on_failure=False)] == ["failed"] + ["skipped"] * 5
+
+
+def test_a_run_that_cannot_be_repeated_from_the_log_is_not_resumed(spark, warehouse, awkward):
+    with pytest.raises(ValueError, match="no record"):
+        resume(warehouse)
+    load_silver(warehouse, MONDAY, bronze=Snapshot(spark, awkward), tables=[model.CATEGORIES])
+    with pytest.raises(ValueError, match="start it again"):
+        resume(warehouse)
+
+
+def test_the_audit_has_every_step_and_a_timed_total_for_each_layer(spark, awkward):
+    sql = f"SELECT count(*) - count(reason), count(reason) FROM ({statement('judged_lines')})"
+    entries = queries.load_audit(spark, awkward).orderBy("step").collect()
+    for tables in (model.BRONZE_TABLES, model.SILVER_TABLES):
+        total, *steps = (entry for entry in entries if entry.layer == tables[0].layer)
+        assert [(step.table_name, step.status) for step in steps] == [(table.name, "loaded") for table in tables]
+        assert (total.table_name, total.status) == ("total", "loaded")
+        assert total.row_count == sum(step.row_count for step in steps)
+        assert total.seconds > sum(step.seconds for step in steps)
+        if total.layer == model.BRONZE:
+            assert [(total.row_count, total.rejected)] == run_sql(awkward, sql)[1]
+
+
+def test_users_own_tables_are_listed_until_a_reset_and_foreign_folders_never(spark, warehouse):
+    rows = spark.sql("SELECT 1.5BD AS price, named_struct('a', 1, 'b', 2) AS pair")
+    names = ["plain", "_hidden", "../any name [1]"]
+    own = [warehouse.store(model.GOLD, name, rows) for name in names]
+    stock = model.Table(model.SILVER, "stock", "units int")
+    warehouse.versioned(stock).overwrite(frame(spark, stock, [(1,)]), 0)
+    rows.write.parquet(f"{warehouse.root}/gold/foreign")
+
+    reopened = Warehouse(spark, warehouse.root)
+    assert_same_rows(reopened.inventory(), [(table.layer, table.name, 1, None) for table in [*own, stock]])
+    assert reopened.read(own[-1]).collect() == rows.collect()
+    reopened.reset()
+    assert reopened.tables() == list(model.BRONZE_TABLES + model.SILVER_TABLES)
+    assert {path.parent.name for path in data_files(f"{warehouse.root}/gold")} == {"foreign"}
+
+
+def test_a_direct_write_is_stamped_and_refused_whole_if_text_is_too_wide(spark, warehouse):
+    def locations(*rows):
+        return local_frame(spark, rows, "cid string, cntry string")
+
+    warehouse.replace(model.LOCATIONS, locations(("é" * 50, None)), MONDAY)
+    warehouse.append(model.LOCATIONS, frame(spark, model.LOCATIONS, [("own stamp", None, TUESDAY)]), MONDAY)
+    for write in (warehouse.replace, warehouse.append):
+        with pytest.raises(TextTooWide, match="silver.erp_loc_a101.cid"):
+            write(model.LOCATIONS, locations(("fits", "x" * 51), ("x" * 51, None)))
+    warehouse.append(model.LOCATIONS, locations(("now", None)))
+    first, second, third = warehouse.read(model.LOCATIONS).orderBy(model.STAMP).collect()
+    assert (first[model.STAMP], second[model.STAMP], third.cid) == (MONDAY, TUESDAY, "now")
+
+
+def test_the_gold_load_logs_rows_and_unlinked_lines(spark, awkward):
+    def count(name: str, condition: str = "true") -> int:
+        return run_sql(awkward, f"SELECT count(*) FROM ({statement(name)}) WHERE {condition}")[1][0][0]
+
+    sizes = [count(f"gold_{table.name}") for table in model.STAR_TABLES]
+    unlinked = count("gold_fact_sales", "customer_sk IS NULL OR product_sk IS NULL")
+    names = [*(table.name for table in model.STAR_TABLES), "total"]
+    expected = zip(names, [*sizes, sum(sizes)], [0, 0, unlinked, unlinked])
+    assert [row[:6] for row in gold_queries.load_gold(spark, awkward).collect()] == [
+        (step, name, "loaded", size, size, n) for step, (name, size, n) in enumerate(expected, start=1)
+    ]
+
+
 def test_a_reset_drops_every_table_and_nothing_else(spark, loaded):
     loaded.replace(model.CUSTOMER_HISTORY, frame(spark, model.CUSTOMER_HISTORY, [(1,) + (None,) * 7]))
     loaded.versioned(model.DAILY_SALES).overwrite(frame(spark, model.DAILY_SALES, [(None, 1, 1)]), 0)

@@ -94,3 +94,11 @@ def test_each_landed_file_is_loaded_once(spark, loaded, tmp_path):
     assert_same_rows(streamed.read(model.REJECTS).select("line_no", "line_text"), [(3, "no comma")])
     counts = streamed.read(model.INGESTED_FILES).where(f"table_name = '{model.RAW_LOCATIONS.name}'")
     assert_same_rows(counts.select("row_count", "rejected"), [(1, 1), (1, 0), (0, 0)])
+
+
+def test_a_stream_refuses_a_table_that_a_full_load_has_filled(spark, loaded, awkward, tmp_path):
+    with pytest.raises(ValueError, match="no stream has written"):
+        jobs.ingest_extracts(loaded, write_source(tmp_path / "landing"))
+    with pytest.raises(ValueError, match="no stream has written"):
+        jobs.append_clean_sales(loaded, Snapshot(spark, awkward).stream(model.RAW_SALES))
+    assert not spark.streams.active and loaded.count(model.RAW_SALES) == loaded.count(model.SALES) == 2

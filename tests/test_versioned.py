@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from refinery.model import Table
 from refinery.session import local_frame
 from refinery.sources import versioned
-from tests.support import assert_same_rows, data_files, frame, physical_plan
+from tests.support import assert_same_rows, data_files, frame, physical_plan, shuffled_bytes
 
 STOCK = Table("silver", "stock", "item string, units bigint", key=("item",))
 
@@ -79,3 +79,17 @@ def test_compaction_bounds_the_folders_and_keeps_the_rows(spark, table, monkeypa
     assert_same_rows(table.read(), expected)
     assert len(table.live_paths()) <= 4
     assert (base in table.live_paths()) == keeps_base
+
+
+def test_the_base_is_never_shuffled_and_only_touched_files_are_rewritten(spark, table, monkeypatch, no_broadcast):
+    monkeypatch.setattr(versioned, "MAX_PENDING_KEYS", 2)
+    table.overwrite(spark.range(0, 40_000, 1, 4).selectExpr("md5(string(id)) AS item", "id AS units"), 0)
+    base, before = set(table.read().inputFiles()), shuffled_bytes(spark)
+    for version, ids in enumerate([spark.range(0, 2), spark.range(1, 4)], start=1):
+        table.upsert(ids.selectExpr("md5(string(id)) AS item", f"-{version}L AS units"), version)
+        assert table.read().agg(F.count("item"), F.min("units")).first() == (40_000, -version)
+    assert shuffled_bytes(spark) - before < 50_000
+
+    assert "Join" not in physical_plan(table.read()) and len(base & set(table.read().inputFiles())) == 3
+    assert_same_rows(table.read().where("units < 5").select("units"), [(-1,), (-2,), (-2,), (-2,), (4,)])
+    assert table.added_by(2).count() == table.keys_replaced_by(2).count() == 3
