@@ -7,23 +7,26 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import model
 from refinery.catalog import named_queries
-from refinery.gold.star import load_gold
+from refinery.gold.star import gold_summary, load_gold
+from refinery.identity.master import build_master
 from refinery.incremental.customers import customer_changes, maintain_customer_keys, merge_customers
 from refinery.incremental.products import merge_products
 from refinery.incremental.sales import maintain_daily_sales, merge_orders
-from refinery.plans import bronze, deliveries, publish, refresh, silver
+from refinery.incremental.weekly import load_weekly
+from refinery.plans import bronze, deliveries, erasure, publish, refresh, silver
 from refinery.plans.steps import LoadFailed, outcome_frame
 from refinery.quality import impact, suite
 from refinery.quality.sales import quarantine_sales
 from refinery.session import build_session, current_time
-from refinery.snapshot import Snapshot
+from refinery.snapshot import Snapshot, viewing
+from refinery.sources.merged import MergedLayer
 from refinery.sources.warehouse import Warehouse
 from refinery.streaming import jobs
 from refinery.streaming.sinks import await_all
@@ -36,6 +39,7 @@ ARGUMENTS = {
     "feeds": {"help": "folder with typed Parquet feeds"},
     "folder": {"help": "a loaded warehouse, or a raw Parquet export"},
     "query": {"choices": named_queries(), "metavar": "query", "help": "a name that `queries` lists"},
+    "ids": {"help": "Parquet table with a column cst_id"},
     "job": {"choices": STREAMS},
     "statement": {"help": "SQL over views named <layer>_<table>"},
     "layer": {"choices": model.LAYERS, "help": "reset this layer only"},
@@ -45,6 +49,11 @@ ARGUMENTS = {
     "rejects": {"action": "store_true", "help": "list the lines that a load would set aside instead"},
     "only": {"metavar": "CHECK", "help": "list this check's findings instead of the report"},
     "every": {"metavar": "INTERVAL", "help": 'keep running at an interval such as "1 minute"'},
+    "merged": {"action": "store_true", "help": "read the silver tables as the batches have left them"},
+    "cutoff": {"type": date.fromisoformat, "help": "the product models train on versions before this day"},
+    "history_from": {"type": date.fromisoformat, "help": "the volume model trains on orders from this day on"},
+    "first_day": {"type": date.fromisoformat, "help": "start of the period that a report or forecast covers"},
+    "last_day": {"type": date.fromisoformat, "help": "end of that period"},
 }
 
 
@@ -62,6 +71,11 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return warehouse.describe()
 
 
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """List every stored table, users' own included, with its rows and load time."""
+    return warehouse.inventory()
+
+
 def inspect_files(spark: SparkSession, source: str, rejects: bool = False) -> DataFrame:
     """Check the headers and line shapes of delivered files without loading them."""
     lines = deliveries.delivered_lines(spark, source)
@@ -85,15 +99,18 @@ def publish_silver(
     return publish.publish_silver(warehouse, as_of, allowed_share=allowed_share)
 
 
-def build_gold(warehouse: Warehouse) -> DataFrame:
+def build_gold(warehouse: Warehouse, merged: bool = False) -> DataFrame:
     """Rebuild the star schema and the customer history."""
-    return outcome_frame(warehouse, load_gold(warehouse))
+    return gold_summary(warehouse, load_gold(warehouse, silver=MergedLayer(warehouse) if merged else None))
 
 
-def check(warehouse: Warehouse, as_of: datetime | None = None, only: str | None = None) -> DataFrame:
+def check(
+    warehouse: Warehouse, as_of: datetime | None = None, only: str | None = None, merged: bool = False
+) -> DataFrame:
     """Run the sixteen quality checks on a loaded warehouse."""
     as_of = as_of or current_time(warehouse.spark)
-    return suite.run_check(warehouse, only, as_of) if only else suite.quality_report(warehouse, as_of)
+    tables = MergedLayer(warehouse) if merged else warehouse
+    return suite.run_check(tables, only, as_of) if only else suite.quality_report(tables, as_of)
 
 
 def set_aside(warehouse: Warehouse, as_of: datetime | None = None) -> None:
@@ -109,9 +126,9 @@ def refresh_all(
     return refresh.refresh(warehouse, source, as_of, max_rejects=max_rejects)
 
 
-def resume(warehouse: Warehouse, source: str, max_rejects: int | None = None) -> DataFrame:
-    """Go on with a bronze and silver load that stopped, keeping the tables that it finished."""
-    return outcome_frame(warehouse, refresh.resume(warehouse, source, max_rejects=max_rejects))
+def resume(warehouse: Warehouse, source: str | None) -> DataFrame:
+    """Go on with the last load as it was started, keeping the tables that it finished."""
+    return outcome_frame(warehouse, refresh.resume(warehouse, source))
 
 
 def merge(warehouse: Warehouse, feeds: str) -> None:
@@ -126,6 +143,22 @@ def merge(warehouse: Warehouse, feeds: str) -> None:
     maintain_customer_keys(warehouse, customers, sales, customer_batches, sales_batches)
 
 
+def weekly(warehouse: Warehouse, feeds: str, as_of: datetime | None = None) -> DataFrame:
+    """Carry the batches that are still due through silver, the checks and the star schema."""
+    load_weekly(warehouse, Snapshot(warehouse.spark, feeds), as_of)
+    return warehouse.read(model.WEEKLY_LOG).orderBy("batch_date", "stage", "name")
+
+
+def master(warehouse: Warehouse) -> None:
+    """Rebuild the master record of each person, and the map from customer ids to it."""
+    build_master(warehouse)
+
+
+def erase(warehouse: Warehouse, ids: str) -> DataFrame:
+    """Erase customers from all tables for good, keeping their sales without a customer."""
+    return erasure.erase_customers(warehouse, warehouse.spark.read.parquet(ids))
+
+
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the merged tables so that they read faster. No merge or stream may run meanwhile."""
     for table in model.MAINTAINED_TABLES:
@@ -163,9 +196,25 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def run(spark: SparkSession, query: str, folder: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    query: str,
+    folder: str,
+    as_of: datetime | None = None,
+    merged: bool = False,
+    cutoff: date | None = None,
+    history_from: date | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Run a named check, profile, report or model on a folder, which stays unchanged."""
-    return named_queries()[query](spark, folder)
+    function = named_queries()[query]
+    days = {"cutoff": cutoff, "history_from": history_from, "first_day": first_day, "last_day": last_day}
+    given = {name: day for name, day in days.items() if day}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{query} takes no {', '.join(sorted(unknown))}")
+    with viewing(as_of, merged):
+        return function(spark, folder, **given)
 
 
 def queries() -> None:
@@ -177,6 +226,7 @@ def queries() -> None:
 COMMANDS: dict[str, Callable] = {
     "init": init,
     "describe": describe,
+    "inventory": inventory,
     "inspect": inspect_files,
     "load-bronze": load_bronze,
     "load-silver": load_silver,
@@ -187,6 +237,9 @@ COMMANDS: dict[str, Callable] = {
     "refresh": refresh_all,
     "resume": resume,
     "merge": merge,
+    "weekly": weekly,
+    "master": master,
+    "erase": erase,
     "compact": compact,
     "compare": compare_customers,
     "watch": watch,
@@ -208,7 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is not parameter.empty:
                 command.add_argument(f"--{key.replace('_', '-')}", default=parameter.default, **ARGUMENTS[key])
             elif key != "spark":
-                command.add_argument(key, **ARGUMENTS[key])
+                command.add_argument(key, nargs="?" if "None" in parameter.annotation else None, **ARGUMENTS[key])
         if signature.return_annotation == "DataFrame":
             command.add_argument("--output", help="write the whole result to this new Parquet folder")
             command.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print otherwise")

@@ -15,9 +15,14 @@ from refinery.session import materialize
 PERSON = ("birth_date", "first_name", "last_name")
 
 
+def keyed_records(raw: DataFrame) -> DataFrame:
+    """The `cst_id` and comparable `key` of every raw record that has an id."""
+    return raw.where("cst_id IS NOT NULL").select("cst_id", null_if_empty(fold_code("cst_key")).alias("key"))
+
+
 def identity_groups(raw: DataFrame) -> DataFrame:
     """Group the ids whose records, old ones included, share keys directly or through any chain."""
-    records = raw.where("cst_id IS NOT NULL").select("cst_id", null_if_empty(fold_code("cst_key")).alias("key"))
+    records = keyed_records(raw)
     members = connected_components(link_to_first(records, ["key"], "cst_id")).toDF("cst_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(members, sizes, ["group_id"]).unionByName(sizes.withColumn("cst_id", F.col("group_id")))

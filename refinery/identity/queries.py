@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.gold.customers import customer_profiles, with_demographics
-from refinery.identity import duplicates, matching
-from refinery.model import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, RAW_CUSTOMERS
+from refinery.identity import duplicates, master, matching
+from refinery.model import CUSTOMER_MASTER, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, MASTER_IDS, RAW_CUSTOMERS
+from refinery.operators.joins import lookup
 from refinery.snapshot import Snapshot
+from refinery.sources.warehouse import Warehouse
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +23,13 @@ def customer_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.near_duplicates(with_demographics(read(CUSTOMERS), read(DEMOGRAPHICS)))
 
 
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer id with the master record of the person that it belongs to."""
+    warehouse = Warehouse.temporary(spark)
+    master.build_master(warehouse, Snapshot(spark, folder))
+    return lookup(warehouse.read(MASTER_IDS), warehouse.read(CUSTOMER_MASTER), ["master_id"])
+
+
 def learn_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate pairs of customers, how each field agrees, and the chance that they are one person."""
     model, pairs = matching.learn_matching(_profiles(spark, folder))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import model
-from refinery.incremental import customers, products, sales
+from refinery.gold.star import load_gold
+from refinery.incremental import customers, products, sales, weekly
+from refinery.operators.joins import Skew, lookup
 from refinery.snapshot import Snapshot, stored
-from refinery.sources.warehouse import Warehouse
+from refinery.sources.warehouse import CORE_TABLES, Warehouse
 
 
 def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +30,7 @@ def merge_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines after all batches, each order in its latest form."""
     read, warehouse = Snapshot(spark, folder).read, Warehouse.temporary(spark)
     sales.merge_orders(warehouse, read(model.RAW_SALES), read(model.SALES_BATCHES))
-    return warehouse.read(model.MERGED_SALES).drop("order_key")
+    return warehouse.read(model.MERGED_SALES).select(*model.SALES.data_columns, "batch_date")
 
 
 def maintain_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +48,34 @@ def maintain_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(model.CUSTOMER_KEYS)
 
 
+def maintain_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after all batches, with the customer and product version that each line is tied to."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = _with_star(snapshot)
+    weekly.maintain_star(warehouse, snapshot)
+    buyers, versions, facts = map(warehouse.read, model.STAR_TABLES)
+    version = ["prd_id", "cat_id", "prd_start_dt", "prd_end_dt"]
+    lines = lookup(facts, buyers.select("customer_sk", "cst_id"), ["customer_sk"])
+    lines = lookup(lines, versions.select("product_sk", *version), ["product_sk"], skew=Skew(facts, ["product_sk"]))
+    return lines.select(*model.SALES.data_columns, "cst_id", *version, "cost")
+
+
+def warehouse_weekly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The sizes of the silver and gold tables, and the sixteen checks, after each weekly batch."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = _with_star(snapshot)
+    weekly.load_weekly(warehouse, snapshot, snapshot.as_of)
+    return warehouse.read(model.WEEKLY_LOG)
+
+
 def customer_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that the next full extract adds, changes or removes."""
     read = Snapshot(spark, folder).read
     changes = customers.customer_changes(read(model.RAW_CUSTOMERS), read(model.NEXT_CUSTOMERS))
     return stored(model.CUSTOMER_CHANGES, changes)
+
+
+def _with_star(snapshot: Snapshot) -> Warehouse:
+    warehouse = snapshot.copied(CORE_TABLES)
+    load_gold(warehouse, tables=model.STAR_TABLES)
+    return warehouse

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import model
-from refinery.plans import bronze, deliveries, publish, refresh, silver
+from refinery.gold.star import load_gold
+from refinery.plans import bronze, deliveries, erasure, publish, refresh, silver
 from refinery.plans.steps import LoadFailed, outcome_frame
 from refinery.snapshot import Snapshot, stored
 from refinery.sources.extracts import split_fields
-from refinery.sources.warehouse import Warehouse
+from refinery.sources.warehouse import CORE_TABLES, Warehouse
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored log of a bronze and silver run: status, rows, rejects and seconds of every step."""
+    """The stored log of a bronze and silver run: status, rows, rejects and seconds of every step and layer."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.temporary(spark)
     refresh.load_all(warehouse, snapshot.restore_source(), snapshot.as_of, raise_on_failure=False)
     return warehouse.read(model.LOAD_LOG)
@@ -52,6 +53,15 @@ def silver_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.drop("staged_path", "as_of")
 
 
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase from all three layers the customers that the next extract lacks, and report on each table."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.copied(CORE_TABLES)
+    load_gold(warehouse, tables=model.STAR_TABLES)
+    purged = erasure.purged_ids(warehouse.read(model.RAW_CUSTOMERS), snapshot.read(model.NEXT_CUSTOMERS))
+    return erasure.erase_customers(warehouse, purged)
+
+
 def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that cannot be loaded, with its place and the reason."""
     rejects = deliveries.find_rejects(Snapshot(spark, folder).read(model.LINE_ARCHIVE))

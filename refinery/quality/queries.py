@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery import model
 from refinery.operators.checks import UniqueKey
-from refinery.quality import impact, links, sales, suite
+from refinery.quality import drift, impact, links, sales, suite
 from refinery.session import union_all
 from refinery.snapshot import Snapshot, stored
 from refinery.sources.warehouse import Warehouse
@@ -158,6 +158,11 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return impact.sales_reconciliation(Snapshot(spark, folder).read(model.RAW_SALES))
 
 
+def dq_batch_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each weekly batch's codes and figures depart from the loaded data."""
+    return drift.batch_drift(Snapshot(spark, folder))
+
+
 def _check(spark: SparkSession, folder: str, name: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     return suite.run_check(snapshot, name, snapshot.as_of)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from refinery import model
 from refinery.cli import main
 from tests.support import assert_same_rows, write_source
@@ -46,3 +48,16 @@ def test_bad_lines_can_be_listed_before_a_load(spark, tmp_path):
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "report_monthly_sales        The monthly sales trend." in capsys.readouterr().out
+
+
+def test_a_named_query_takes_the_clock_and_its_period(spark, loaded, tmp_path):
+    def run(*arguments: str):
+        output = str(tmp_path / arguments[0])
+        assert main(["run", *arguments, "--output", output]) == 0
+        return spark.read.parquet(output)
+
+    assert_same_rows(run("report_customers", loaded.root, "--as-of", "2024-01-06").select("idle_days"), [(366,), (1,)])
+    months = run("catalog_month_ends", loaded.root, "--first-day", "2030-01-01", "--last-day", "2030-02-28")
+    assert sorted(str(row.month_end) for row in months.collect()) == ["2030-01-31", "2030-02-28"]
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        run("dq_report", loaded.root, "--cutoff", "2024-01-01")
