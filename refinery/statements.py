@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect, for checking them independently.
 
-They lie in the `sql` folder of each package. Leading lines of the form `-- uses: a, b` name the
-other statements that one selects from.
+They lie in the `sql` folder of each package, in the source tree only: they are not installed. Leading
+lines of the form `-- uses: a, b` name the other statements that one selects from.
 """
 
 from __future__ import annotations
