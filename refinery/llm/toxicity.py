@@ -43,6 +43,10 @@ MAX_LANDMARK_LETTERS = 40
 MINING_PASSES = 2
 SENTENCES_PER_TEXT = 2
 DISGUISE_COST = 0.5
+# A word's leaning is its surplus of toxic texts per text, counting this many more texts so that rare words lean less.
+LEANING_DOUBT = 8
+# Until there is a machine, a word that leans this much makes its sentence toxic.
+TELLING_LEANING = 0.3
 
 _SENTENCES_PER_STEP = 64
 # A space between two letters that stand alone.
@@ -57,6 +61,17 @@ class SentenceMachine:
     weights: np.ndarray
     bias: float
 
+    def word_margins(self, letters: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
+        return kernel(letters) @ self.weights
+
+
+class _FirstGuess(SentenceMachine):
+    """Stands in before the first training: a word counts only if it is itself a landmark, by its weight."""
+
+    def word_margins(self, letters: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
+        places = pc.index_in(letters, pa.array(self.landmarks, pa.string())).fill_null(-1)
+        return np.append(self.weights, 0)[places.to_numpy()]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -115,9 +130,8 @@ def fit_toxicity(
 
     sampled = {label: min(size, max_texts_per_label) for label, size in population.items()}
     suspects, foils = _choose_landmarks(sample, sampled[True] / sum(sampled.values()), n_landmarks)
-    # The first machine takes every suspect, by the strict kernel, for an insult.
-    first_weights = np.repeat([0.0, 2.0, 0.0], [len(suspects) + len(foils), len(suspects), len(foils)])
-    machine = SentenceMachine((*suspects, *foils), first_weights, -1.0)
+    suspicion = (np.array([*suspects.values(), *[0] * len(foils)]) / TELLING_LEANING) ** 4
+    machine = _FirstGuess((*suspects, *foils), suspicion, -1.0)
     whitening = SubsequenceKernel(machine.landmarks).whitening()
 
     features, is_toxic, costs = np.empty((0, whitening.shape[1]), np.float32), np.empty(0, bool), np.empty(0)
@@ -166,7 +180,7 @@ class _Judge:
 
     def __init__(self, machine: SentenceMachine):
         self.kernel = SubsequenceKernel(machine.landmarks)
-        self._word_margins = WordMemo(lambda letters: pa.array(self.kernel(letters) @ machine.weights))
+        self._word_margins = WordMemo(lambda letters: pa.array(machine.word_margins(letters, self.kernel)))
         self._bias = machine.bias
 
     def __call__(self, texts: pa.Array) -> _Sentences:
@@ -211,15 +225,15 @@ def _sample(
     return materialize(sample), dict(marks.groupBy("is_toxic").count().collect())
 
 
-def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -> tuple[list[str], list[str]]:
-    """Suspects, the words that go most with toxic texts, and foils, the harmless words that most resemble them."""
+def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -> tuple[dict[str, float], list[str]]:
+    """Suspects, the words that lean most towards toxic texts, and foils, the harmless words most like them."""
     words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+"))
-    surplus = F.count_if("is_toxic") - toxic_share * F.count("*")
+    leaning = (F.count_if("is_toxic") - toxic_share * F.count("*")) / (F.count("*") + LEANING_DOUBT)
     vocabulary = materialize(
         sample.select("is_toxic", F.explode(words).alias("word"))
         .where(F.length("word").between(1, MAX_LANDMARK_LETTERS))
         .groupBy("word")
-        .agg(F.count_if(~F.col("is_toxic")).alias("n_clean"), (surplus / (F.count("*") + 8)).alias("leaning"))
+        .agg(F.count_if(~F.col("is_toxic")).alias("n_clean"), leaning.alias("leaning"))
     )
 
     def top(rows: DataFrame, merit: Column, count: int) -> dict[str, float]:
@@ -233,7 +247,7 @@ def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -
         return lambda letters: [nearest(letters)]
 
     others = annotate(vocabulary.where(~F.col("word").isin(*suspects)), F.col("word"), "likeness double", likeness)
-    return list(suspects), list(top(others, F.col("likeness") * F.sqrt("n_clean"), n_landmarks - len(suspects)))
+    return suspects, list(top(others, F.col("likeness") * F.sqrt("n_clean"), n_landmarks - len(suspects)))
 
 
 def _mine_sentences(sample: DataFrame, machine: SentenceMachine) -> DataFrame:
@@ -258,7 +272,7 @@ def _mine_sentences(sample: DataFrame, machine: SentenceMachine) -> DataFrame:
                 sums = np.add.reduceat(rows, bounds[:-1])
                 yield ids, places, is_toxic, np.ones(len(ids)), list(sums)
 
-                word_margins = rows @ machine.weights
+                word_margins = machine.word_margins(letters, judge.kernel)
                 culprits = np.array([first + word_margins[first:end].argmax() for first, end in pairwise(bounds)])
                 disguised = map(_disguise, letters.take(culprits).to_pylist(), (ids ^ places).tolist())
                 sums = (sums - rows[culprits] + judge.kernel(pa.array(disguised)))[is_toxic]
