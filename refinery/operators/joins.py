@@ -18,6 +18,8 @@ MAX_PIECES = 4096
 # A sieve has a 64-bit word for every two keys, up to this many words. A key sets `SIEVE_BITS` bits of one word.
 MAX_SIEVE_WORDS = 2**22
 SIEVE_BITS = 4
+# With more keys than this, most rows would pass.
+MAX_SIEVE_KEYS = 32 * MAX_SIEVE_WORDS
 
 
 def slot_of(*keys: Column | str) -> Column:
@@ -105,17 +107,22 @@ def sparse_lookup(
 
     types = dict(stored.dtypes)
     wanted = materialize(wanted.withColumns({key: F.col(key).cast(types[key]) for key in keys}))
-    word = F.pmod(F.xxhash64(*keys), F.lit(min(wanted.count() // 2 + 1, MAX_SIEVE_WORDS)))
-    places = (F.pmod(F.hash(F.lit(number), *keys), F.lit(64)) for number in range(SIEVE_BITS))
-    bits = F.lit(0).cast("bigint")
-    for place in places:
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-
-    sifted = stored.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    joined = join(materialize(sifted.where(passes).select(stored.columns)), wanted)
-    return joined.union(sifted.where(~passes).select(stored.columns)) if how == "left_anti" else joined
+    n_keys = wanted.count()
+    if n_keys > MAX_SIEVE_KEYS:
+        return join(stored, wanted)
+
+    word, bits = F.pmod(F.xxhash64(*keys), F.lit(min(n_keys // 2 + 1, MAX_SIEVE_WORDS))), F.expr("0L")
+    for number in range(SIEVE_BITS):
+        place = F.pmod(F.hash(F.lit(number), *keys), F.lit(64))
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+    their_word, their_bits = _unused("_word", stored), _unused("_bits", stored)
+    sieve = wanted.groupBy(word.alias(their_word)).agg(F.bit_or(bits).alias(their_bits))
+
+    sifted = stored.join(F.broadcast(sieve), word == F.col(their_word), "left")
+    passes = F.zeroifnull(their_bits).bitwiseAND(bits) == bits
+    passed, held_back = (sifted.where(side).drop(their_word, their_bits) for side in (passes, ~passes))
+    joined = join(materialize(passed), wanted)
+    return joined.union(held_back) if how == "left_anti" else joined
 
 
 def sized(rows: DataFrame) -> DataFrame:
