@@ -1,17 +1,22 @@
-"""Small corpora for the tests. All texts here are made up."""
+"""Small corpora, and plain versions of what the operators compute. All texts here are made up."""
 
 from __future__ import annotations
 
 import os
 import random
+import re
 from functools import cache
+from itertools import combinations
 
 import duckdb
 import numpy as np
+import tiktoken
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from refinery.llm.byte_bpe import SPLIT_PATTERN, read_ranked_tokens
 from refinery.llm.queries import TOKENIZER_FILE, vocabulary_path
 from refinery.session import local_frame
 
@@ -58,6 +63,31 @@ def plain_ids(text: str | None) -> list[int]:
     return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def tiktoken_encoding(path: str) -> tiktoken.Encoding:
+    ranks = {token: rank for rank, token in enumerate(read_ranked_tokens(path))}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def plain_fingerprint(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
+    shingles = [" ".join(words[first : first + 4]) for first in range(max(len(words) - 3, bool(words)))]
+    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def components(nodes, edges) -> dict:
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        if groups[a] is not groups[b]:
+            joined = groups[a] | groups[b]
+            groups.update(dict.fromkeys(joined, joined))
+    return groups
+
+
+def near_pairs(prints, radius: int):
+    return ((a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= radius)
+
+
 def run_statement(sql: str, folder: str, table: str) -> list[tuple]:
     path = f"{folder}/{table}.parquet"
     with duckdb.connect() as connection:

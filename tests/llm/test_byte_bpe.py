@@ -5,17 +5,11 @@ import random
 import unicodedata
 
 import pytest
-import tiktoken
 
-from refinery.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranked_tokens
+from refinery.llm.byte_bpe import ByteBpe, read_ranked_tokens
 from refinery.llm.queries import RANK_FILE, vocabulary_path
 from refinery.session import local_frame
-from tests.llm.support import AWKWARD_TEXTS, documents, prose, to_ids, with_clashes
-
-
-def reference_encoding(path: str) -> tiktoken.Encoding:
-    ranks = {token: rank for rank, token in enumerate(read_ranked_tokens(path))}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+from tests.llm.support import AWKWARD_TEXTS, documents, prose, tiktoken_encoding, to_ids, with_clashes
 
 
 def write_ranks(path, tokens) -> str:
@@ -24,7 +18,7 @@ def write_ranks(path, tokens) -> str:
 
 
 def assert_round_trip(spark, path: str, texts: list[str | None]) -> None:
-    codec, encoding = ByteBpe(spark, path), reference_encoding(path)
+    codec, encoding = ByteBpe(spark, path), tiktoken_encoding(path)
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "ids", "decoded")
     rows = codec.decode(codec.encode(docs)).collect()
     assert [row.text for row in rows] == texts

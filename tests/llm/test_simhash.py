@@ -1,39 +1,17 @@
 from __future__ import annotations
 
 import random
-import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from refinery.llm.simhash import covering_masks, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from refinery.session import local_frame
-from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, components, documents, near_pairs, plain_fingerprint, prose, with_clashes
 from tests.support import assert_same_rows
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
-    shingles = [" ".join(words[first : first + 4]) for first in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def components(nodes, edges) -> dict:
-    groups = {node: {node} for node in nodes}
-    for a, b in edges:
-        if groups[a] is not groups[b]:
-            joined = groups[a] | groups[b]
-            groups.update(dict.fromkeys(joined, joined))
-    return groups
-
-
-def near_pairs(prints, radius: int):
-    return ((a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= radius)
-
-
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     words, drifting = prose(1, 400).split(), []
