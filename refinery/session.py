@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import Context
 from datetime import datetime
 from functools import reduce
 from typing import TypeVar
@@ -72,7 +73,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refinery-"))
+        # In a context of its own the folder lasts as long as the application, whichever scope asks first.
+        parent = Context().run(files.make_temporary_folder, spark, tempfile.gettempdir(), "refinery")
+        spark.sparkContext.setCheckpointDir(parent)
         root = spark.sparkContext.getCheckpointDir()
     return files.make_temporary_folder(spark, root, f"refinery-{purpose}")
 
