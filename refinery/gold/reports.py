@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import UNKNOWN, fold_code, fold_key
 from refinery.gold.customers import with_country
-from refinery.gold.products import ruling_versions, with_category, with_version
+from refinery.gold.products import ruling_versions, skew_of_lines, with_category, with_version
 from refinery.operators.filters import where_computed
 from refinery.operators.joins import Skew, lookup
 from refinery.operators.ranking import with_rank
@@ -43,8 +43,9 @@ def sales_cube(
     periods = with_category(ruling_versions(products), categories).withColumn("category", fold_code("cat"))
     countries = customer_countries(customers, locations).withColumn("customer", F.col("sls_cust_id"))
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
-    lines = with_version(lines, periods, ["category"])
-    lines = lookup(lines, countries, ["sls_cust_id"], skew=Skew(sales, ["sls_cust_id"]))
+    skew = skew_of_lines(sales)
+    lines = with_version(lines, periods, ["category"], skew=skew)
+    lines = lookup(lines, countries, ["sls_cust_id"], skew=skew)
     lines = lines.withColumns({"order_year": F.year("sls_order_dt"), "order": fold_key("sls_ord_num")})
     return _cube(lines.fillna(UNKNOWN_LABEL, ["country", "category"]))
 

@@ -28,20 +28,30 @@ def slot_of(*keys: Column | str) -> Column:
 
 
 class Skew:
-    """Where the hot keys of a table are. This takes one pass over its keys, made only when first needed."""
+    """Where the hot keys of a table are, for one or more sets of key columns.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    This takes a single pass over those columns, made only when first needed.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
         self._rows = rows
-        self._keys = keys
+        self._key_sets = key_sets
+
+    def within(self, join_keys: Sequence[str]) -> tuple[Sequence[str], DataFrame]:
+        """The measured keys that are among `join_keys`, and their hot slots.
+
+        Those have more than one `MAX_PIECES`-th of the rows, and come with the number of pieces to cut each into.
+        """
+        number, keys = next((number, keys) for number, keys in enumerate(self._key_sets) if {*keys} <= {*join_keys})
+        counts = {load["slot"]: load["count"] for load in self._loads if load["key_set"] == number}
+        piece = max(sum(counts.values()) / MAX_PIECES, 1)
+        hot = [(slot, math.ceil(count / piece)) for slot, count in counts.items() if count > piece]
+        return keys, local_frame(self._rows.sparkSession, hot, "slot bigint, pieces bigint")
 
     @cached_property
-    def hot_slots(self) -> DataFrame:
-        """The slots with more than one `MAX_PIECES`-th of the rows, and into how many pieces to cut each."""
-        loads = self._rows.groupBy(slot_of(*self._keys).alias("slot")).count().toArrow()
-        slots, counts = loads["slot"].to_pylist(), loads["count"].to_pylist()
-        piece = max(sum(counts) / MAX_PIECES, 1)
-        hot = [(slot, math.ceil(count / piece)) for slot, count in zip(slots, counts) if count > piece]
-        return local_frame(self._rows.sparkSession, hot, "_slot bigint, _pieces bigint")
+    def _loads(self) -> list[dict]:
+        slots = F.posexplode(F.array(*(slot_of(*keys) for keys in self._key_sets))).alias("key_set", "slot")
+        return self._rows.select(slots).groupBy("key_set", "slot").count().toArrow().to_pylist()
 
 
 def lookup(
@@ -78,9 +88,10 @@ def lookup(
     if small:
         dimension = F.broadcast(dimension)
     else:
-        hot_slots = (skew or Skew(facts, keys)).hot_slots
-        facts = _with_one_salt(facts, keys, hot_slots, salt)
-        dimension = _with_every_salt(dimension, their_keys, hot_slots, their_salt)
+        measured, hot_slots = (skew or Skew(facts, keys)).within(keys)
+        their_measured = [their_keys[keys.index(key)] for key in measured]
+        facts = _with_one_salt(facts, measured, hot_slots, salt)
+        dimension = _with_every_salt(dimension, their_measured, hot_slots, their_salt)
         tests.append(F.col(salt) == F.col(their_salt))
     joined = facts.join(dimension, reduce(operator.and_, tests), how)
     return joined.drop(*their_keys, salt, their_salt)

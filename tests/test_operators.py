@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from refinery.operators.components import connected_components
 from refinery.operators.copies import repeat_rows, sample_per_group
-from refinery.operators.joins import lookup
+from refinery.operators.joins import lookup, sized, sparse_lookup
 from refinery.operators.ranking import lower_medians, number_rows, with_rank
 from refinery.operators.similarity import similar_pairs
 from refinery.operators.timelines import lookup_as_of, overlap_runs, timeline
 from refinery.operators.versions import with_validity_end
-from refinery.session import local_frame, settings
+from refinery.session import local_frame, materialize, settings
 from tests.support import assert_same_rows, bag, physical_plan
 
 
@@ -191,3 +191,21 @@ def test_each_copy_has_the_same_chance_as_a_single_row(spark):
     half_copies = spark.range(40_000).selectExpr("id div 40 AS key", "greatest(id % 40 - 19, 0) AS value")
     drawn = Counter(row.value == 0 for row in sample_per_group(half_copies, ["key"], 4).collect())
     assert drawn[True] / drawn.total() == pytest.approx(0.5, abs=0.03)
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_sieve_that_passes_strangers_still_gives_the_exact_join(spark, no_broadcast, monkeypatch, how, nulls_match):
+    monkeypatch.setattr("refinery.operators.joins.MAX_SIEVE_WORDS", 2)
+    values, wanted = [None, *range(300), *[7] * 100], [None, *range(0, 300, 7)]
+    stored, few = local_frame(spark, zip(values), "key bigint"), local_frame(spark, zip(wanted), "key int")
+    matching = set(wanted if nulls_match else wanted[1:])
+    expected = [(value,) for value in values if (value in matching) == (how == "left_semi")]
+    assert_same_rows(sparse_lookup(stored, few, ["key"], how, nulls_match=nulls_match), expected)
+
+
+def test_a_projection_of_a_large_stored_table_is_not_copied_to_learn_its_size(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        projection = materialize(spark.range(9)).selectExpr("id + 1 AS key")
+        filtered = projection.where("key > 3")
+        assert sized(projection) is projection and sized(filtered) is not filtered

@@ -88,7 +88,7 @@ def test_the_base_is_never_shuffled_and_only_touched_files_are_rewritten(spark,
     for version, ids in enumerate([spark.range(0, 2), spark.range(1, 4)], start=1):
         table.upsert(ids.selectExpr("md5(string(id)) AS item", f"-{version}L AS units"), version)
         assert table.read().agg(F.count("item"), F.min("units")).first() == (40_000, -version)
-    assert shuffled_bytes(spark) - before < 50_000
+    assert 0 < shuffled_bytes(spark) - before < 50_000
 
     assert "Join" not in physical_plan(table.read()) and len(base & set(table.read().inputFiles())) == 3
     assert_same_rows(table.read().where("units < 5").select("units"), [(-1,), (-2,), (-2,), (-2,), (4,)])
