@@ -1,7 +1,7 @@
 """Erase customers from every table that describes them, and keep their sales without a customer.
 
 A table's remaining rows are first stored beside it, then written over it and all its past versions. A run that stops
-in between is completed by the next. The raw customers go last, because only they tell which keys are to be erased.
+in between is completed by the next. The customers' records go last, because they tell which keys are to be erased.
 
 Text that no id can be read from is beyond this job: rejected lines, and a stream's own state.
 """
@@ -18,7 +18,7 @@ from refinery.functions.text import fold_code, null_if_empty, strip_prefix
 from refinery.model import Table
 from refinery.operators.joins import lookup, sparse_lookup
 from refinery.plans.cleansing import ERP_ID_PREFIX, location_rules
-from refinery.session import local_frame, materialize, run_together
+from refinery.session import local_frame, materialize, run_together, union_all
 from refinery.sources.warehouse import Warehouse
 
 _REPORT = "layer string, table_name string, n_deleted bigint, n_blanked bigint, row_count bigint"
@@ -29,7 +29,7 @@ _STAGED = "erasing_"
 def erase_customers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     """Erase the customers in column `cst_id` of `ids`, and report what that did to each stored table.
 
-    Rows go if they have such an id, or a key that in the raw table only such ids have. Keys compare ignoring case
+    Rows go if they have such an id, or a key that only such ids have in the CRM. Keys compare ignoring case
     and outer spaces. Users' own tables are treated like the declared ones, by the names of their columns. Master
     records blend several customers, so they are dropped and must be built again.
     """
@@ -37,7 +37,8 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     for table in tables:
         _finish(warehouse, table)
     ids = materialize(ids.select(F.col("cst_id").cast("bigint")).dropna().distinct())
-    keys = materialize(_keys_of_only(warehouse.read(model.RAW_CUSTOMERS), ids))
+    records = [model.RAW_CUSTOMERS, *filter(warehouse.exists, (model.MERGED_CUSTOMERS, model.LIVE_CUSTOMERS))]
+    keys = materialize(_keys_of_only(union_all(map(warehouse.read, records)), ids))
 
     has_masters = warehouse.exists(model.MASTER_IDS)
     if has_masters and not sparse_lookup(warehouse.read(model.MASTER_IDS), ids, ["cst_id"]).isEmpty():
@@ -45,8 +46,8 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
         warehouse.drop(model.MASTER_IDS)
 
     erase = partial(_erase_from, warehouse, ids, keys)
-    others = [partial(erase, table) for table in tables if table != model.RAW_CUSTOMERS and warehouse.exists(table)]
-    return local_frame(warehouse.spark, [*run_together(warehouse.spark, others), erase(model.RAW_CUSTOMERS)], _REPORT)
+    others = [partial(erase, table) for table in tables if table not in records and warehouse.exists(table)]
+    return local_frame(warehouse.spark, [*run_together(warehouse.spark, others), *map(erase, records)], _REPORT)
 
 
 def purged_ids(raw: DataFrame, next_raw: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def _comparable(key: Column) -> Column:
     return null_if_empty(fold_code(key)).alias("_key")
 
 
-def _keys_of_only(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    holders = raw.select("cst_id", _comparable(F.col("cst_key"))).dropna()
+def _keys_of_only(records: DataFrame, ids: DataFrame) -> DataFrame:
+    holders = records.select("cst_id", _comparable(F.col("cst_key"))).dropna()
     theirs = materialize(sparse_lookup(holders, ids, ["cst_id"]).select("_key").distinct())
     shared = lookup(sparse_lookup(holders, theirs, ["_key"]), ids, ["cst_id"], "left_anti").select("_key").distinct()
     return theirs.join(shared, "_key", "left_anti")
