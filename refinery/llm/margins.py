@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -10,6 +10,7 @@ import numpy as np
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 TOLERANCE = 1e-5
+BLOCK_ROWS = 2048
 
 
 def squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,23 +32,28 @@ def fit_linear(
     features: np.ndarray, is_positive: np.ndarray, costs: np.ndarray, loss: Loss
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half the squared weights plus each example's cost times its loss."""
-    signed = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signed[~is_positive] *= -1
+    signs = np.where(is_positive, 1, -1).astype(np.float32)
     # The bias is all but free; its small penalty keeps each step solvable.
     ridge = np.append(np.ones(features.shape[1]), 1e-3)
 
+    def blocks(point: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Signed examples with their weighted losses, slopes and curvatures, a block at a time to save memory."""
+        for part in (slice(first, first + BLOCK_ROWS) for first in range(0, len(features), BLOCK_ROWS)):
+            signed = np.column_stack([features[part] * signs[part, None], signs[part]])
+            yield signed, *(costs[part] * values for values in loss(signed @ point.astype(signed.dtype)))
+
     def objective(point: np.ndarray) -> float:
-        return ridge @ point**2 / 2 + costs @ loss(signed @ point.astype(signed.dtype))[0]
+        return ridge @ point**2 / 2 + sum(losses.sum() for _, losses, _, _ in blocks(point))
 
     point = np.zeros(len(ridge))
     before, after = np.inf, objective(point)
     while before - after > TOLERANCE * after:
-        _, slopes, curvatures = loss(signed @ point.astype(signed.dtype))
-        gradient = ridge * point + (costs * slopes).astype(signed.dtype) @ signed
-        bent = curvatures > 0
-        scaled = signed[bent]
-        scaled *= np.sqrt(costs * curvatures)[bent, None]
-        step = np.linalg.solve(np.diag(ridge) + scaled.T @ scaled, gradient)
+        gradient, hessian = ridge * point, np.diag(ridge)
+        for signed, _, slopes, curvatures in blocks(point):
+            gradient += slopes.astype(signed.dtype) @ signed
+            bent = (signed * np.sqrt(curvatures, dtype=signed.dtype)[:, None])[curvatures > 0]
+            hessian += bent.T @ bent
+        step = np.linalg.solve(hessian, gradient)
         before = after
         while (after := objective(point - step)) > before:
             step /= 2

@@ -119,7 +119,7 @@ def fit_toxicity(
     At most `max_texts_per_label` of each label are used, chosen by a hash of the id. Every sentence of a clean text
     is clean; which sentences make a text toxic is found by turns with the machine, as in Andrews et al., "Support
     Vector Machines for Multiple-Instance Learning" (2002). Spark finds the landmarks and each text's worst
-    sentences, and only their kernel sums come back to be solved.
+    sentences, and only their Nyström features come back to be solved.
 
     Null ids and labels other than 0 and 1 are ignored. An id with both labels is toxic, and one with several texts
     is represented by the first in sort order. Without both labels there is nothing to learn, and all scores are 0.
@@ -134,11 +134,13 @@ def fit_toxicity(
     machine = _FirstGuess((*suspects, *foils), suspicion, -1.0)
     whitening = SubsequenceKernel(machine.landmarks).whitening()
 
-    features, is_toxic, costs = np.empty((0, whitening.shape[1]), np.float32), np.empty(0, bool), np.empty(0)
+    features, is_toxic, costs = np.empty((0, whitening.shape[1]), np.float16), np.empty(0, bool), np.empty(0)
     for _ in range(MINING_PASSES):
-        mined = _mine_sentences(sample, machine).toArrow().sort_by([("id", "ascending"), ("place", "ascending")])
+        mined = _mine_sentences(sample, machine, whitening).toArrow()
+        mined = mined.sort_by([("id", "ascending"), ("place", "ascending")])
+        found = bytes_of(mined["features"].combine_chunks())[0].view(np.float16).reshape(len(mined), features.shape[1])
         # The hard clean sentences of earlier passes stay, lest the machine forget them.
-        features = np.vstack([features[~is_toxic], _matrix(mined["sums"]) @ whitening])
+        features = np.vstack([features[~is_toxic], found])
         costs = np.append(costs[~is_toxic], cost * mined["cost"].to_numpy())
         is_toxic = np.append(is_toxic[~is_toxic], mined["is_toxic"].to_numpy())
         weights, bias = fit_linear(features, is_toxic, costs, squared_hinge)
@@ -204,10 +206,6 @@ def _unspaced(text_col: str) -> Column:
     return F.regexp_replace(text_of(text_col), _SPACING, "")
 
 
-def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
-    return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), len(rows[0]))
-
-
 def _sample(
     docs: DataFrame, labels: DataFrame, limit: int, id_col: str, text_col: str, label_col: str
 ) -> tuple[DataFrame, dict[bool, int]]:
@@ -250,8 +248,11 @@ def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -
     return suspects, list(top(others, F.col("likeness") * F.sqrt("n_clean"), n_landmarks - len(suspects)))
 
 
-def _mine_sentences(sample: DataFrame, machine: SentenceMachine) -> DataFrame:
-    """The kernel sums of each text's worst sentences, and of disguised copies of the toxic ones."""
+def _mine_sentences(sample: DataFrame, machine: SentenceMachine, whitening: np.ndarray) -> DataFrame:
+    """The features, in half precision, of each text's worst sentences and of disguised copies of the toxic ones."""
+
+    def features(kernel_sums: np.ndarray) -> list[bytes]:
+        return [row.tobytes() for row in (kernel_sums @ whitening).astype(np.float16)]
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         judge = _Judge(machine)
@@ -270,15 +271,15 @@ def _mine_sentences(sample: DataFrame, machine: SentenceMachine) -> DataFrame:
                 letters, bounds = sentences.letters_in(chosen)
                 rows = judge.kernel(letters)
                 sums = np.add.reduceat(rows, bounds[:-1])
-                yield ids, places, is_toxic, np.ones(len(ids)), list(sums)
+                yield ids, places, is_toxic, np.ones(len(ids)), features(sums)
 
                 word_margins = machine.word_margins(letters, judge.kernel)
                 culprits = np.array([first + word_margins[first:end].argmax() for first, end in pairwise(bounds)])
                 disguised = map(_disguise, letters.take(culprits).to_pylist(), (ids ^ places).tolist())
                 sums = (sums - rows[culprits] + judge.kernel(pa.array(disguised)))[is_toxic]
-                yield ids[is_toxic], ~places[is_toxic], is_toxic[is_toxic], [DISGUISE_COST] * len(sums), list(sums)
+                yield ids[is_toxic], ~places[is_toxic], is_toxic[is_toxic], [DISGUISE_COST] * len(sums), features(sums)
 
-    return map_batches(sample, "id long, place long, is_toxic boolean, cost double, sums array<float>", mine)
+    return map_batches(sample, "id long, place long, is_toxic boolean, cost double, features binary", mine)
 
 
 def _disguise(word: str, seed: int) -> str:
@@ -298,7 +299,7 @@ def _calibrate(sample: DataFrame, machine: SentenceMachine, stands_for: dict[boo
     found = annotate(sample, F.col("text"), "evidence array<double>", gather).drop("text").toArrow().sort_by("id")
     is_toxic = found["is_toxic"].to_numpy()
     costs = np.where(is_toxic, stands_for[True], stands_for[False])
-    evidence, costs = _matrix(found["evidence"]), costs / costs.mean()
+    evidence, costs = np.stack(found["evidence"].to_numpy()), costs / costs.mean()
     slopes, intercept = fit_linear(evidence, is_toxic, costs, logistic)
     if slopes[-1] > 0:
         # Length may excuse a text but never accuse it, or any clean text would be toxic if only it were long enough.
