@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from refinery.llm.batches import annotate, map_batches, text_of, unused_name
 from refinery.operators.components import connected_components
-from refinery.operators.joins import lookup
+from refinery.operators.joins import lookup, sparse_lookup
 from refinery.session import materialize, union_all
 
 BITS = 64
@@ -92,18 +92,19 @@ def drop_near_duplicates(
     """
     prints = _fingerprints(docs, shingle_words, id_col, text_col)
     keys = id_key, hash_key = unused_name(docs, "id"), unused_name(docs, "text_hash")
-    copies = unused_name(docs, "copies")
-    winners = materialize(
+    is_first = F.expr("doc_id <=> first.doc_id AND text_hash = first.text_hash").alias("is_first")
+    # Only the rows that go, and the exact repeats of a row that stays, need to be looked at.
+    surplus = materialize(
         _with_groups(prints, radius, bucket_limit)
-        .where("doc_id <=> first.doc_id AND text_hash = first.text_hash")
-        .groupBy(F.col("doc_id").alias(id_key), F.col("text_hash").alias(hash_key))
-        .agg(F.count("*").alias(copies))
+        .groupBy(F.col("doc_id").alias(id_key), F.col("text_hash").alias(hash_key), is_first)
+        .count()
+        .where("NOT is_first OR count > 1")
     )
     keyed = docs.withColumns({id_key: F.col(id_col).cast("long"), hash_key: F.xxhash64(text_of(text_col))})
-    kept = lookup(keyed, winners.where(F.col(copies) == 1), keys, "left_semi", nulls_match=True)
-    repeated = winners.where(F.col(copies) > 1)
+    kept = sparse_lookup(keyed, surplus.select(*keys), keys, "left_anti", nulls_match=True)
+    repeated = surplus.where("is_first").select(*keys)
     if not repeated.isEmpty():
-        kept = kept.union(lookup(keyed, repeated, keys, "left_semi", nulls_match=True).dropDuplicates(list(keys)))
+        kept = kept.union(sparse_lookup(keyed, repeated, keys, nulls_match=True).dropDuplicates(list(keys)))
     return kept.drop(*keys)
 
 
