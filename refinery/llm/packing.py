@@ -25,7 +25,7 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens lon
 
 # A sequence id is a partition's number times `IDS_PER_PARTITION`, plus a count. Merged leftovers count from the middle.
 IDS_PER_PARTITION = 2**33
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 4
 
 
 class Piece(NamedTuple):
