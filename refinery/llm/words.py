@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from refinery.llm.batches import bytes_of, from_bytes, slices
 
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 64 * 2**20
 STEP_BYTES = 2**13
 
 # What Python needs for a word in a dictionary, beside its letters.
