@@ -7,7 +7,7 @@ Hashing without False Negatives" (2016).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import cycle, pairwise, repeat
+from itertools import batched, cycle, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ BITS = 64
 SEED = 42
 MAX_RADIUS = 7
 BUCKET_LIMIT = 2**15
+EDGES_PER_BATCH = 2**17
 
 _BUCKET = ["mask", "masked"]
 
@@ -131,9 +132,9 @@ def link_fingerprints(prints: DataFrame, radius: int, bucket_limit: int = BUCKET
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             members, bounds = batch["members"].values.to_numpy(), batch["members"].offsets.to_pylist()
-            edges = {edge for first, end in pairwise(bounds) for edge in _spanning_forest(members[first:end], radius)}
-            if edges:
-                yield list(zip(*edges))
+            edges = (edge for first, end in pairwise(bounds) for edge in _spanning_forest(members[first:end], radius))
+            for some in batched(edges, EDGES_PER_BATCH):
+                yield list(zip(*set(some)))
 
     return map_batches(union_all(buckets), "high long, low long", link)
 
