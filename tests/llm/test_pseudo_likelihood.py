@@ -69,8 +69,10 @@ def test_the_gradient_equals_finite_differences(network):
         return -WindowNetwork(SHAPE, weights).log_probabilities(stream).sum(dtype=np.float64)
 
     steps = np.eye(len(network.weights)) * 1e-3
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-3 for step in steps]
-    assert network.gradient(*batch) * RUN_LENGTH * RUNS_PER_BATCH == pytest.approx(slopes, abs=0.02)
+    here, gradient = loss(network.weights), network.gradient(*batch) * RUN_LENGTH * RUNS_PER_BATCH
+    # A step to one side may cross the kink of a rectifier, so it is enough that the other side agrees.
+    slopes = np.array([[side * (loss(network.weights + side * step) - here) for step in steps] for side in (1, -1)])
+    assert np.abs(slopes / 1e-3 - gradient).min(axis=0).max() < 0.02
 
 
 def test_scores_equal_a_plain_sum_over_exact_counts(spark, corpus, model):
