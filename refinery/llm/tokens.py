@@ -24,6 +24,8 @@ from refinery.llm.words import WordMemo, cut_words, word_ends
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 WORDS_PER_CALL = 64
+# New words are most of the cost of tokenizing, so more of them are remembered than elsewhere.
+MEMO_BYTES = 96 * 2**20
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -57,7 +59,7 @@ def word_wise(encode_texts: Callable[[list[str]], Iterable[list[int]]], token_by
         ids = np.fromiter(chain.from_iterable(encode_texts(strung)), ID_TYPE)
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), bounds).astype(np.int32), ids)
 
-    memo = WordMemo(encode_words)
+    memo = WordMemo(encode_words, MEMO_BYTES)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_bounds = cut_words(texts)

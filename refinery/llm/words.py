@@ -62,15 +62,16 @@ def extend_hash(hashes: np.ndarray | int, points: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Calls a function of words for new words only. The answers never depend on what is remembered.
 
-    It starts afresh once its words and answers take more than `MEMO_BYTES`.
+    It starts afresh once its words and answers take more than `max_bytes`, by default `MEMO_BYTES`.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int | None = None):
         self._compute = compute
+        self._max_bytes = max_bytes
         self._forget()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._word_bytes + self._answers.nbytes > MEMO_BYTES:
+        if self._word_bytes + self._answers.nbytes > (self._max_bytes or MEMO_BYTES):
             self._forget()
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
