@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from refinery.llm.batches import bytes_of, from_bytes, slices
+from refinery.llm.batches import bytes_of, from_bytes, run_positions, run_sums, slices
 
 MEMO_BYTES = 64 * 2**20
 STEP_BYTES = 2**13
 
-# What Python needs for a word in a dictionary, beside its letters.
-_ENTRY_BYTES = 112
+# A word's hash is a sum of random numbers, one for each byte at its place. The places repeat in longer words.
+_HASHED_PLACES = 32
+_BYTE_HASHES = np.random.default_rng(0).integers(2**32, size=_HASHED_PLACES * 256, dtype=np.uint32)
 # The last two UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 
@@ -62,7 +61,9 @@ def extend_hash(hashes: np.ndarray | int, points: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Calls a function of words for new words only. The answers never depend on what is remembered.
 
-    It starts afresh once its words and answers take more than `max_bytes`, by default `MEMO_BYTES`.
+    A word's hash leads to a slot, which holds the place of the last word stored there. The two are compared, so a
+    collision only costs a second call. The memo starts afresh once it needs more than `max_bytes`, by default
+    `MEMO_BYTES`: a quarter for the slots, and the rest for the words and answers, which exist twice while they grow.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int | None = None):
@@ -71,18 +72,31 @@ class WordMemo:
         self._forget()
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._word_bytes + self._answers.nbytes > (self._max_bytes or MEMO_BYTES):
+        if self._places.nbytes + 2 * (self._words.nbytes + self._answers.nbytes) > self._limit:
             self._forget()
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.__getitem__, distinct), np.int32, len(distinct))
-        new = encoded.dictionary.filter(places >= len(self._answers))
-        computed = [self._compute(new[part]) for part in slices(new, STEP_BYTES)]
-        self._answers = pa.concat_arrays([self._answers, *computed])
-        self._word_bytes += new.nbytes + _ENTRY_BYTES * len(new)
+        encoded = words.cast(pa.string()).dictionary_encode()
+        slots = _word_hashes(encoded.dictionary) % len(self._places)
+        places = self._places.take(slots)
+        is_new = pc.not_equal(self._words.take(places), encoded.dictionary).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new = encoded.dictionary.filter(is_new)
+            computed = [self._compute(new[part]) for part in slices(new, STEP_BYTES)]
+            places[is_new] = self._places[slots[is_new]] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._answers = pa.concat_arrays([self._answers, *computed])
         return self._answers.take(places).take(encoded.indices)
 
+    @property
+    def _limit(self) -> int:
+        return self._max_bytes or MEMO_BYTES
+
     def _forget(self) -> None:
-        self._places = defaultdict(count(1).__next__, {" ": 0})
-        self._answers = self._compute(pa.array([" "]))
-        self._word_bytes = 0
+        self._places = np.zeros(self._limit // 16 + 1, np.int32)
+        self._words = pa.array([" "])
+        self._answers = self._compute(self._words)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, bounds = bytes_of(words)
+    places = run_positions(np.zeros(len(words), np.int64), np.diff(bounds)) & _HASHED_PLACES - 1
+    return run_sums(_BYTE_HASHES.take(places << 8 | data), bounds)

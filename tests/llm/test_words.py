@@ -55,6 +55,14 @@ def test_a_memo_computes_each_word_once_until_it_is_full(monkeypatch):
     assert asked.count("c") == 2
 
 
+@given(st.lists(st.lists(st.text("ab é", max_size=3) | st.text(min_size=40), max_size=30)), st.sampled_from([1, 2000]))
+@settings(deadline=None)
+def test_words_that_share_a_slot_of_the_memo_get_their_own_answers(calls, max_bytes):
+    memo = words.WordMemo(pc.utf8_reverse, max_bytes)
+    for asked in calls * 2:
+        assert memo(pa.array(asked, pa.string())).to_pylist() == [word[::-1] for word in asked]
+
+
 def test_slices_are_bounded_but_never_cut_a_value():
     values = pa.array(["aaa", "bbb", "c" * 20, "", "d"])
     assert [values[part].to_pylist() for part in slices(values, 5)] == [["aaa", "bbb"], ["c" * 20], ["", "d"]]
