@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from refinery.functions.text import UNKNOWN, fold_code, null_if_empty
 from refinery.identity.duplicates import PERSON, with_person
 from refinery.operators.joins import Skew, lookup
-from refinery.operators.similarity import shortened_pairs, similar_pairs
+from refinery.operators.similarity import shortened_pairs, similar_pairs, within_one_edit
 from refinery.session import local_frame, materialize, run_together, union_all
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
@@ -40,6 +40,8 @@ BLOCKS = (
     (("key",), ("last_name", "first_name")),
     (("first_name", "last_name", "country"), ("birth_date", "gender")),
 )
+# Profiles that agree in one of these are compared whatever else they hold, so one name may differ wholly.
+OPEN_BLOCKS = tuple((anchor, name) for anchor in ("birth_date", "key") for name in NAMES)
 
 SMOOTHING = 0.5
 MAX_ITERATIONS = 200
@@ -94,10 +96,17 @@ def learn_matching(profiles: DataFrame) -> tuple[MatchModel, DataFrame]:
 
 def _comparable(profiles: DataFrame) -> DataFrame:
     labels = {name: F.when(F.col(name) != UNKNOWN, F.upper(name)) for name in ("gender", "country")}
+    profiles = profiles.withColumns({name: _bare(name) for name in ("cst_firstname", "cst_lastname")})
     people = with_person(profiles).withColumns({"key": null_if_empty(fold_code("cst_key")), **labels})
     return people.select("cst_id", *(F.col(field).cast("string") for field in FIELDS))
 
 
+def _bare(name: str) -> Column:
+    """A name without quotes or padding, and with one plain space between its parts. Apostrophes inside it stay."""
+    spaced = F.regexp_replace(F.regexp_replace(name, '["“”„«»]', ""), r"[\h\v]+", " ")
+    return F.btrim(spaced, F.lit(" '‘’"))
+
+
 def _grouped(people: DataFrame) -> DataFrame:
     """Add `group_id`, the first id with the same `PROFILE`, and `record_id`, the first of those with the same key too.
 
@@ -115,8 +124,8 @@ def _grouped(people: DataFrame) -> DataFrame:
 def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of ids: all pairs of different profiles in any block, and each member of a group with its first.
 
-    Members of a group differ in their keys at most, so any other pair would repeat one of these comparisons. Blocks
-    go by edits and beginnings of distinct spellings, so a profile has few partners however common its values are.
+    Members of a group differ in their keys at most, so any other pair would repeat one of these comparisons. `BLOCKS`
+    go by edits and beginnings of distinct spellings, so there a profile has few partners however common its values are.
     """
     memberships = people.selectExpr("stack(2, cst_id, record_id, record_id, group_id) AS (one, other)")
     entries = [
@@ -133,7 +142,7 @@ def _candidates(people: DataFrame) -> DataFrame:
     alike = union_all(
         [
             shared,
-            similar_pairs(spellings, ["block"], ["major", "minor"]),
+            similar_pairs(spellings, ["block"], ["major", "minor"], swaps=True),
             shortened_pairs(spellings, ["block", "major"], "minor"),
             shortened_pairs(spellings, ["block", "minor"], "major"),
         ]
@@ -142,10 +151,24 @@ def _candidates(people: DataFrame) -> DataFrame:
     for side, name in (("a", "one"), ("b", "other")):
         ids = placed.select(spelling.alias(side), F.col("id").alias(name))
         pairs = lookup(pairs, ids, [side], skew=Skew(alike, [side]))
-    pairs = pairs.select("one", "other").union(memberships).where("one != other")
+    pairs = union_all([pairs.select("one", "other"), _open_pairs(people), memberships]).where("one != other")
     return pairs.selectExpr("least(one, other) AS cst_id_a", "greatest(one, other) AS cst_id_b").distinct()
 
 
+def _open_pairs(people: DataFrame) -> DataFrame:
+    """All pairs of different profiles in each of `OPEN_BLOCKS`, however many it holds."""
+    entries = [
+        F.struct(
+            F.when(F.concat(*equal).isNotNull(), F.array(F.lit(str(number)), *equal)).alias("block"),
+            F.col("record_id" if "key" in equal else "group_id").alias("one"),
+        )
+        for number, equal in enumerate(OPEN_BLOCKS)
+    ]
+    placed = materialize(people.select(F.inline(F.array(*entries))).where("block IS NOT NULL").distinct())
+    others = placed.withColumnRenamed("one", "other")
+    return lookup(placed, others, ["block"], "inner", condition=F.expr("one < other")).select("one", "other")
+
+
 def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     ids = pairs = materialize(pairs)
     for side in ("a", "b"):
@@ -159,7 +182,7 @@ def _level(field: str) -> Column:
     a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
     level = F.when(a == b, SAME)
     if field in NAMES:
-        level = level.when(F.levenshtein(a, b) == 1, CLOSE)
+        level = level.when(F.expr(within_one_edit(f"a.{field}", f"b.{field}", swaps=True)), CLOSE)
     level = level.when(a != b, DIFFERENT)
     return F.when(F.expr("a.key = b.key"), None).otherwise(level) if field in KEYED_FIELDS else level
 
@@ -168,7 +191,7 @@ def _chances_if_two(people: DataFrame) -> Chances:
     """The share of all pairs of customers at each level, from value counts rather than from pairs."""
     values = people.unpivot([], list(FIELDS), "field", "value").dropna().groupBy("field", "value").count()
     same = values.groupBy("field").agg(F.sum("count"), F.expr("sum(double(count) * (count - 1) / 2)"))
-    close = similar_pairs(values.where(F.col("field").isin(*NAMES)), ["field"], ["value"])
+    close = similar_pairs(values.where(F.col("field").isin(*NAMES)), ["field"], ["value"], swaps=True)
     n_close = dict(close.groupBy("a.field").agg(F.expr("sum(double(a.count) * b.count)")).collect())
 
     n_pairs = defaultdict(float)

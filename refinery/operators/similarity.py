@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 from refinery.operators.joins import lookup
 
 
-def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str]) -> DataFrame:
+def within_one_edit(a: str, b: str, swaps: bool = False) -> str:
+    """An SQL condition on two text columns. With `swaps`, exchanging two neighbouring characters is one edit too."""
+    plain = f"levenshtein({a}, {b}) <= 1"
+    swapped = f"concat(left({a}, place - 1), reverse(substring({a}, place, 2)), substring({a}, place + 2))"
+    return f"({plain} OR exists(sequence(1, length({a})), place -> {swapped} = {b}))" if swaps else plain
+
+
+def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str], swaps: bool = False) -> DataFrame:
     """Pairs of rows, as structs `a` and `b`, that agree in `equal` and are within one edit in each of `close`.
 
     `values` must be distinct and non-null in those columns. Each pair of different rows comes once.
     Name the most varied of `close` first: rows that it leaves without a partner are not expanded further.
+    `swaps` is as in `within_one_edit`; such texts share a deletion too.
     """
     signed = values.select(F.struct("*").alias("row"), F.xxhash64(*equal).alias("signature"))
     for column in close[:-1]:
@@ -32,7 +40,8 @@ def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str])
     others = signed.withColumnRenamed("row", "b").hint("merge")
     candidates = signed.withColumnRenamed("row", "a").join(others, "signature")
     # Signatures are hashes, and a deletion can be shared across two edits, so every match is verified.
-    tests = [f"a.{name} = b.{name}" for name in equal] + [f"levenshtein(a.{name}, b.{name}) <= 1" for name in close]
+    tests = [f"a.{name} = b.{name}" for name in equal]
+    tests += [within_one_edit(f"a.{name}", f"b.{name}", swaps) for name in close]
     return candidates.where(" AND ".join(["a < b", *tests])).select("a", "b").distinct()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery import Snapshot, model
 from refinery.identity.matching import learn_matching
+from refinery.identity.queries import learn_customer_matching
 from refinery.learning import queries
 from refinery.learning.products import estimate_costs, predict_lines
 from refinery.learning.segments import segment_customers
@@ -164,6 +165,9 @@ def test_likely_pairs_do_not_depend_on_a_strangers_id_and_namesakes_share_a_grou
         [
             (1, 2, 1, 1, "same"),
             (1, 3, 1, 1, "same"),
+            (4, 5, 4, 5, "different"),
+            (4, 6, 4, 6, "different"),
+            (4, 7, 4, 7, "different"),
             (5, 6, 5, 6, "different"),
             (5, 7, 5, 7, "close"),
             (6, 7, 6, 7, "different"),
@@ -181,14 +185,39 @@ def test_likely_pairs_do_not_depend_on_a_strangers_id_and_namesakes_share_a_grou
     assert weights["first_name", "same"].weight > 0 > weights["last_name", "different"].weight
 
 
-def test_pairs_stay_linear_when_one_profile_and_one_key_each_hold_a_third(spark):
+def test_pairs_stay_linear_in_a_hot_profile_and_a_hot_key_unless_different_profiles_share_a_name(spark):
     dice = random.Random(2)
     names = ["".join(dice.choices(string.ascii_lowercase, k=9)) for _ in range(1500)]
     rows = [
         [(n, "Ann", "Lee", name), (n, name, "Kim", "COUNTER"), (n, name, name, name)][n % 3]
         for n, name in enumerate(names)
     ]
-    assert learn_matching(people(spark, rows))[1].count() == 499
+    assert learn_matching(people(spark, rows))[1].count() == 499 + math.comb(500, 2)
+    unrelated = [(n, first, first[::-1] if key == "COUNTER" else last, key) for n, first, last, key in rows]
+    assert learn_matching(people(spark, unrelated))[1].count() == 499
+
+
+def test_one_name_may_differ_wholly_and_quotes_padding_and_swaps_are_seen_through(spark, no_broadcast):
+    # The names and their slips are made up for the test.
+    cases = [
+        (("Maria", "Okafor", "A"), ("Maria", "Lindqvist", "B"), ("same", "different")),
+        (("William", "Tanaka", "C"), ("Bill", "Tanaka", "D"), ("different", "same")),
+        (("Ines", "Duarte", "UNDATED1"), ("Ines", "Novak", "UNDATED1"), ("same", "different")),
+        (("Margaret", "Osei", "UNDATED2"), ("Peggy", "Osei", "UNDATED2"), ("different", "same")),
+        (("Brian", "Keller", "E"), ("Brain", "Kellre", "F"), ("close", "close")),
+        (('"Jo Ann"', "O'Hara\t", "G"), ("Jo\u00a0Ann", "\u00a0'O'Hara'", "H"), ("same", "same")),
+    ]
+    profiles = people(spark, [(2 * n + side, *case[side]) for n, case in enumerate(cases) for side in (0, 1)])
+    profiles = profiles.withColumn("birth_date", F.expr("if(cst_key LIKE 'UNDATED%', null, birth_date)"))
+    assert_same_rows(
+        learn_matching(profiles)[1].select("cst_id_a", "cst_id_b", "first_name", "last_name"),
+        [(2 * n, 2 * n + 1, *levels) for n, (_, _, levels) in enumerate(cases)],
+    )
+
+
+def test_double_sign_ups_with_quoted_or_padded_names_are_matches(spark, data_root):
+    found = {row[:2] for row in learn_customer_matching(spark, f"{data_root}/sf0.1").where("is_match").collect()}
+    assert found >= {(54779, 54874), (15985, 48569), (38262, 47900), (30888, 56845), (24289, 69141), (47690, 69803)}
 
 
 def test_a_rare_word_counts_among_thousands_of_commoner_ones(spark):
