@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood: the sum of each token's log-probability given both its sides.
 
 See Salazar et al., "Masked Language Model Scoring" (2020). The probability of a token is that of its class, from
-the window network, times the token's share of that class, from exact counts. So the vocabulary needs no limit:
-half of the classes are the commonest tokens, and the other half share all the rest by their last letters.
+the window network, times the token's share of that class between its two neighbours, from exact counts. So the
+vocabulary needs no limit: half of the classes are the commonest tokens, and the other half share all the rest by
+their last letters.
 
 A token is a run of ASCII punctuation, or a run of any other visible characters, with A to Z in lower case.
 """
@@ -42,8 +43,12 @@ ENDING_LETTERS = 2
 # each. Early spans are short, so that the tasks agree on what the hidden units mean before they work apart for long.
 TRAINING_SPANS = (0, 1, 4, 16)
 COUNTING_BYTES = 16 * 2**20
+COUNTS_PER_BATCH = 2**17
 WEIGHT_BLOCKS = 64
 
+# A rare token in a text, its two contexts, and how many counts in the corpus a surplus of one is worth in each.
+_RARE = {"token": "string", "before": "int", "after": "int", "before_worth": "float", "after_worth": "float"}
+
 _BLANK, _MARK, _LETTER = range(3)
 _KIND_OF_BYTE = np.full(256, _LETTER, np.uint8)
 _KIND_OF_BYTE[: ord(" ") + 1] = _BLANK
@@ -60,9 +65,13 @@ class Lexicon:
     endings: np.ndarray
     class_counts: np.ndarray
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def ranks_of(self, tokens: pa.Array) -> np.ndarray:
+        """The place of each token among the common ones, or -1."""
+        return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy().astype(np.int64)
+
+    def look_up(self, tokens: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The network input, the class and the count of each token. The count is 0 for one that is not common."""
-        ranks = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
+        ranks = self.ranks_of(tokens) if ranks is None else ranks
         is_rare = ranks < 0
         endings = np.append(self.endings, 0)[ranks]
         found = pc.utf8_slice_codeunits(tokens.filter(is_rare), -ENDING_LETTERS).dictionary_encode()
@@ -77,12 +86,51 @@ class Lexicon:
         return inputs, slots(self.shape.n_classes), np.append(self.counts, 0)[ranks]
 
 
+class _SparseArray:
+    """A long array of mostly zeros, kept as a bit for each cell and the values of the filled ones."""
+
+    def __init__(self, size: int, filled: pa.Table):
+        parts = [(part["cell"].to_numpy(), part["value"].to_numpy()) for part in filled.to_batches()]
+        self._bits = np.zeros(size // 32 + 1, np.int64)
+        for cells, _ in parts:
+            np.add.at(self._bits, cells >> 5, 1 << (cells & 31))
+        self._firsts = bounds_of(np.bitwise_count(self._bits))
+        self._values = np.zeros(len(filled) + 1, np.float32)
+        for cells, values in parts:
+            self._values[self._places(cells)] = values
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        return self._values.take(self._places(cells))
+
+    def _places(self, cells: np.ndarray) -> np.ndarray:
+        bits, own = self._bits.take(cells >> 5), 1 << (cells & 31)
+        return np.where(bits & own, self._firsts.take(cells >> 5) + np.bitwise_count(bits & (own - 1)), -1)
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """How context chooses a token within its class. A context is a side, with the class of the neighbour there.
+
+    In each context a token keeps its surplus, which is all its occurrences but one, so that none predicts itself. What
+    the tokens of a class give up, and one more, is `spare` and goes by their counts in the corpus: absolute
+    discounting (Ney et al., 1994). The shares that the two sides give are averaged.
+
+    `totals` and `spare` are by context and class. `surpluses` has a row of contexts for each common token, after an
+    empty one that serves the rare tokens.
+    """
+
+    totals: np.ndarray
+    spare: np.ndarray
+    surpluses: _SparseArray
+
+
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """The network's weights, the broadcast `Lexicon`, and a table of the other tokens that occurred more than once."""
+    """The network's weights, the broadcast `Lexicon` and `ContextCounts`, and a table of the other repeated tokens."""
 
     weights: np.ndarray
     lexicon: Broadcast
+    context_counts: Broadcast
     rare_counts: DataFrame
 
     def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,31 +142,41 @@ class MaskedLanguageModel:
         A null, empty or blank text has no tokens, a sum of 0 and a null perplexity. Rows with a null or repeated id
         are scored each by itself. Other columns are ignored, and an empty table gives an empty one.
         """
-        weights, shared = self.weights, self.lexicon
+        weights, shared, context_counts = self.weights, self.lexicon, self.context_counts
 
         def scorer() -> Callable[[pa.Array], Columns]:
-            lexicon = shared.value
+            lexicon, seen = shared.value, context_counts.value
             network = WindowNetwork(lexicon.shape, weights)
 
             def score(texts: pa.Array) -> Columns:
                 tokens, bounds = split_tokens(texts)
-                inputs, classes, counts = lexicon.look_up(tokens)
-                logs = np.log(np.maximum(counts, 1) / lexicon.class_counts[classes])
+                ranks = lexicon.ranks_of(tokens)
+                inputs, classes, counts = lexicon.look_up(tokens, ranks)
+                contexts = _contexts(classes, bounds, lexicon.shape)
+                cells = contexts * lexicon.shape.n_classes + classes
+                per_surplus = 0.5 / seen.totals.take(cells)
+                per_count = (per_surplus * seen.spare.take(cells)).sum(axis=0) / lexicon.class_counts[classes]
+                kept = (per_surplus * seen.surpluses.take((ranks + 1) * len(seen.totals) + contexts)).sum(axis=0)
+                logs = np.log(kept + per_count * np.maximum(counts, 1))
                 logs += network.log_probabilities(TokenStream(inputs, classes, bounds, lexicon.shape.radius))
                 is_rare = counts == 0
-                rare = pa.ListArray.from_arrays(bounds_of(is_rare)[bounds].astype(np.int32), tokens.filter(is_rare))
+                worths = per_surplus[:, is_rare] / per_count[is_rare]
+                rare = pa.StructArray.from_arrays([tokens.filter(is_rare), *contexts[:, is_rare], *worths], list(_RARE))
+                rare = pa.ListArray.from_arrays(bounds_of(is_rare)[bounds].astype(np.int32), rare)
                 return np.diff(bounds), run_sums(logs, bounds), rare
 
             return score
 
         texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-        scored = annotate(texts, F.col("text"), "n_tokens long, as_if_once double, rare array<string>", scorer)
+        rare_type = f"array<struct<{', '.join(map(' '.join, _RARE.items()))}>>"
+        scored = annotate(texts, F.col("text"), f"n_tokens long, as_if_once double, rare {rare_type}", scorer)
         scored = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        kept = sum(F.expr(f"{side}_worth * zeroifnull(surpluses[{side}])") for side in ("before", "after"))
         corrections = (
-            scored.select("row", F.explode("rare").alias("token"))
+            scored.select("row", F.inline("rare"))
             .join(self.rare_counts, "token")
             .groupBy("row")
-            .agg(F.sum(F.log("n")).alias("correction"))
+            .agg(F.sum(F.log(F.col("n") + kept)).alias("correction"))
         )
         total = F.col("as_if_once") + F.zeroifnull("correction")
         perplexity = F.exp(F.try_divide(-total, "n_tokens"))
@@ -137,7 +195,7 @@ def fit_masked_model(
     seed: int = 0,
     text_col: str = "text",
 ) -> MaskedLanguageModel:
-    """Count every token of `docs`, then train the network on every token, `passes` times.
+    """Count every token of `docs`, alone and in its contexts, and train the network on every token, `passes` times.
 
     Each task trains on its own partition, and the weights are then averaged (McDonald et al., "Distributed Training
     Strategies for the Structured Perceptron", 2010). The same input, cut into the same partitions, gives the same
@@ -157,7 +215,9 @@ def fit_masked_model(
         weights = _train_and_average(texts.where(lot.isin(*range(first, end))), shared, weights, rate, seed + number)
 
     is_rare = F.col("n") < int(lexicon.counts[-1]) if len(lexicon.counts) else F.lit(True)
-    return MaskedLanguageModel(weights, shared, counts.where(is_rare & (F.col("n") > 1)))
+    context_counts, rare_surpluses = _count_contexts(texts, shared)
+    rare_counts = counts.where(is_rare & (F.col("n") > 1)).join(rare_surpluses, "token", "left")
+    return MaskedLanguageModel(weights, shared, docs.sparkSession.sparkContext.broadcast(context_counts), rare_counts)
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -210,6 +270,53 @@ def _common_tokens(counts: DataFrame, shape: NetworkShape, lexicon_bytes: int) -
     return Lexicon(shape, common["token"].combine_chunks().cast(pa.string()), common_counts, endings, class_counts)
 
 
+def _contexts(classes: np.ndarray, bounds: np.ndarray, shape: NetworkShape) -> np.ndarray:
+    """The contexts before and after each token, as two rows. The end of a text counts as one more class."""
+    contexts = np.stack([np.roll(classes, 1), np.roll(classes, -1)])
+    is_filled = np.diff(bounds) > 0
+    contexts[0, bounds[:-1][is_filled]] = contexts[1, bounds[1:][is_filled] - 1] = shape.n_classes
+    contexts[1] += shape.n_classes + 1
+    return contexts
+
+
+def _count_contexts(texts: DataFrame, shared: Broadcast) -> tuple[ContextCounts, DataFrame]:
+    """The counts of all tokens in all contexts. Those of the rare tokens stay a table, of `token` and `surpluses`."""
+    shape = shared.value.shape
+    n_contexts = 2 * (shape.n_classes + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        lexicon = shared.value
+        common = np.zeros(len(lexicon.tokens) * n_contexts, np.uint32)
+        for part in sliced(batches, "text"):
+            tokens, bounds = split_tokens(part["text"])
+            ranks = lexicon.ranks_of(tokens)
+            classes, is_rare = lexicon.look_up(tokens, ranks)[1], ranks < 0
+            rare = tokens.filter(is_rare)
+            for contexts in _contexts(classes, bounds, shape):
+                np.add.at(common, (ranks * n_contexts + contexts)[~is_rare], np.uint32(1))
+                yield ranks[is_rare], rare, classes[is_rare], contexts[is_rare], np.ones(len(rare), np.int64)
+        classes, filled = lexicon.look_up(lexicon.tokens)[1], np.flatnonzero(common)
+        for cells in np.array_split(filled, len(filled) // COUNTS_PER_BATCH + 1):
+            ranks, contexts = np.divmod(cells, n_contexts)
+            yield ranks, pa.nulls(len(cells), pa.string()), classes[ranks], contexts, common[cells]
+
+    keys = ("rank", "token", "class", "context")
+    # A task's rows hardly repeat, so adding them up before the shuffle would only cost memory.
+    counts = map_batches(texts, "rank int, token string, class int, context int, n long", count).repartition(*keys[:2])
+    counts = materialize(counts.groupBy(*keys).agg(F.sum("n").alias("n")))
+    totals, spare = np.ones((2, n_contexts, shape.n_classes))
+    for context, group, total, n_tokens in counts.groupBy("context", "class").agg(F.sum("n"), F.count("*")).collect():
+        totals[context, group] += total
+        spare[context, group] += n_tokens
+
+    repeated = counts.where("n > 1").withColumn("surplus", F.expr("float(n - 1)"))
+    common = repeated.where("rank >= 0").selectExpr(f"(rank + 1L) * {n_contexts} + context AS cell", "surplus AS value")
+    by_context = F.map_from_entries(F.collect_list(F.struct("context", "surplus"))).alias("surpluses")
+    rare = repeated.where("rank < 0").groupBy("token").agg(by_context)
+    surpluses = _SparseArray((len(shared.value.tokens) + 1) * n_contexts, common.toArrow())
+    return ContextCounts(totals, spare, surpluses), rare
+
+
 def _train_and_average(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
     """Train from `weights` in every task, and average the results by the number of tokens that each has seen.
 

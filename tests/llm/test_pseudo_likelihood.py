@@ -80,11 +80,28 @@ def test_scores_equal_a_plain_sum_over_exact_counts(spark, corpus, model):
     class_counts = 1 + np.bincount(lexicon.look_up(pa.array(counts))[1], list(counts.values()), lexicon.shape.n_classes)
     assert len(lexicon.tokens) < len(counts) / 10
 
+    def placed(text: str | None) -> list[tuple]:
+        """Each token twice, with a side, the class of its neighbour there and its own."""
+        tokens = plain_tokens(text)
+        classes = [*lexicon.look_up(pa.array(tokens, pa.string()))[1], None]
+        return [(token, (side, classes[n + side], classes[n])) for n, token in enumerate(tokens) for side in (-1, 1)]
+
+    seen = Counter(case for text in corpus for case in placed(text))
+    totals, kinds = Counter(place for _, place in seen.elements()), Counter(place for _, place in seen)
+
+    def share(token: str, place: tuple) -> float:
+        spare = (kinds[place] + 1) * (counts[token] or 1) / class_counts[place[-1]]
+        return (max(seen[token, place] - 1, 0) + spare) / (totals[place] + 1)
+
+    [(busiest, _)] = kinds.most_common(1)
+    members = [token for token, group in zip(counts, lexicon.look_up(pa.array(counts))[1]) if group == busiest[-1]]
+    assert sum(share(token, busiest) for token in [*members, "never seen"]) == pytest.approx(1)
+
     def plain_score(text: str | None) -> float:
         tokens = plain_tokens(text)
         inputs, classes, _ = lexicon.look_up(pa.array(tokens, pa.string()))
         stream = TokenStream(inputs, classes, np.array([0, len(tokens)]), lexicon.shape.radius)
-        shares = np.array([counts[token] or 1 for token in tokens]) / class_counts[classes]
+        shares = np.reshape([share(*case) for case in placed(text)], (-1, 2)).mean(axis=1)
         return (np.log(shares) + WindowNetwork(lexicon.shape, model.weights).log_probabilities(stream)).sum()
 
     texts = dict(enumerate([*AWKWARD_TEXTS, story(1), "never seen", story(9000, 5000)])) | {None: story(2)}
@@ -104,6 +121,15 @@ def test_held_out_text_scores_far_above_its_own_tokens_in_another_order(spark, m
     assert 3 * fluent.perplexity < shuffled.perplexity
 
 
+@pytest.mark.parametrize("lexicon_bytes", [70, 2000])
+def test_context_chooses_between_uncommon_words_that_end_alike(spark, lexicon_bytes):
+    corpus = documents(spark, enumerate(["a redling c b blueling d c d a b a b"] * 50))
+    model = fit_masked_model(corpus, shape=SHAPE, lexicon_bytes=lexicon_bytes)
+    docs = documents(spark, enumerate(["a redling c b blueling d", "a blueling c b redling d"]))
+    usual, swapped = model.score(docs).orderBy("doc_id").collect()
+    assert usual.log_likelihood > swapped.log_likelihood + 1
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = fit_masked_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
