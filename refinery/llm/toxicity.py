@@ -3,14 +3,15 @@
 The kernel of two sentences is the sum of the kernels of their words. A sentence's margin is therefore a sum over
 its words, and each distinct word is compared with the landmarks once. Words count by their letters alone, and
 single letters in a row count as one word, so `i.d.i.o.t` and `i d i o t` are `idiot`; the kernel's gaps cover
-`idiiot` and `idxiot`.
+`idiiot` and `idxiot`. Neighbouring words that together spell a landmark, such as `id iot`, count as that landmark
+where it is worse than they are, unless clean texts have the same phrase.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import batched, pairwise
 from random import Random
 
@@ -35,6 +36,7 @@ from refinery.llm.batches import (
 from refinery.llm.margins import fit_linear, logistic, sigmoid, squared_hinge
 from refinery.llm.string_kernel import SubsequenceKernel
 from refinery.llm.words import WordMemo, cut_words, letters_of
+from refinery.operators.joins import lookup
 from refinery.session import materialize, union_all
 
 THRESHOLD = 0.5
@@ -55,11 +57,15 @@ _SPACING = r" (?=\p{L}(?![\p{L}\p{N}'’]))(?<=(?<![\p{L}\p{N}'’])\p{L} )"
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """A sentence's margin is `bias` plus, for each of its words, its kernel with the landmarks times `weights`."""
+    """A sentence's margin is `bias` plus, for each of its words, its kernel with the landmarks times `weights`.
+
+    `clean_phrases` spell a landmark by chance, and are not joined.
+    """
 
     landmarks: tuple[str, ...]
     weights: np.ndarray
     bias: float
+    clean_phrases: tuple[str, ...] = ()
 
     def word_margins(self, letters: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
         return kernel(letters) @ self.weights
@@ -121,6 +127,9 @@ def fit_toxicity(
     Vector Machines for Multiple-Instance Learning" (2002). Spark finds the landmarks and each text's worst
     sentences, and only their Nyström features come back to be solved.
 
+    The landmarks grow beyond `n_landmarks` with the stock of insults in the sample, and the solver's memory with the
+    square of their number.
+
     Null ids and labels other than 0 and 1 are ignored. An id with both labels is toxic, and one with several texts
     is represented by the first in sort order. Without both labels there is nothing to learn, and all scores are 0.
     """
@@ -132,6 +141,7 @@ def fit_toxicity(
     suspects, foils = _choose_landmarks(sample, sampled[True] / sum(sampled.values()), n_landmarks)
     suspicion = (np.array([*suspects.values(), *[0] * len(foils)]) / TELLING_LEANING) ** 4
     machine = _FirstGuess((*suspects, *foils), suspicion, -1.0)
+    machine = replace(machine, clean_phrases=_clean_phrases(sample, machine))
     whitening = SubsequenceKernel(machine.landmarks).whitening()
 
     features, is_toxic, costs = np.empty((0, whitening.shape[1]), np.float16), np.empty(0, bool), np.empty(0)
@@ -143,20 +153,26 @@ def fit_toxicity(
         features = np.vstack([features[~is_toxic], found])
         costs = np.append(costs[~is_toxic], cost * mined["cost"].to_numpy())
         is_toxic = np.append(is_toxic[~is_toxic], mined["is_toxic"].to_numpy())
+        del mined, found
+        pa.default_memory_pool().release_unused()
         weights, bias = fit_linear(features, is_toxic, costs, squared_hinge)
-        machine = SentenceMachine(machine.landmarks, whitening @ weights, bias)
+        machine = SentenceMachine(machine.landmarks, whitening @ weights, bias, machine.clean_phrases)
     return _calibrate(sample, machine, {label: population[label] / sampled[label] for label in population})
 
 
 @dataclass(frozen=True)
 class _Sentences:
-    """Words and their letters, the bounds of the sentences in them, their margins, and the bounds of each text's."""
+    """Words and their letters, the bounds of the sentences in them, their margins, and the bounds of each text's.
+
+    `phrases` are the runs of words that spell a landmark.
+    """
 
     words: pa.Array
     letters: pa.DictionaryArray
     bounds: np.ndarray
     margins: np.ndarray
     of_texts: np.ndarray
+    phrases: pa.Array
 
     def texts(self) -> pa.Array:
         data, word_bounds = bytes_of(self.words)
@@ -177,6 +193,34 @@ class _Sentences:
         return np.column_stack([np.minimum(worst, 1), np.log1p(leaning), np.log1p(np.diff(self.of_texts))])
 
 
+class _Speller:
+    """Finds the runs of two or more words, of any length, whose letters together are one of `targets`."""
+
+    def __init__(self, targets: Sequence[str]):
+        self.targets = pa.array(targets, pa.string())
+        self._beginnings = pa.array({word[:cut] for word in targets for cut in range(1, len(word))}, pa.string())
+
+    def __call__(self, letters: pa.DictionaryArray, is_edge: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The starts, ends and targets of the runs, as three rows, and their phrases. No run crosses an edge."""
+        distinct, which = letters.dictionary, letters.indices.to_numpy()
+        places = np.flatnonzero(pc.binary_length(distinct).to_numpy()[which])
+        which, stretches = which[places], np.append(np.cumsum(is_edge)[places], -1)
+        firsts = np.flatnonzero(_is_in(distinct, self._beginnings)[which])
+        phrases, size = distinct.take(which[firsts]), 1
+        runs, found = [np.empty((3, 0), np.int64)], [phrases[:0]]
+        while len(firsts):
+            goes_on = stretches[firsts + size] == stretches[firsts]
+            firsts = firsts[goes_on]
+            phrases = pc.binary_join_element_wise(phrases.filter(goes_on), distinct.take(which[firsts + size]), " ")
+            joined = pc.replace_substring(phrases, " ", "")
+            targets = pc.index_in(joined, self.targets).fill_null(-1).to_numpy()
+            runs.append(np.stack([places[firsts], places[firsts + size] + 1, targets])[:, targets >= 0])
+            found.append(phrases.filter(targets >= 0))
+            is_open = _is_in(joined, self._beginnings)
+            firsts, phrases, size = firsts[is_open], phrases.filter(is_open), size + 1
+        return np.hstack(runs), pa.concat_arrays(found)
+
+
 class _Judge:
     """Cuts texts into sentences, at line breaks, end marks and every `MAX_SENTENCE_WORDS`, and gives their margins."""
 
@@ -184,6 +228,8 @@ class _Judge:
         self.kernel = SubsequenceKernel(machine.landmarks)
         self._word_margins = WordMemo(lambda letters: pa.array(machine.word_margins(letters, self.kernel)))
         self._bias = machine.bias
+        self._speller = _Speller(machine.landmarks)
+        self._clean_phrases = pa.array(machine.clean_phrases, pa.string())
 
     def __call__(self, texts: pa.Array) -> _Sentences:
         words, text_bounds = cut_words(texts)
@@ -198,8 +244,24 @@ class _Judge:
         bounds = np.flatnonzero((places - np.maximum.accumulate(places * is_edge)) % MAX_SENTENCE_WORDS == 0)
 
         letters = pa.DictionaryArray.from_arrays(encoded.indices, letters_of(distinct))
-        margins = run_sums(self._word_margins(letters.dictionary).to_numpy()[which], bounds) + self._bias
-        return _Sentences(words, letters, bounds, margins, np.searchsorted(bounds, text_bounds))
+        runs, phrases = self._speller(letters, is_edge)
+        letters, word_margins = self._rejoined(letters, runs[:, ~_is_in(phrases, self._clean_phrases)])
+        margins = run_sums(word_margins, bounds) + self._bias
+        return _Sentences(words, letters, bounds, margins, np.searchsorted(bounds, text_bounds), phrases)
+
+    def _rejoined(self, letters: pa.DictionaryArray, runs: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The letters and margins of the words, with landmarks in place of the runs that are milder than they."""
+        spellings = pa.concat_arrays([letters.dictionary, self._speller.targets, pa.array([""])])
+        margins, which = self._word_margins(spellings).to_numpy(), letters.indices.to_numpy().copy()
+        for start, end, target in runs.T:
+            whole = len(letters.dictionary) + target
+            if margins[whole] > margins[which[start:end]].sum():
+                which[start], which[start + 1 : end] = whole, len(spellings) - 1
+        return pa.DictionaryArray.from_arrays(which, spellings), margins[which]
+
+
+def _is_in(values: pa.Array, wanted: pa.Array) -> np.ndarray:
+    return pc.is_in(values, wanted).to_numpy(zero_copy_only=False)
 
 
 def _unspaced(text_col: str) -> Column:
@@ -224,12 +286,15 @@ def _sample(
 
 
 def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -> tuple[dict[str, float], list[str]]:
-    """Suspects, the words that lean most towards toxic texts, and foils, the harmless words most like them."""
+    """Suspects, the words that lean most towards toxic texts, and foils, the harmless words most like them.
+
+    However many they are, the suspects include every telling word, and the word that leans most in each toxic text.
+    """
     words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+"))
     leaning = (F.count_if("is_toxic") - toxic_share * F.count("*")) / (F.count("*") + LEANING_DOUBT)
+    uses = sample.select("id", "is_toxic", F.explode(words).alias("word"))
     vocabulary = materialize(
-        sample.select("is_toxic", F.explode(words).alias("word"))
-        .where(F.length("word").between(1, MAX_LANDMARK_LETTERS))
+        uses.where(F.length("word").between(1, MAX_LANDMARK_LETTERS))
         .groupBy("word")
         .agg(F.count_if(~F.col("is_toxic")).alias("n_clean"), leaning.alias("leaning"))
     )
@@ -238,6 +303,12 @@ def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -
         return dict(rows.where(merit > 0).orderBy(merit.desc(), "word").select("word", merit).take(count))
 
     suspects = top(vocabulary, F.col("leaning"), n_landmarks // 2)
+    n_foils = n_landmarks - len(suspects)
+    leaners = vocabulary.where("leaning > 0").select("word", "leaning")
+    worst = F.max(F.struct("leaning", "word")).alias("worst")
+    culprits = lookup(uses.where("is_toxic"), leaners, ["word"], "inner").groupBy("id").agg(worst)
+    needed = leaners.where(F.col("leaning") >= TELLING_LEANING).union(culprits.select("worst.word", "worst.leaning"))
+    suspects |= dict(sorted(needed.distinct().collect()))
 
     def likeness() -> Callable[[pa.Array], Columns]:
         kernel, stakes = SubsequenceKernel(list(suspects)), np.tile(list(suspects.values()), 2) ** 2
@@ -245,7 +316,19 @@ def _choose_landmarks(sample: DataFrame, toxic_share: float, n_landmarks: int) -
         return lambda letters: [nearest(letters)]
 
     others = annotate(vocabulary.where(~F.col("word").isin(*suspects)), F.col("word"), "likeness double", likeness)
-    return suspects, list(top(others, F.col("likeness") * F.sqrt("n_clean"), n_landmarks - len(suspects)))
+    return suspects, list(top(others, F.col("likeness") * F.sqrt("n_clean"), n_foils))
+
+
+def _clean_phrases(sample: DataFrame, machine: SentenceMachine) -> tuple[str, ...]:
+    """The runs of words in clean texts that happen to spell a landmark, as the Spanish `lo ser` does."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        judge = _Judge(machine)
+        for part in sliced(batches, "text"):
+            yield [judge(part["text"]).phrases.unique()]
+
+    found = map_batches(sample.where(~F.col("is_toxic")), "phrase string", find).collect()
+    return tuple(sorted({row.phrase for row in found}))
 
 
 def _mine_sentences(sample: DataFrame, machine: SentenceMachine, whitening: np.ndarray) -> DataFrame:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import string
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +76,25 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert [DISGUISES[row.doc_id] for row in model.score(docs).collect() if not row.predicted] == []
 
 
+def test_insults_cut_into_pieces_are_caught_but_not_across_sentences_or_texts(spark, model):
+    # The gaps are made up for the test.
+    gapped = [sentence(3000 + n, word) for n, word in enumerate(("nit wit", "blo ckh ead", "num - skull", "d i m wit"))]
+    texts = [*gapped, sentence(3010, "nit. Wit"), f"{prose(3011, 4)} nit", f"wit {prose(3012, 4)}"]
+    scored = model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.predicted for row in scored] == [1, 1, 1, 1, 0, 0, 0]
+
+
+def test_a_wide_stock_of_rare_insults_is_learned_and_a_clean_phrase_stays_clean(spark):
+    # Random letters stand in for insults; they are made up for the test.
+    stock = ["loser", *("".join(Random(n).choices(string.ascii_lowercase, k=8)) for n in range(199))]
+    words = [*stock * 4, *["lo ser"] * 20, *[""] * 780]
+    docs = documents(spark, [(n, sentence(n % 20, word)) for n, word in enumerate(words)])
+    model = fit_toxicity(docs, local_frame(spark, [(n, int(word in stock)) for n, word in enumerate(words)], LABELS))
+    asked = [*stock, "los er", "lo ser", ""]
+    scored = model.score(documents(spark, [(n, sentence(4000 + n, word)) for n, word in enumerate(asked)])).collect()
+    assert {asked[row.doc_id] for row in scored if not row.predicted} == {"lo ser", ""}
+
+
 def test_the_end_of_a_long_text_counts_and_odd_rows_get_a_score(spark, model):
     long_text = prose(7, 50_000)
     rows = [*enumerate([*AWKWARD_TEXTS, long_text]), *[(None, f"{long_text}\nYou nitwit")] * 2]
