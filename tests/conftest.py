@@ -64,3 +64,10 @@ def no_broadcast(spark):
     """Make every table count as large, so that joins take the path they take on a cluster."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def low_threshold(spark):
+    """Allow broadcasts, but make every table too large to be broadcast row by row."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield

@@ -93,3 +93,24 @@ def test_the_base_is_never_shuffled_and_only_touched_files_are_rewritten(spark,
     assert "Join" not in physical_plan(table.read()) and len(base & set(table.read().inputFiles())) == 3
     assert_same_rows(table.read().where("units < 5").select("units"), [(-1,), (-2,), (-2,), (-2,), (4,)])
     assert table.added_by(2).count() == table.keys_replaced_by(2).count() == 3
+
+
+def test_keys_in_every_file_are_hidden_until_the_changes_rival_the_base(spark, table, monkeypatch):
+    def stock(step: int, units: int):
+        return spark.range(0, 40_000, step, 4).selectExpr("md5(string(nullif(id, 0))) AS item", f"{units}L AS units")
+
+    def counts(rows) -> dict:
+        return dict(rows.groupBy("units").count().collect())
+
+    monkeypatch.setattr(versioned, "MAX_PENDING_KEYS", 2)
+    table.overwrite(stock(1, 0), 0)
+    base, before = set(table.read().inputFiles()), shuffled_bytes(spark)
+    table.upsert(stock(1000, 1), 1)
+    table.upsert(stock(2000, 2), 2)
+    assert counts(table.read()) == {0: 39_960, 1: 20, 2: 20}
+    assert base < set(table.read().inputFiles()) and shuffled_bytes(spark) - before < 100_000
+    assert counts(table.read_chosen(lambda rows: rows.where("item IS NULL"))) == {2: 1}
+
+    table.upsert(stock(2, 3), 3)
+    assert counts(table.read()) == {0: 20_000, 3: 20_000}
+    assert "Join" not in physical_plan(table.read())
