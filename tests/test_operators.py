@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators.components import connected_components
 from refinery.operators.copies import repeat_rows, sample_per_group
-from refinery.operators.joins import lookup, sized, sparse_lookup
+from refinery.operators.joins import lookup, sift_by_any, sized, sparse_lookup
 from refinery.operators.ranking import lower_medians, number_rows, with_rank
 from refinery.operators.similarity import similar_pairs
 from refinery.operators.timelines import lookup_as_of, overlap_runs, timeline
@@ -209,3 +209,12 @@ def test_a_projection_of_a_large_stored_table_is_not_copied_to_learn_its_size(sp
         projection = materialize(spark.range(9)).selectExpr("id + 1 AS key")
         filtered = projection.where("key > 3")
         assert sized(projection) is projection and sized(filtered) is not filtered
+
+
+def test_rows_are_sifted_for_several_keys_in_one_scan(spark):
+    stored = materialize(spark.range(20_000).selectExpr("id", "if(id % 2 = 0, string(id), NULL) AS label"))
+    wanted = [spark.range(50).selectExpr("int(id) AS id"), local_frame(spark, [("900",), (None,)], "label string")]
+    passed = sift_by_any(stored, wanted)
+    assert physical_plan(passed).count("FileScan") == 1
+    ids = [row.id for row in passed.collect()]
+    assert {*range(50), 900} <= set(ids) and len(ids) == len(set(ids)) < 200
