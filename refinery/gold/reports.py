@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from refinery.functions.text import UNKNOWN, fold_code, fold_key
 from refinery.gold.customers import with_country
 from refinery.gold.products import ruling_versions, skew_of_lines, with_category, with_version
+from refinery.operators.dimensions import dimension_lookup
 from refinery.operators.filters import where_computed
+from refinery.operators.grouping import distinct_by_key
 from refinery.operators.joins import Skew, lookup
 from refinery.operators.ranking import with_rank
 from refinery.session import materialize, union_all
@@ -45,7 +47,7 @@ def sales_cube(
     lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
     skew = skew_of_lines(sales)
     lines = with_version(lines, periods, ["category"], skew=skew)
-    lines = lookup(lines, countries, ["sls_cust_id"], skew=skew)
+    lines = dimension_lookup(lines, countries, "sls_cust_id", skew)
     lines = lines.withColumns({"order_year": F.year("sls_order_dt"), "order": fold_key("sls_ord_num")})
     return _cube(lines.fillna(UNKNOWN_LABEL, ["country", "category"]))
 
@@ -57,22 +59,22 @@ def _cube(lines: DataFrame) -> DataFrame:
     together, the subtotals that an order or a customer counts in are found without another shuffle.
     """
     cell, members = list(CUBE_DIMENSIONS), ["order", "customer"]
-    by_order = F.grouping("order") == 0
-    occurrences = lines.groupingSets([[*cell, member] for member in members], *cell, *members).agg(
-        F.when(by_order, F.count("*")).alias("n_lines"), F.when(by_order, total_amount()).alias("amount")
-    )
     bits = {name: 1 << place for place, name in enumerate(reversed(cell))}
     kept = {name: F.expr(f"CASE WHEN rolled_up & {bit} = 0 THEN {name} END") for name, bit in bits.items()}
     n_lines, amount = F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount")
-    return (
-        occurrences.repartition(*members)
-        .withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(cell))))))
-        .withColumns(kept)
-        .groupBy("rolled_up", *cell, *members)
-        .agg(n_lines, amount)
-        .groupBy("rolled_up", *cell)
-        .agg(n_lines, F.count("order").alias("n_orders"), F.count("customer").alias("n_customers"), amount)
-    )
+    lines = materialize(lines.select(*cell, *members, "sls_sales"))
+    skew = Skew(lines, *([member] for member in members))
+
+    def in_subtotals(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(cell)))))).withColumns(kept)
+
+    def count_distinct(member: str) -> DataFrame:
+        occurrences = distinct_by_key(lines.select(*cell, member).where(F.isnotnull(member)), member, skew)
+        return in_subtotals(occurrences).distinct().groupBy("rolled_up", *cell).agg(F.count("*").alias(f"n_{member}s"))
+
+    sums = in_subtotals(lines.groupBy(cell).agg(F.count("*").alias("n_lines"), total_amount()))
+    counts = (F.zeroifnull(F.sum(f"n_{member}s")).alias(f"n_{member}s") for member in members)
+    return union_all([sums, *map(count_distinct, members)]).groupBy("rolled_up", *cell).agg(n_lines, *counts, amount)
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -195,7 +197,7 @@ def shipping_times(sales: DataFrame, customers: DataFrame, locations: DataFrame)
         return F.min(F.when(100 * F.col("n_up_to") >= share * F.col("n_total"), F.col("days")))
 
     return (
-        lookup(lines, customer_countries(customers, locations), ["sls_cust_id"])
+        dimension_lookup(lines, customer_countries(customers, locations), "sls_cust_id")
         .fillna({"country": UNKNOWN_LABEL})
         .groupBy("country", "order_year", "days")
         .agg(F.count("*").alias("n"), F.count_if("is_late").alias("n_late"))

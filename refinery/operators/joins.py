@@ -48,6 +48,15 @@ class Skew:
         hot = [(slot, math.ceil(count / piece)) for slot, count in counts.items() if count > piece]
         return keys, local_frame(self._rows.sparkSession, hot, "slot bigint, pieces bigint")
 
+    @property
+    def n_rows(self) -> int:
+        return sum(load["count"] for load in self._loads if load["key_set"] == 0)
+
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+        """`rows` with some working columns, and over those the number of pieces of a hot key; null for other keys."""
+        joined, pieces = _with_pieces(rows, *self.within(keys))
+        return joined, F.col(pieces)
+
     @cached_property
     def _loads(self) -> list[dict]:
         slots = F.posexplode(F.array(*(slot_of(*keys) for keys in self._key_sets))).alias("key_set", "slot")
