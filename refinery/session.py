@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -90,6 +90,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for tables that last. It compresses with Zstandard, unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner gives `rows`."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from refinery import files
 from refinery.model import Table
 from refinery.operators.joins import sift, sparse_lookup
-from refinery.session import counted, local_frame, materialize, union_all
+from refinery.session import counted, local_frame, materialize, table_writer, union_all
 
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.25
@@ -106,7 +106,7 @@ class VersionedTable:
     def replace_history(self, rows: DataFrame) -> None:
         """Write `rows`, which must not be read from this table, over all its versions. Its progress stays."""
         rewrites = f"{len(files.visible_names(self.spark, f'{self.path}/_commits')):010d}"
-        writer = rows.select(*self.table.columns, F.lit(rewrites).alias("rewrite")).write.partitionBy("rewrite")
+        writer = table_writer(rows.select(*self.table.columns, F.lit(rewrites).alias("rewrite"))).partitionBy("rewrite")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder_path(""))
         base = files.visible_names(self.spark, self._folder_path(""))
         self._commit(Commit(self.latest.version, self.latest.steps, base), suffix=f"_rewritten_{rewrites}")
@@ -248,7 +248,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> str:
         self._before_write()
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._folder_path(folder))
+        table_writer(rows).parquet(self._folder_path(folder))
         return folder
 
     def _size_of(self, folders: list[str]) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from refinery import files
 from refinery.functions.dates import local_time
 from refinery.model import AUDIT, BRONZE_TABLES, LAYERS, MAX_TEXT_WIDTH, SILVER_TABLES, STAMP, WAREHOUSE_TABLES, Table
-from refinery.session import counted, local_frame, run_together, scratch_folder
+from refinery.session import counted, local_frame, run_together, scratch_folder, table_writer
 from refinery.sources.versioned import VersionedTable
 
 # The tables that a new warehouse starts with. All others appear when their job first runs.
@@ -216,7 +216,7 @@ class Warehouse:
 
     def _overwriter(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         self._claim(table)
-        return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        return table_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
     def _claim(self, table: Table) -> None:
         """Before a write, mark the root as a warehouse, so that a mistyped path destroys nothing.
