@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from refinery import model
 from refinery.plans.erasure import erase_customers
+from refinery.session import settings
 from tests.support import data_files
 
 
@@ -25,3 +26,9 @@ def test_an_erasure_writes_the_remaining_rows_compactly(spark, warehouse):
     erase_customers(warehouse, spark.range(2).toDF("cst_id"))
     assert warehouse.count(model.RAW_CUSTOMERS) == 7
     assert codecs(warehouse.path(model.RAW_CUSTOMERS)) == {"ZSTD"}
+
+
+def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, warehouse):
+    assert codecs(warehouse.path(warehouse.store(model.GOLD, "own", spark.range(9)))) == {"ZSTD"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs(warehouse.path(warehouse.store(model.GOLD, "own", spark.range(9)))) == {"SNAPPY"}
