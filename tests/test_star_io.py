@@ -6,9 +6,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from refinery import model
+from refinery.gold.star import load_gold
 from refinery.plans.erasure import erase_customers
 from refinery.session import settings
-from tests.support import data_files
+from tests.support import data_files, shuffled_bytes
+
+N_LINES = 100_000
 
 
 def filled(spark, table: model.Table, n_rows: int, **formulas: str) -> DataFrame:
@@ -16,6 +19,11 @@ def filled(spark, table: model.Table, n_rows: int, **formulas: str) -> DataFrame
     return spark.range(n_rows).selectExpr(*columns)
 
 
+def many_lines(spark) -> DataFrame:
+    links = {"sls_cust_id": "id % 50", "sls_prd_key": "id % 20", "sls_order_dt": "'2024-01-01'"}
+    return filled(spark, model.SALES, N_LINES, sls_ord_num="md5(string(id))", **links)
+
+
 def codecs(folder: str) -> set[str]:
     footers = map(pq.read_metadata, data_files(folder))
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
@@ -32,3 +40,14 @@ def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, war
     assert codecs(warehouse.path(warehouse.store(model.GOLD, "own", spark.range(9)))) == {"ZSTD"}
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert codecs(warehouse.path(warehouse.store(model.GOLD, "own", spark.range(9)))) == {"SNAPPY"}
+
+
+def test_a_gold_load_shuffles_only_the_dimensions(spark, warehouse, low_threshold):
+    warehouse.replace(model.SALES, many_lines(spark))
+    warehouse.replace(model.CUSTOMERS, filled(spark, model.CUSTOMERS, 50, cst_id="id"))
+    warehouse.replace(model.PRODUCTS, filled(spark, model.PRODUCTS, 20, prd_key="id"))
+    warehouse.ensure_layer(model.SILVER)
+    before = shuffled_bytes(spark)
+    load_gold(warehouse, tables=model.STAR_TABLES)
+    assert shuffled_bytes(spark) - before < 5 * N_LINES
+    assert warehouse.read(model.FACT_SALES).dropna(subset=["customer_sk", "product_sk"]).count() == N_LINES
