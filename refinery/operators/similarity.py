@@ -7,12 +7,13 @@ deletion are bounded by the alphabet and their length, not by the number of rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.operators.joins import lookup
+from refinery.operators.joins import lookup, sized, sparse_lookup
+from refinery.session import materialize
 
 
 def within_one_edit(a: str, b: str, swaps: bool = False) -> str:
@@ -22,6 +23,25 @@ def within_one_edit(a: str, b: str, swaps: bool = False) -> str:
     return f"({plain} OR exists(sequence(1, length({a})), place -> {swapped} = {b}))" if swaps else plain
 
 
+def in_company(rows: DataFrame, equal: Sequence[str]) -> DataFrame:
+    """The rows that agree with another in `equal`, and any whose hash does by chance. Only these can form pairs.
+
+    Hashes are counted, so the rows that stand alone are never shuffled.
+    """
+    return _by_company(rows, equal)("left_semi")
+
+
+def split_by_company(rows: DataFrame, equal: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows `in_company`, and the others."""
+    return tuple(map(_by_company(rows, equal), ("left_semi", "left_anti")))
+
+
+def _by_company(rows: DataFrame, equal: Sequence[str]) -> Callable[[str], DataFrame]:
+    hashed = rows.withColumn("_company", F.xxhash64(*equal))
+    shared = sized(hashed.groupBy("_company").count().where("count > 1").select("_company"))
+    return lambda how: sparse_lookup(hashed, shared, ["_company"], how).drop("_company")
+
+
 def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str], swaps: bool = False) -> DataFrame:
     """Pairs of rows, as structs `a` and `b`, that agree in `equal` and are within one edit in each of `close`.
 
@@ -31,9 +51,7 @@ def similar_pairs(values: DataFrame, equal: Sequence[str], close: Sequence[str],
     """
     signed = values.select(F.struct("*").alias("row"), F.xxhash64(*equal).alias("signature"))
     for column in close[:-1]:
-        signed = _sign_deletions(signed, column)
-        shared = signed.groupBy("signature").count().where("count > 1").select("signature")
-        signed = lookup(signed, shared, ["signature"], "left_semi")
+        signed = materialize(in_company(_sign_deletions(signed, column), ["signature"]))
     signed = _sign_deletions(signed, close[-1])
 
     # Spark's size estimate does not see the expansion, and might otherwise choose to broadcast it.
@@ -50,6 +68,7 @@ def shortened_pairs(values: DataFrame, equal: Sequence[str], text: str) -> DataF
 
     `values` must be distinct and non-null in those columns, so a row has at most one such partner per letter.
     """
+    values = materialize(in_company(values, equal))
     whole = values.select(F.struct("*").alias("a"), F.struct(*equal, text).alias("spelling"))
     longer = values.where(F.length(text) > 0).select(F.struct("*").alias("b"), "*")
     cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) - 1)))
