@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from refinery.functions.text import UNKNOWN, fold_code, null_if_empty
 from refinery.identity.duplicates import PERSON, with_person
 from refinery.operators.joins import Skew, lookup
-from refinery.operators.similarity import shortened_pairs, similar_pairs, within_one_edit
+from refinery.operators.similarity import in_company, shortened_pairs, similar_pairs, split_by_company, within_one_edit
 from refinery.session import local_frame, materialize, run_together, union_all
 
 SAME, CLOSE, DIFFERENT = "same", "close", "different"
@@ -115,10 +115,11 @@ def _grouped(people: DataFrame) -> DataFrame:
     fills_a_block = F.coalesce(*(F.concat(*equal) for equal, _ in BLOCKS if "key" not in equal)).isNotNull()
     by_key = F.when(~fills_a_block, F.col("key")).alias("by_key")
     by_id = F.when(~fills_a_block & F.isnull("key"), F.col("cst_id")).alias("by_id")
-    people = people.withColumn("profile", F.struct(*PROFILE, by_key, by_id))
+    people, alone = split_by_company(people.withColumn("profile", F.struct(*PROFILE, by_key, by_id)), ["profile"])
     records = materialize(people.groupBy("profile", "key").agg(F.min("cst_id").alias("record_id")))
     records = lookup(records, records.groupBy("profile").agg(F.min("record_id").alias("group_id")), ["profile"])
-    return lookup(people, records, ["profile", "key"], nulls_match=True).drop("profile")
+    alone = alone.withColumns({"record_id": F.col("cst_id"), "group_id": F.col("cst_id")})
+    return lookup(people, records, ["profile", "key"], nulls_match=True).unionByName(alone).drop("profile")
 
 
 def _candidates(people: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def _candidates(people: DataFrame) -> DataFrame:
         )
         for number, (equal, alike) in enumerate(BLOCKS)
     ]
-    placed = materialize(people.select(F.inline(F.array(*entries))).where("block IS NOT NULL").distinct())
+    placed = _placed(people, entries)
     spellings, spelling = materialize(placed.drop("id").distinct()), F.struct("block", "major", "minor")
     shared = placed.groupBy(spelling.alias("a")).count().where("count > 1").selectExpr("a", "a AS b")
     alike = union_all(
@@ -164,11 +165,17 @@ def _open_pairs(people: DataFrame) -> DataFrame:
         )
         for number, equal in enumerate(OPEN_BLOCKS)
     ]
-    placed = materialize(people.select(F.inline(F.array(*entries))).where("block IS NOT NULL").distinct())
+    placed = _placed(people, entries)
     others = placed.withColumnRenamed("one", "other")
     return lookup(placed, others, ["block"], "inner", condition=F.expr("one < other")).select("one", "other")
 
 
+def _placed(people: DataFrame, entries: Sequence[Column]) -> DataFrame:
+    """People's distinct `entries` in blocks. Most blocks hold a single one, and so no pair: those are left out."""
+    placed = people.select(F.inline(F.array(*entries))).where("block IS NOT NULL")
+    return materialize(in_company(placed, ["block"]).distinct())
+
+
 def _compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     ids = pairs = materialize(pairs)
     for side in ("a", "b"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from refinery.identity import matching
 from refinery.operators.similarity import shortened_pairs
 from tests.support import assert_same_rows, shuffled_bytes
 
@@ -13,3 +16,8 @@ def test_texts_that_stand_alone_are_not_expanded(spark, no_broadcast):
     before = shuffled_bytes(spark)
     assert_same_rows(shortened_pairs(values, ["block"], "text").select("a.id", "b.id"), [(0, 1)])
     assert shuffled_bytes(spark) - before < 500_000
+
+
+def test_blocks_of_one_are_left_out(spark):
+    entries = [F.expr(f"struct({block} AS block, id)") for block in ("greatest(id, 1)", "nullif(-id, 0)")]
+    assert_same_rows(matching._placed(spark.range(100), entries), [(1, 0), (1, 1)])
