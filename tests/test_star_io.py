@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from refinery import model
-from refinery.gold.star import load_gold
+from refinery.gold.star import load_gold, sales_fact
 from refinery.plans.erasure import erase_customers
 from refinery.session import settings
 from tests.support import data_files, shuffled_bytes
@@ -51,3 +51,12 @@ def test_a_gold_load_shuffles_only_the_dimensions(spark, warehouse, low_threshol
     load_gold(warehouse, tables=model.STAR_TABLES)
     assert shuffled_bytes(spark) - before < 5 * N_LINES
     assert warehouse.read(model.FACT_SALES).dropna(subset=["customer_sk", "product_sk"]).count() == N_LINES
+
+
+def test_lines_are_linked_where_they_are_read(spark, low_threshold):
+    customers = filled(spark, model.DIM_CUSTOMERS, 50, cst_id="id", customer_sk="id + 1")
+    products = filled(spark, model.DIM_PRODUCTS, 20, prd_key="id", product_sk="id + 1")
+    before = shuffled_bytes(spark)
+    facts = sales_fact(many_lines(spark), customers, products)
+    assert facts.where("customer_sk <=> sls_cust_id + 1 AND product_sk <=> int(sls_prd_key) + 1").count() == N_LINES
+    assert shuffled_bytes(spark) - before < N_LINES / 2
