@@ -16,7 +16,7 @@ from refinery.gold.customers import with_country
 from refinery.gold.products import ruling_versions, skew_of_lines, with_category, with_version
 from refinery.operators.dimensions import dimension_lookup
 from refinery.operators.filters import where_computed
-from refinery.operators.grouping import distinct_by_key
+from refinery.operators.grouping import deal, distinct_by_key
 from refinery.operators.joins import Skew, lookup
 from refinery.operators.ranking import with_rank
 from refinery.session import materialize, union_all
@@ -134,14 +134,38 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
 
 
 def customer_activity(customers: DataFrame, sales: DataFrame, today: date) -> DataFrame:
-    """Orders, products, spending and first and last purchase of every customer, buying or not."""
-    activity = sales.groupBy(F.col("sls_cust_id").alias("cst_id")).agg(
-        F.count_distinct(fold_key("sls_ord_num")).alias("n_orders"),
-        F.count_distinct(fold_key("sls_prd_key")).alias("n_products"),
+    """Orders, products, spending and first and last purchase of every customer, buying or not.
+
+    The lines of a hot customer are cut into pieces twice, by order and by product, so that the distinct counts of
+    the pieces add up. All other lines are shuffled once.
+    """
+    lines = sales.where("sls_cust_id IS NOT NULL").withColumnRenamed("sls_cust_id", "cst_id")
+    skew = Skew(lines, ["cst_id"])
+    marked, n_pieces = skew.with_pieces(lines, ["cst_id"])
+    uses = F.when(n_pieces.isNull(), F.lit(["both"])).otherwise(F.lit(["orders", "products"]))
+    for_orders, for_products = F.col("use") != "products", F.col("use") != "orders"
+    parts = marked.withColumn("use", F.explode(uses)).select(
+        "cst_id",
+        F.when(for_orders, fold_key("sls_ord_num")).alias("order"),
+        F.when(for_products, fold_key("sls_prd_key")).alias("product"),
+        F.when(for_orders, F.col("sls_sales")).alias("sls_sales"),
+        "sls_order_dt",
+        n_pieces.alias("piece"),
+    )
+    parts = parts.withColumn("piece", F.pmod(F.xxhash64("order", "product"), "piece"))
+    pieces = deal(parts, skew.n_rows, "cst_id", "piece").groupBy("cst_id", "piece")
+    summaries = pieces.agg(
+        F.size(F.collect_set("order")).alias("n_orders"),
+        F.size(F.collect_set("product")).alias("n_products"),
         total_amount(),
         F.min("sls_order_dt").alias("first_order"),
         F.max("sls_order_dt").alias("last_order"),
     )
+    activity = summaries.groupBy("cst_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_orders", "n_products", "amount")),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    )
     return (
         customers.select("cst_id")
         .join(activity, "cst_id", "left")
