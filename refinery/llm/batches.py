@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -40,12 +43,22 @@ def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
 
     def get() -> T:
         if not slot.value:
+            # The models and memos of earlier jobs may refer to each other, and then outlast their broadcast.
+            gc.collect()
+            release_memory()
             slot.value.append(make())
         return slot.value[0]
 
     return get
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library each keep theirs, out of the other's reach."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def annotate(
     rows: DataFrame, source: Column, schema: str, prepare: Callable[[], Callable[[pa.Array], Columns]]
 ) -> DataFrame:
@@ -63,6 +76,7 @@ def annotate(
         for values in batches:
             for part in slices(values):
                 yield _record_batch(work(values[part]), fields).to_struct_array()
+        release_memory()
 
     # The optimizer would otherwise copy the call into a later filter, and so run it twice.
     call = F.arrow_udf(compute, struct).asNondeterministic()
@@ -85,7 +99,12 @@ def map_batches(
     """`mapInArrow` for a function that yields plain lists of columns in the order of `schema`."""
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_record_batch(columns, fields) for columns in function(batches)), struct)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, fields) for columns in function(batches))
+        release_memory()
+
+    return rows.mapInArrow(compute, struct)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
