@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from refinery import Warehouse
+from refinery.operators import dimensions
 from refinery.plans.refresh import load_all
 from refinery.session import build_session, settings
 from tests.awkward import awkward_tables
@@ -71,3 +72,9 @@ def low_threshold(spark):
     """Allow broadcasts, but make every table too large to be broadcast row by row."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         yield
+
+
+@pytest.fixture
+def broadcast_room(low_threshold, monkeypatch):
+    """A function that sets how many bytes of bundles one broadcast may take."""
+    return lambda n_bytes: monkeypatch.setattr(dimensions, "_room", lambda rows: n_bytes)
