@@ -10,6 +10,7 @@ from refinery.functions.text import UNKNOWN, match_key
 from refinery.operators.joins import lookup
 from refinery.operators.ranking import number_rows
 from refinery.plans.cleansing import CUSTOMER_DETAILS, customer_rules
+from refinery.session import union_all
 
 
 def _known(label: str) -> Column:
@@ -22,22 +23,32 @@ def _with_erp_summary(customers: DataFrame, erp: DataFrame, *measures: Column) -
     return lookup(customers.withColumn("_erp_key", match_key("cst_key")), summary, ["_erp_key"]).drop("_erp_key")
 
 
+def _erp_demographics() -> list[Column]:
+    return [F.max("bdate").alias("birth_date"), F.min(_known("gen")).alias("gender")]
+
+
+def _erp_country() -> Column:
+    return F.min(_known("cntry")).alias("country")
+
+
+def _with_settled_gender(completed: DataFrame) -> DataFrame:
+    return completed.withColumn("gender", F.coalesce(_known("cst_gndr"), "gender", F.lit(UNKNOWN)))
+
+
 def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add `birth_date` and `gender`. On gender the CRM has the say, and the ERP fills its gaps."""
-    measures = F.max("bdate").alias("birth_date"), F.min(_known("gen")).alias("gender")
-    completed = _with_erp_summary(customers, demographics, *measures)
-    return completed.withColumn("gender", F.coalesce(_known("cst_gndr"), "gender", F.lit(UNKNOWN)))
+    return _with_settled_gender(_with_erp_summary(customers, demographics, *_erp_demographics()))
 
 
 def with_country(customers: DataFrame, locations: DataFrame) -> DataFrame:
-    completed = _with_erp_summary(customers, locations, F.min(_known("cntry")).alias("country"))
-    return completed.fillna({"country": UNKNOWN})
+    return _with_erp_summary(customers, locations, _erp_country()).fillna({"country": UNKNOWN})
 
 
 def customer_profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The customer dimension, but for its surrogate key."""
-    completed = with_country(with_demographics(customers, demographics), locations)
-    return completed.select(model.DIM_CUSTOMERS.columns[1:])
+    """The customer dimension, but for its surrogate key. Both ERP tables have the same key, so one join serves."""
+    erp = union_all([demographics.select("cid", "bdate", "gen"), locations.select("cid", "cntry")])
+    completed = _with_erp_summary(customers, erp, *_erp_demographics(), _erp_country())
+    return _with_settled_gender(completed).fillna({"country": UNKNOWN}).select(model.DIM_CUSTOMERS.columns[1:])
 
 
 def number_customers(customers: DataFrame) -> DataFrame:

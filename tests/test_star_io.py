@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from refinery import model
+from refinery.gold.customers import customer_profiles
 from refinery.gold.star import load_gold, sales_fact
 from refinery.plans.erasure import erase_customers
 from refinery.session import settings
-from tests.support import data_files, shuffled_bytes
+from tests.support import assert_same_rows, data_files, physical_plan, shuffled_bytes
 
 N_LINES = 100_000
 
@@ -60,3 +61,27 @@ def test_lines_are_linked_where_they_are_read(spark, low_threshold):
     facts = sales_fact(many_lines(spark), customers, products)
     assert facts.where("customer_sk <=> sls_cust_id + 1 AND product_sk <=> int(sls_prd_key) + 1").count() == N_LINES
     assert shuffled_bytes(spark) - before < N_LINES / 2
+
+
+def test_a_gold_load_shuffles_no_lines_when_dimensions_outgrow_a_broadcast(spark, warehouse, broadcast_room):
+    broadcast_room(600)
+    warehouse.replace(model.SALES, many_lines(spark))
+    warehouse.replace(model.CUSTOMERS, filled(spark, model.CUSTOMERS, 50, cst_id="id"))
+    warehouse.replace(model.PRODUCTS, filled(spark, model.PRODUCTS, 20, prd_key="id", prd_id="id"))
+    warehouse.ensure_layer(model.SILVER)
+    before = shuffled_bytes(spark)
+    load_gold(warehouse, tables=model.STAR_TABLES)
+    assert shuffled_bytes(spark) - before < 5 * N_LINES
+    facts = warehouse.read(model.FACT_SALES)
+    linked = facts.where("customer_sk = sls_cust_id + 1 AND product_sk = int(sls_prd_key) + 1")
+    assert facts.count() == linked.distinct().count() == N_LINES
+
+
+def test_customers_meet_both_erp_tables_in_one_join(spark, no_broadcast):
+    customers = filled(spark, model.CUSTOMERS, 4, cst_id="id", cst_key="id")
+    demographics = filled(spark, model.DEMOGRAPHICS, 4, cid="id % 2", gen="if(id < 2, 'n/a', 'Male')")
+    locations = filled(spark, model.LOCATIONS, 4, cid="id % 2 + 1", cntry="if(id < 2, 'Peru', 'Chad')")
+    profiles = customer_profiles(customers, demographics, locations)
+    assert physical_plan(profiles).count("SortMergeJoin") == 1
+    expected = [(0, "Male", "n/a"), (1, "Male", "Chad"), (2, "n/a", "Chad"), (3, "n/a", "n/a")]
+    assert_same_rows(profiles.select("cst_id", "gender", "country"), expected)
