@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from tempfile import mkdtemp
+
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from refinery import model
+from refinery import model, session
 from refinery.gold.customers import customer_profiles
 from refinery.gold.star import load_gold, sales_fact
 from refinery.plans.erasure import erase_customers
@@ -85,3 +87,15 @@ def test_customers_meet_both_erp_tables_in_one_join(spark, no_broadcast):
     assert physical_plan(profiles).count("SortMergeJoin") == 1
     expected = [(0, "Male", "n/a"), (1, "Male", "Chad"), (2, "n/a", "Chad"), (3, "n/a", "n/a")]
     assert_same_rows(profiles.select("cst_id", "gender", "country"), expected)
+
+
+def test_lines_wait_between_passes_without_needless_columns(spark, broadcast_room, monkeypatch, tmp_path):
+    broadcast_room(600)
+    monkeypatch.setattr(session, "scratch_folder", lambda *_: mkdtemp(dir=tmp_path))
+    customers = filled(spark, model.DIM_CUSTOMERS, 50, cst_id="id", customer_sk="id + 1")
+    products = filled(spark, model.DIM_PRODUCTS, 20, prd_key="id", product_sk="id + 1")
+    facts = sales_fact(many_lines(spark), customers, products)
+    assert facts.where("customer_sk = sls_cust_id + 1 AND product_sk = int(sls_prd_key) + 1").count() == N_LINES
+    layouts = {frozenset(pq.read_schema(file).names) for file in data_files(tmp_path)}
+    added = {layout - {*model.SALES.columns} for layout in layouts if "sls_ord_num" in layout}
+    assert added == {frozenset({"customer_sk"}), frozenset({"customer_sk", "product_sk", "prd_cost"})}
