@@ -10,7 +10,7 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.session import estimated_bytes, local_frame, materialize
+from refinery.session import estimated_bytes, local_frame, materialize, union_all
 
 SLOTS = 65536
 MAX_PIECES = 4096
@@ -115,7 +115,7 @@ def sparse_lookup(
     condition: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """A left_semi or left_anti `lookup` for the case that few rows of `stored` have a key in `wanted`.
+    """A left, left_semi or left_anti `lookup` for the case that few rows of `stored` have a key in `wanted`.
 
     Where `wanted` is too large to broadcast, a Bloom filter of its keys, whose size is bounded, is broadcast in its
     place. Only the rows that pass that sieve are shuffled for the exact join; all others stay where they are read.
@@ -133,7 +133,7 @@ def sparse_lookup(
 
     passed, held_back = sift(stored, wanted, keys, n_keys)
     joined = join(materialize(passed), wanted)
-    return joined.union(held_back) if how == "left_anti" else joined
+    return union_all([joined, held_back]) if how in ("left", "left_anti") else joined
 
 
 def sift(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], n_keys: int) -> tuple[DataFrame, DataFrame]:

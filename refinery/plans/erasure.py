@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from refinery import model
@@ -77,25 +77,47 @@ def _key_of(table: Table) -> Column | None:
 
 def _erase_from(warehouse: Warehouse, ids: DataFrame, keys: DataFrame, table: Table) -> tuple:
     rows = warehouse.read(table)
-    n_before = n_left = rows.count()
-    n_blanked = 0
+    marked, is_deleted, is_blanked = _marked(table, rows, ids, keys)
+    # Past and refused versions may hold rows that the current one does not. The search stops at its first hit.
+    is_affected = _PERSONAL_COLUMNS & set(table.columns) and (
+        warehouse.versioned(table).has_files() or not marked.where(is_deleted | is_blanked).isEmpty()
+    )
+    if not is_affected:
+        return table.layer, table.name, 0, 0, rows.count()
+
+    outcomes = {"n_deleted": is_deleted, "n_blanked": is_blanked & ~is_deleted, "row_count": ~is_deleted}
+    links = [name for name in ("sls_cust_id", "customer_sk") if name in table.columns]
+    counts = Observation()
+    remaining = (
+        marked.observe(counts, *(F.count_if(applies).alias(name) for name, applies in outcomes.items()))
+        .where(~is_deleted)
+        .withColumns({name: F.when(~is_blanked, F.col(name)) for name in links})
+    )
+    warehouse.versioned(_staging(table)).overwrite(remaining, 0)
+    _finish(warehouse, table)
+    return table.layer, table.name, *(counts.get[name] for name in outcomes)
+
+
+def _marked(table: Table, rows: DataFrame, ids: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """`rows` with some working columns, and over those whether a row goes and whether it loses its customer."""
+    is_deleted = is_blanked = F.lit(False)
     if "cst_id" in table.columns:
-        rows = sparse_lookup(rows, ids, ["cst_id"], "left_anti")
+        rows, is_deleted = _with_match(rows, "cst_id", ids)
     if (key := _key_of(table)) is not None:
-        rows = sparse_lookup(rows.select("*", _comparable(key)), keys, ["_key"], "left_anti")
+        rows, has_key = _with_match(rows.select("*", _comparable(key)), "_key", keys)
+        is_deleted |= has_key
     if "sls_cust_id" in table.columns:
-        by_buyer = partial(sparse_lookup, rows, ids.toDF("sls_cust_id"), ["sls_cust_id"])
-        links = [name for name in ("sls_cust_id", "customer_sk") if name in table.columns]
-        blanked = by_buyer("left_semi").withColumns({name: F.lit(None).cast(table.types[name]) for name in links})
-        rows, n_blanked = by_buyer("left_anti").union(blanked), blanked.count()
-
-    if _PERSONAL_COLUMNS & set(table.columns):
-        n_left = rows.count()
-        # Past and refused versions may hold rows that the current one does not.
-        if n_left < n_before or n_blanked or warehouse.versioned(table).has_files():
-            warehouse.versioned(_staging(table)).overwrite(rows, 0)
-            _finish(warehouse, table)
-    return table.layer, table.name, n_before - n_left, n_blanked, n_left
+        rows, is_blanked = _with_match(rows, "sls_cust_id", ids)
+    return rows, is_deleted, is_blanked
+
+
+def _with_match(rows: DataFrame, column: str, values: DataFrame) -> tuple[DataFrame, Column]:
+    """`rows` with a working column, and over that a test of whether `column` holds one of the distinct `values`."""
+    values, data_type, mark = values.toDF(column), rows.schema[column].dataType, f"_erasing_{column}"
+    if values.schema[column].dataType != data_type:
+        # Values can coincide in the narrower type of a user's table, and a row must not match twice.
+        values = values.select(F.col(column).cast(data_type)).distinct()
+    return sparse_lookup(rows, values.withColumn(mark, F.lit(True)), [column], "left"), F.isnotnull(mark)
 
 
 def _staging(table: Table) -> Table:

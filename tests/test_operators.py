@@ -204,6 +204,14 @@ def test_a_sieve_that_passes_strangers_still_gives_the_exact_join(spark, no_broa
     assert_same_rows(sparse_lookup(stored, few, ["key"], how, nulls_match=nulls_match), expected)
 
 
+def test_a_left_join_through_a_sieve_keeps_every_row(spark, no_broadcast):
+    values = [None, *range(300), 7, 7, 8]
+    stored = local_frame(spark, zip(values), "key bigint")
+    few = local_frame(spark, [(7, "seven"), (None, "none")], "key int, label string")
+    expected = [(value, "seven" if value == 7 else None) for value in values]
+    assert_same_rows(sparse_lookup(stored, few, ["key"], "left"), expected)
+
+
 def test_a_projection_of_a_large_stored_table_is_not_copied_to_learn_its_size(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         projection = materialize(spark.range(9)).selectExpr("id + 1 AS key")
