op7_nearest_neighbours: search a shard for a batch of queries at once

Symptom: The neighbour search took 1,121 CPU seconds a GB, 967 of them in Python.
Evidence: The search stage took 15 of 24 task seconds on 0.02 GB. Each query walked the trees node by node in the interpreter, then copied all its candidates in double precision to keep 20.
Fix: The priority queues of 32 queries advance together, level by level, and open the same leaves. One matrix product screens their candidates within a rounding bound, and only the contenders are scored exactly, so ids and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 192 -> 143 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4751 -> 988 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 250 -> 43 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 158 -> 131 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,8 +68,7 @@ class ForestIndex:
             for name in group["file"].to_pylist() if len(block) else ():
                 with task_files.open_mapped(source, name) as file:
                     forest = Forest.load(io.BytesIO(file.read()))
-                for row, (own_id, vector) in enumerate(zip(own_ids, vectors)):
-                    new_ids, new_scores = forest.nearest(vector, own_id, k, exact)
+                for row, (new_ids, new_scores) in enumerate(forest.nearest_to_each(vectors, own_ids, k, exact)):
                     ids[row], scores[row] = best_of(np.append(ids[row], new_ids), np.append(scores[row], new_scores), k)
             return pa.table(
                 {

@@ -8,9 +8,8 @@ nearest point (Bachrach et al., 2014).
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from itertools import islice
@@ -21,6 +20,7 @@ import numpy as np
 from refinery.llm.batches import bounds_of, run_positions
 
 TUNING_PROBES = 128
+QUERIES_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -80,48 +80,97 @@ class Forest:
         """The ids and exact inner products of the best `count` candidates. With `exact`, every row is a candidate."""
         is_candidate, leaves = np.full(len(self.vectors), exact), self._leaves(query)
         while True:
-            is_candidate[self._members_of(islice(leaves, int(self.leaves_to_open)))[0]] = True
+            is_candidate[self._members_of(list(islice(leaves, int(self.leaves_to_open))))[0]] = True
             ids, scores = self._rerank(np.flatnonzero(is_candidate), query, own_id, count)
             if len(ids) == count or is_candidate.all():
                 return ids, scores
 
+    def nearest_to_each(
+        self, queries: np.ndarray, own_ids: np.ndarray, count: int, exact: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `nearest` gives for each query. A batch of queries goes down the trees and is scored together."""
+        for start in range(0, len(queries), QUERIES_PER_BATCH):
+            batch = queries[start : start + QUERIES_PER_BATCH]
+            is_candidate = np.full((len(batch), len(self.vectors)), exact)
+            for marks, leaves in zip(is_candidate, self._queue_heads(batch, int(self.leaves_to_open))[0]):
+                marks[self._members_of(leaves)[0]] = True
+            for query, own_id, shortlist in zip(batch, own_ids[start:], self._shortlists(batch, is_candidate, count)):
+                ids, scores = self._rerank(shortlist, query, own_id, count)
+                yield (ids, scores) if len(ids) == count else self.nearest(query, own_id, count, exact)
+
     @cached_property
     def _doubles(self) -> np.ndarray:
         return self.vectors.astype(np.float64)
 
     @cached_property
-    def _splits(self) -> list[list[float]]:
-        return self.thresholds.tolist()
+    def _largest_component(self) -> float:
+        return float(max(self.vectors.max(), -self.vectors.min()))
 
     def _leaves(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees, most promising first, numbered across the forest.
-
-        One queue holds the branches not taken in any tree, by the squared distances to the splits that were crossed.
+        """The leaves of all trees, most promising first, numbered across the forest."""
+        opened = 0
+        while opened < self.thresholds.size:
+            [leaves], [costs], [branches] = self._queue_heads(query[None], 2 * opened + self.thresholds.shape[1])
+            yield from leaves[np.lexsort((branches, costs))][opened:].tolist()
+            opened = len(leaves)
+
+    def _queue_heads(self, queries: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `size` most promising leaves for each query, in no order, with their costs and branches.
+
+        A query has one priority queue for the nodes of all trees. A node costs the squared distances to the splits
+        that were crossed; of equal ones, that below the earlier branch (tree, and node beyond the last crossing) comes
+        first. Its nearer child takes its place in the queue, so nodes beyond `size` can be dropped on every level.
         """
-        query = _shrunk(query)
-        positions = (self.directions[:, :, :-1] @ (query / np.linalg.norm(query))).tolist()
-        n_leaves = self.thresholds.shape[1]
-        queue = [(0.0, tree, 1) for tree in range(len(positions))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            splits = self._splits[tree]
-            for position in positions[tree][node.bit_length() - 1 :]:
-                margin = position - splits[node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * n_leaves + node
-
-    def _members_of(self, leaves: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+        n_trees, n_leaves = self.thresholds.shape
+        units = (query / np.linalg.norm(query) for query in map(_shrunk, queries))
+        positions = np.array([self.directions[:, :, :-1] @ unit for unit in units])
+        # Nodes are numbered across the forest, anew on each level.
+        nodes = np.tile(np.arange(n_trees), (len(queries), 1))
+        costs, branches = np.zeros(nodes.shape), 2 * n_leaves * nodes + 1
+        first_trees = n_trees * np.arange(len(queries))[:, None]
+        for level in range(positions.shape[2]):
+            trees, splits = nodes >> level, self.thresholds[:, 2**level : 2 ** (level + 1)]
+            margins = positions[:, :, level].take(first_trees + trees) - splits.take(nodes)
+            near = 2 * nodes + (margins > 0)
+            far, n_children = near ^ 1, 2 ** (level + 1)
+            nodes, costs = np.hstack([near, far]), np.hstack([costs, costs + margins * margins])
+            branches = np.hstack([branches, (2 * n_leaves - n_children) * trees + n_children + far])
+            if nodes.shape[1] > size:
+                kept = _cheapest(costs, branches, size)
+                nodes, costs, branches = nodes.take(kept), costs.take(kept), branches.take(kept)
+        return nodes, costs, branches
+
+    def _members_of(self, leaves: np.ndarray | Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """The vectors in these leaves, and how many each leaf holds."""
-        leaves = np.fromiter(leaves, np.int64)
+        leaves = np.asarray(leaves, np.int64)
         starts, ends = (leaves + [[0], [1]]) * len(self.vectors) // self.thresholds.shape[1]
         return self.members.ravel()[run_positions(starts, ends - starts)], ends - starts
 
+    @np.errstate(over="ignore", invalid="ignore")
+    def _shortlists(self, queries: np.ndarray, is_candidate: np.ndarray, count: int) -> list[np.ndarray]:
+        """Those of each query's candidates that can be among its best `count` + 1, of which one may be itself.
+
+        One matrix product, in the precision of the stored vectors, scores the candidates of all queries roughly.
+        A candidate is ruled out only if it falls short by more than rounding and underflow can explain.
+        """
+        wanted = is_candidate.any(axis=0)
+        products, places = queries.astype(self.vectors.dtype) @ self.vectors[wanted].T, np.cumsum(wanted) - 1
+        precision, largest = np.finfo(self.vectors.dtype), self._largest_component
+        step_errors = np.abs(queries).sum(axis=1) * largest * precision.eps + (1 + largest) * precision.tiny
+        shortlists = []
+        for marks, row, slack in zip(is_candidate, products, 4 * queries.shape[1] * step_errors):
+            candidates = np.flatnonzero(marks)
+            rough = row[places[candidates]]
+            if len(rough) > count and np.isfinite(rough).all():
+                candidates = candidates[rough >= np.partition(rough, -count - 1)[-count - 1] - slack]
+            shortlists.append(candidates)
+        return shortlists
+
     def _rerank(
         self, candidates: np.ndarray, query: np.ndarray, own_id: int, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, this rounds every row in the same way, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", self._doubles.take(candidates, axis=0), query)
+        scores = np.einsum("ij,j->i", self.vectors[candidates].astype(np.float64, copy=False), query)
         if len(scores) > count:
             is_close = ~(scores < np.partition(scores, -count - 1)[-count - 1])
             candidates, scores = candidates[is_close], scores[is_close]
@@ -152,6 +201,14 @@ def best_of(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray
     return ids[order], scores[order]
 
 
+def _cheapest(costs: np.ndarray, ties: np.ndarray, count: int) -> np.ndarray:
+    """The flat positions of the `count` least costs in each row. Among equal costs the least `ties` go first."""
+    is_kept = costs <= np.partition(costs, count - 1, axis=1)[:, [count - 1]]
+    for row in np.flatnonzero(is_kept.sum(axis=1) > count):
+        is_kept[row, np.lexsort((ties[row], costs[row]))[count:]] = False
+    return np.flatnonzero(is_kept).reshape(len(costs), count)
+
+
 def _shrunk(values: np.ndarray) -> np.ndarray:
     """In double precision and within -1 to 1, so that their squares cannot overflow."""
     return values.astype(np.float64) / np.abs(values).max()

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import heapq
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -47,6 +49,61 @@ def test_a_search_goes_on_until_it_has_enough_rows():
     assert ids.tolist() == brute_force(vectors, 0, 1000)
 
 
+def leaves_by_heap(forest: Forest, query: np.ndarray) -> list[int]:
+    positions = forest.directions[:, :, :-1] @ query
+    queue, leaves = [(0.0, tree, 1) for tree in range(len(positions))], []
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        for position in positions[tree, node.bit_length() - 1 :]:
+            margin = float(position - forest.thresholds[tree, node])
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        leaves.append((tree - 1) * forest.thresholds.shape[1] + node)
+    return leaves
+
+
+@pytest.mark.parametrize("decimals", [1, 15], ids=["many equal costs", "distinct costs"])
+def test_leaves_open_in_the_order_of_one_priority_queue(decimals):
+    grown = Forest.grow(np.arange(3000), cloud("sphere"), SETTINGS)
+    forest = replace(grown, directions=grown.directions.round(decimals), thresholds=grown.thresholds.round(decimals))
+    for query in np.eye(16):
+        assert list(forest._leaves(query)) == leaves_by_heap(forest, query)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize(("count", "exact"), [(10, False), (10, True), (400, False)])
+@pytest.mark.parametrize(
+    ("kind", "dtype", "scale", "offset"),
+    [
+        ("copies", np.float32, 1, 0),
+        ("clusters", np.float64, 1, 0),
+        ("sphere", np.float32, 1e-6, 1),
+        ("sphere", np.float64, 1e-15, 1),
+        ("any length", np.float32, 1e-22, 0),
+        ("any length", np.float32, 2e19, 0),
+        ("any length", np.float64, 1e-162, 0),
+        ("any length", np.float64, 1e154, 0),
+    ],
+)
+def test_a_batch_finds_what_single_queries_do_whatever_the_rounding(kind, dtype, scale, offset, count, exact):
+    vectors, ids = (cloud(kind, 600) * scale + offset).astype(dtype), np.arange(600)
+    forest, queries = Forest.grow(ids, vectors, SETTINGS), vectors[:40].astype(np.float64)
+    singly = [forest.nearest(query, own_id, count, exact) for own_id, query in enumerate(queries)]
+    np.testing.assert_array_equal(list(forest.nearest_to_each(queries, ids[:40], count, exact)), singly)
+
+
+def test_only_close_contenders_are_scored_exactly(monkeypatch):
+    vectors, ids, rerank, sizes = cloud("sphere"), np.arange(3000), Forest._rerank, []
+
+    def counting(forest: Forest, candidates: np.ndarray, *arguments):
+        sizes.append(len(candidates))
+        return rerank(forest, candidates, *arguments)
+
+    monkeypatch.setattr(Forest, "_rerank", counting)
+    list(Forest.grow(ids, vectors, SETTINGS).nearest_to_each(vectors[:100], ids[:100], 10))
+    assert len(sizes) == 100 and max(sizes) < 20
+
+
 def test_shards_and_blocks_add_up_to_one_ranking_with_exact_scores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARDS_PER_TASK", 2)
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 100)
