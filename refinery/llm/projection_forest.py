op7_nearest_neighbours: sort each tree node on its own

Symptom: Building the index took as long as searching it, 5 of 14 task seconds on 0.02 GB.
Evidence: A profile puts most of the build in one stable two-key sort of the whole shard, repeated for every level of every tree.
Fix: Each node's points are sorted by themselves, and stably only on levels that have ties. The trees come out the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 192 -> 143 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4751 -> 988 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 250 -> 43 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 158 -> 131 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -220,8 +220,22 @@ def _grow_tree(projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     thresholds, order = np.zeros(2**depth), np.arange(n_points)
     for level, positions in enumerate(projections):
         halves = np.arange(2 ** (level + 1) + 1) * n_points >> level + 1
-        nodes = np.repeat(np.arange(2**level), np.diff(halves[::2]))
-        order = order[np.lexsort((positions[order], nodes))]
+        order = order[_order_within(positions[order], halves[::2])]
         middles = halves[1::2]
         thresholds[2**level : 2 ** (level + 1)] = (positions[order[middles - 1]] + positions[order[middles]]) / 2
     return thresholds, order
+
+
+def _order_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The positions that sort each run of finite `values` between `bounds`. Equal values keep their order."""
+    sizes = np.diff(bounds)
+    is_filled = np.arange(sizes.max()) < sizes[:, None]
+    runs = np.full(is_filled.shape, np.inf)
+    runs[is_filled] = values
+
+    def sort(stable: bool) -> np.ndarray:
+        return (np.argsort(runs, axis=1, stable=stable) + bounds[:-1, None])[is_filled]
+
+    # A stable sort is several times slower, and only ties need it.
+    order = sort(stable=False)
+    return order if np.diff(values[order]).all() else sort(stable=True)

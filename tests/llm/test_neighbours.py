@@ -3,13 +3,14 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from refinery.llm import neighbours
 from refinery.llm.neighbours import ForestIndex, build_index
-from refinery.llm.projection_forest import Forest, ForestSettings
+from refinery.llm.projection_forest import Forest, ForestSettings, _grow_tree
 from refinery.session import local_frame
 from tests.llm.support import with_clashes
 
@@ -49,6 +50,17 @@ def test_a_search_goes_on_until_it_has_enough_rows():
     assert ids.tolist() == brute_force(vectors, 0, 1000)
 
 
+@pytest.mark.parametrize("decimals", [0, 15], ids=["many equal projections", "distinct projections"])
+def test_each_node_is_sorted_on_its_own_and_ties_keep_their_order(monkeypatch, decimals):
+    projections = np.random.default_rng(0).normal(size=(5, 1001)).round(decimals)
+    expected = list(range(1001))
+    for level, positions in enumerate(projections):
+        for start, end in pairwise(1001 * node >> level for node in range(2**level + 1)):
+            expected[start:end] = sorted(expected[start:end], key=positions.item)
+    monkeypatch.setattr(np, "lexsort", lambda _: pytest.fail("a whole level was sorted at once"))
+    assert _grow_tree(projections)[1].tolist() == expected
+
+
 def leaves_by_heap(forest: Forest, query: np.ndarray) -> list[int]:
     positions = forest.directions[:, :, :-1] @ query
     queue, leaves = [(0.0, tree, 1) for tree in range(len(positions))], []
