@@ -187,16 +187,16 @@ def product_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     periods = ruling_versions(products).withColumn("category_id", fold_key("cat_id"))
     lines = sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
     margin = F.expr("CASE WHEN prd_cost > 0 THEN sls_sales - bigint(sls_quantity) * prd_cost END")
-    totals = materialize(
-        with_version(lines, periods, ["category_id", "prd_cost"], "inner")
-        .groupBy("category_id", "product_key")
-        .agg(
+
+    def sum_up(matched: DataFrame) -> DataFrame:
+        return matched.groupBy("category_id", "product_key").agg(
             F.count("*").alias("n_lines"),
             total_amount(),
             F.count(margin).alias("n_costed"),
             F.sum(F.zeroifnull(margin)).alias("margin"),
         )
-    )
+
+    totals = materialize(with_version(lines, periods, ["category_id", "prd_cost"], "inner", per_key=sum_up))
     category_totals = totals.groupBy("category_id").agg(F.sum("amount").alias("category_amount"))
     ranked = with_rank(totals, ["category_id"], "margin", "margin_rank")
     shared = lookup(ranked, category_totals, ["category_id"], skew=Skew(totals, ["category_id"]))
